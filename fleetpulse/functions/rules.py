@@ -19,15 +19,22 @@ ALERT_RULES = (
     ("Excessive Speed", "WARNING", "speed", ">", 120.0),
 )
 
-# Wording of each rule's alert message.
+# Wording of each rule's alert message: text before and after the value.
 ALERT_MESSAGES = {
-    "High Temperature": "Engine temperature %.2f C is above 110 C",
-    "Low Fuel": "Fuel level %.2f%% is below 10%%",
-    "Excessive Speed": "Speed %.2f km/h is above 120 km/h",
-    "Type Speed Limit": "Speed %.2f km/h is above the type limit",
-    "Battery Voltage": "Battery voltage %.2f V is outside 12.0-14.4 V",
+    "High Temperature": ("Engine temperature ", " C is above 110 C"),
+    "Low Fuel": ("Fuel level ", " percent is below 10 percent"),
+    "Excessive Speed": ("Speed ", " km/h is above 120 km/h"),
+    "Type Speed Limit": ("Speed ", " km/h is above the type limit"),
+    "Battery Voltage": ("Battery voltage ", " V is outside 12.0-14.4 V"),
 }
 
+
+def alert_message(alert_type: str, value: Column) -> Column:
+    """Readable message naming the condition and the measured value."""
+    before, after = ALERT_MESSAGES[alert_type]
+    return F.concat(F.lit(before), value.cast("string"), F.lit(after))
+
+
 # Top speed in km/h beyond which a vehicle type is speeding; other types use
 # DEFAULT_SPEED_LIMIT.
 TYPE_SPEED_LIMITS = {"truck": 90.0, "van": 100.0, "bus": 70.0,
@@ -69,7 +76,7 @@ def matched_alerts(rules=ALERT_RULES) -> Column:
             _compare(column, op, threshold),
             F.struct(F.lit(name).alias("alert_type"),
                      F.lit(severity).alias("severity"),
-                     F.format_string(ALERT_MESSAGES[name], F.col(column)).alias("alert_message"))))
+                     alert_message(name, F.col(column)).alias("alert_message"))))
     return F.array_compact(F.array(*entries))
 
 
@@ -106,11 +113,6 @@ def efficiency_points() -> Column:
     return F.when(good, 100).otherwise(70)
 
 
-def round_half_up(value: Column, digits: int = 2) -> Column:
-    """Round half away from zero on the decimal value of a double."""
-    return F.round(value.cast("decimal(38,18)"), digits).cast("double")
-
-
 def normalized_type(col: Column | str = "vehicle_type") -> Column:
     """Vehicle type with surrounding spaces removed and lower-cased."""
     c = F.col(col) if isinstance(col, str) else col
