@@ -80,6 +80,31 @@ def matched_alerts(rules=ALERT_RULES) -> Column:
     return F.array_compact(F.array(*entries))
 
 
+def live_alert_rules(limits: Mapping[str, float] | None = None,
+                     default_limit: float = DEFAULT_SPEED_LIMIT, low: float = BATTERY_LOW,
+                     high: float = BATTERY_HIGH) -> list[tuple[str, str, Column, Column]]:
+    """Rules checked as readings arrive: the three table rules plus the
+    per-type speed limit and the battery band, as (type, severity,
+    condition, measured value)."""
+    out = [(name, severity, _compare(column, op, threshold), F.col(column))
+           for name, severity, column, op, threshold in ALERT_RULES]
+    limit = type_speed_limit(normalized_type(), limits, default_limit)
+    out.append(("Type Speed Limit", "WARNING", F.col("speed") > limit, F.col("speed")))
+    out.append(("Battery Voltage", "WARNING", battery_state("battery_voltage", low, high).isNotNull(),
+                F.col("battery_voltage")))
+    return out
+
+
+def matched_conditions(conditions) -> Column:
+    """Array of (alert_type, severity, alert_message) for each met condition
+    of ``conditions`` given as (type, severity, condition, value)."""
+    entries = [F.when(cond, F.struct(F.lit(name).alias("alert_type"),
+                                     F.lit(severity).alias("severity"),
+                                     alert_message(name, value).alias("alert_message")))
+               for name, severity, cond, value in conditions]
+    return F.array_compact(F.array(*entries))
+
+
 def alert_match_count(rules=ALERT_RULES) -> Column:
     """Number of rules the reading meets (0 to len(rules))."""
     total = F.lit(0)
