@@ -46,12 +46,12 @@ def read_latest_status(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_alerts(readings: DataFrame, table_path: str, checkpoint_dir: str,
-                 trigger: str | None = "10 seconds", repeat_window="1 hour",
-                 limits=None) -> StreamingQuery:
-    """Check every landed reading against the live alert rules and append
-    alerts. The same alert arriving again within ``repeat_window`` of landing
-    time is dropped in the stream with bounded state; the alert id is
-    deterministic, so the table view removes any later repeat exactly."""
+                 trigger: str | None = "10 seconds", limits=None) -> StreamingQuery:
+    """Check every landed reading, however late, against the live alert rules
+    and append the alerts of each micro-batch. No watermark drops anything and
+    no state is kept: repeats within a batch are removed as it is written, and
+    because the alert id is deterministic the table view removes repeats
+    across batches exactly."""
     conditions = rules.live_alert_rules(limits)
     raised = readings.select("vehicle_id", "event_time", "log_time",
                              F.inline(rules.matched_conditions(conditions)))
@@ -59,17 +59,16 @@ def start_alerts(readings: DataFrame, table_path: str, checkpoint_dir: str,
         rules.alert_id(F.col("vehicle_id"), F.col("event_time"), F.col("alert_type")).alias("alert_id"),
         "vehicle_id", F.col("event_time").alias("timestamp"), "alert_type", "severity",
         "alert_message", "log_time")
-    deduped = (alerts.withWatermark("log_time", interval_text(repeat_window))
-               .dropDuplicatesWithinWatermark(["alert_id"]))
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint_dir))
+    writer = (alerts.writeStream.outputMode("append")
+              .foreachBatch(batch_writer(table_path, lambda b: b.dropDuplicates(["alert_id"])))
+              .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, trigger).start()
 
 
 def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
     """Alerts table: one row per (vehicle, event time, type)."""
     stored = spark.read.parquet(table_path)
-    return (keep_last(stored, ["alert_id"], [F.asc("log_time")])
+    return (keep_last(stored, ["alert_id"], [F.asc("batch_id"), F.asc("log_time")])
             .select("vehicle_id", "timestamp", "alert_type", "severity"))
 
 
