@@ -7,7 +7,7 @@ is parsed once into a VARIANT, and each field's JSON type is read from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER_KINDS = ("BIGINT", "DOUBLE")
@@ -64,3 +64,16 @@ def as_text(doc: Column, name: str) -> Column:
     """The field as text whatever its type (JSON text for objects and arrays);
     NULL when absent or JSON null."""
     return F.try_variant_get(doc, f"$.{name}", "string")
+
+
+def select_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """``df.where(condition).select(*columns)`` with each input row evaluated
+    once. ``columns`` must be aliased.
+
+    When condition and columns are functions of a parsed document, a plain
+    filter is pushed below the projection with the parse inlined into the
+    condition once per reference. Emitting the kept row from a generator (a
+    one-element array when the condition holds, none otherwise) keeps the
+    filter above the parse, so each payload is parsed once."""
+    kept = F.array_compact(F.array(F.when(condition, F.struct(*columns))))
+    return df.select(F.inline(kept))

@@ -23,6 +23,7 @@ from fleetpulse.functions import rules
 from fleetpulse.functions.time import bucket_index, bucket_start, micros_between
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.quantiles import nearest_rank
+from fleetpulse.session import materialize
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
 _TS = "timezone('UTC', event_time)"
@@ -148,11 +149,12 @@ FROM alerts GROUP BY 1, 2, 3"""
 def alert_resolution_times(resolved: DataFrame) -> DataFrame:
     """Per alert type: alerts, resolved, and the nearest-rank median and 90th
     percentile of minutes to resolution (NULL when none resolved)."""
+    resolved = materialize(resolved.select("alert_type", "timestamp", "resolved", "resolved_at"))
     counts = (resolved.groupBy("alert_type")
               .agg(F.count("*").alias("alerts"), F.count_if("resolved").cast("long").alias("resolved")))
     waits = (resolved.where(F.col("resolved"))
              .select("alert_type", micros_between(F.col("resolved_at"), F.col("timestamp")).alias("_us")))
-    ranks = nearest_rank(waits, ["alert_type"], "_us", {"_p50": 50, "_p90": 90})
+    ranks = nearest_rank(waits, ["alert_type"], "_us", {"_p50": 50, "_p90": 90}, materialized=True)
 
     def minutes(column: str):
         return (F.col(column) / F.lit(60_000_000.0)).alias(column.lstrip("_") + "_minutes")

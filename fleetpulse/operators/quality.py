@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.time import micros_between
 from fleetpulse.operators.dedup import distinct_landed
 from fleetpulse.operators.quantiles import nearest_rank
+from fleetpulse.session import materialize
 
 _DISTINCT_LOG_SQL = """WITH landed AS (
   SELECT * FROM vehicle_readings
@@ -90,15 +91,18 @@ def ingest_lag(log: DataFrame, late_after_minutes: int = 10) -> DataFrame:
     bridge-to-store delay (ms) and device-to-store delay (s), and late rows."""
     rows = distinct_landed(log.select("ingest_seq", "kafka_partition", "event_time",
                                       "processed_at", "log_time"))
-    delays = rows.select("kafka_partition", "ingest_seq",
-                         micros_between(F.col("log_time"), F.col("processed_at")).alias("_bridge_us"),
-                         micros_between(F.col("log_time"), F.col("event_time")).alias("_e2e_us"))
+    delays = materialize(rows.select(
+        "kafka_partition", "ingest_seq",
+        micros_between(F.col("log_time"), F.col("processed_at")).alias("_bridge_us"),
+        micros_between(F.col("log_time"), F.col("event_time")).alias("_e2e_us")))
     totals = (delays.groupBy("kafka_partition")
               .agg(F.count("*").alias("rows"), F.max("ingest_seq").alias("newest_seq"),
                    F.count_if(F.col("_e2e_us") > late_after_minutes * _MINUTE_US).cast("long")
                    .alias("late_rows")))
-    bridge = nearest_rank(delays, ["kafka_partition"], "_bridge_us", {"_b50": 50, "_b95": 95})
-    e2e = nearest_rank(delays, ["kafka_partition"], "_e2e_us", {"_e50": 50, "_e95": 95})
+    bridge = nearest_rank(delays, ["kafka_partition"], "_bridge_us", {"_b50": 50, "_b95": 95},
+                          materialized=True)
+    e2e = nearest_rank(delays, ["kafka_partition"], "_e2e_us", {"_e50": 50, "_e95": 95},
+                       materialized=True)
     return (totals.join(bridge, on="kafka_partition", how="left")
             .join(e2e, on="kafka_partition", how="left")
             .select("kafka_partition", "rows", "newest_seq",

@@ -18,6 +18,8 @@ integer values (delays in microseconds):
 Each level is one pass over the values joined with a table of one row per group
 and percentile, which adaptive execution broadcasts by its measured size. The
 number of levels follows from the widest spread of values (one small action).
+The values are checkpointed once, so the passes re-read them instead of
+recomputing whatever produced them.
 """
 
 from __future__ import annotations
@@ -27,19 +29,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.session import materialize
+
 DIGIT_BITS = 16
 
 
 def nearest_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                 percents: Mapping[str, int]) -> DataFrame:
+                 percents: Mapping[str, int], materialized: bool = False) -> DataFrame:
     """One row per group with a non-NULL value: ``group_cols`` and, for each
     ``name -> p`` in ``percents`` (integer percent 1..100), the exact
     nearest-rank percentile of the integer column ``value_col``.
 
-    Group columns are compared with ordinary equality (no NULL groups)."""
+    Group columns are compared with ordinary equality (no NULL groups). The
+    values are read once per digit, so unless ``materialized`` says ``df`` is
+    already stored they are checkpointed first."""
     group = list(group_cols)
     values = (df.select(*group, F.col(value_col).cast("long").alias("_v"))
               .where(F.col("_v").isNotNull()))
+    if not materialized:
+        values = materialize(values)
     stats = values.groupBy(*group).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"))
 
     spread = values.agg((F.max("_v") - F.min("_v")).alias("s")).first()["s"] or 0

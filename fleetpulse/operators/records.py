@@ -34,8 +34,10 @@ def decode_records(records: DataFrame) -> DataFrame:
 def parse_stream_records(records: DataFrame) -> DataFrame:
     """One typed row per record whose value is a JSON object, identified by
     (partition, offset). Not deduplicated."""
-    decoded = decode_records(records).where(F.col("_doc").isNotNull())
-    typed = decoded.select("partition", "offset", *reading_columns(F.col("_doc")))
+    doc = F.col("_doc")
+    columns = [F.col("partition").alias("partition"), F.col("offset").alias("offset"),
+               *reading_columns(doc)]
+    typed = J.select_where(decode_records(records), doc.isNotNull(), columns)
     return typed.select("partition", "offset", *READING_COLUMNS)
 
 
@@ -45,18 +47,20 @@ def unparseable_records(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 
-def loadable(records: DataFrame) -> DataFrame:
-    """Decoded records with ``_loadable``: a complete reading with a non-empty
-    string vehicle id and a valid time."""
-    decoded = decode_records(records)
-    doc = F.col("_doc")
-    complete = F.lit(True)
+def _complete(doc) -> F.Column:
+    present = doc.isNotNull()
     for name in STORED_KEYS:
-        complete = complete & J.is_present(doc, name)
+        present = present & J.is_present(doc, name)
+    return present
+
+
+def _loadable(doc) -> F.Column:
+    """A complete reading (all stored keys present) with a non-empty string
+    vehicle id and a valid time."""
     vid = J.as_string(doc, "vehicle_id")
-    ok = (doc.isNotNull() & complete & vid.isNotNull() & (F.length(vid) > 0)
+    ok = (_complete(doc) & (F.length(vid) > 0)
           & parse_iso_instant(J.as_string(doc, "timestamp")).isNotNull())
-    return decoded.withColumn("_loadable", F.coalesce(ok, F.lit(False)))
+    return F.coalesce(ok, F.lit(False))
 
 
 # Order in which records were stored: record time, then partition, then offset.
@@ -65,10 +69,12 @@ STORE_ORDER = ("_stored_at", "_partition", "_offset")
 
 def loaded_rows(records: DataFrame) -> DataFrame:
     """Complete readings of the backlog with their store position."""
-    rows = loadable(records).where(F.col("_loadable"))
-    typed = rows.select(F.col("timestamp").alias("_stored_at"), F.col("partition").alias("_partition"),
-                        F.col("offset").alias("_offset"), *reading_columns(F.col("_doc")))
-    return typed.select(*STORED_KEYS, *STORE_ORDER)
+    decoded = decode_records(records)
+    doc = F.col("_doc")
+    columns = [*reading_columns(doc), F.col("timestamp").alias("_stored_at"),
+               F.col("partition").alias("_partition"), F.col("offset").alias("_offset")]
+    rows = J.select_where(decoded, _loadable(doc), columns)
+    return rows.select(*STORED_KEYS, *STORE_ORDER)
 
 
 def last_stored(rows: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def load_telemetry(records: DataFrame) -> DataFrame:
 
 def load_report(records: DataFrame) -> DataFrame:
     """One row: records read, loaded and skipped by the backlog load."""
-    judged = loadable(records)
+    judged = decode_records(records).select(_loadable(F.col("_doc")).alias("_loadable"))
     return judged.agg(F.count("*").alias("records"),
                       F.count_if("_loadable").cast("long").alias("loaded"),
                       F.count_if(~F.col("_loadable")).cast("long").alias("skipped"))

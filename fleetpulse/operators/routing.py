@@ -188,11 +188,17 @@ def reading_columns(doc: Column) -> list[Column]:
 
 
 def accepted_readings(messages: DataFrame) -> DataFrame:
-    """Typed readings of accepted telemetry messages, one row per message."""
-    classified = classify(messages)
-    ok = classified.where(F.col("reject_reason").isNull()
-                          & (F.col("_stream") == TELEMETRY_STREAM))
-    return ok.select("recv_seq", "received_at", *reading_columns(F.col("_doc")))
+    """Typed readings of accepted telemetry messages, one row per message.
+    Verdict and fields come from one projection over the parsed payload, and
+    the filter runs on that projection's output, so each payload is parsed
+    once."""
+    doc = F.col("_doc")
+    topic = F.col("mqtt_topic")
+    accepted = (reject_reason(doc, F.col("_utf8"), topic).isNull()
+                & (route_topic(topic) == TELEMETRY_STREAM))
+    columns = [F.col("recv_seq").alias("recv_seq"), F.col("received_at").alias("received_at"),
+               *reading_columns(doc)]
+    return J.select_where(decode(messages), accepted, columns)
 
 
 def ingest_device_messages(messages: DataFrame) -> DataFrame:

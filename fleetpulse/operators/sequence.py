@@ -6,19 +6,19 @@ partitioned by vehicle puts every reading of a vehicle into one task, and one
 vehicle may carry a third of all rows. Instead the window is partitioned by
 vehicle *and* a time slice (default one hour):
 
-1. ``lag`` inside each (vehicle, slice) gives the previous reading for all but
-   the first reading of each slice.
-2. The last reading of every (vehicle, slice) is found with a hash aggregate
-   (map-side partial aggregation, one row per vehicle-slice).
-3. A window over those small rows, ordered by slice, carries each slice's last
-   reading forward to the next non-empty slice of the same vehicle, however far
-   back it lies.
-4. That carried reading is joined to the slice on (vehicle, slice). The large
-   side is already partitioned and sorted by those keys from step 1, so the
-   join adds no shuffle or sort of the readings; adaptive execution broadcasts
-   the small side when its measured size allows.
-
-Slices cap the rows per task at one vehicle's readings in one slice.
+1. ``lag`` inside each (vehicle, slice) gives the previous reading for every
+   row except the first of its slice; the same window flags the first and the
+   last row of each slice.
+2. Only those slice edges -- at most two rows per vehicle and slice -- go
+   through a second window partitioned by vehicle alone and ordered by slice
+   and time. There the row before a slice's first row is the last row of the
+   previous non-empty slice, however far back it lies.
+3. The first rows with their carried predecessor are put back with the other
+   rows (a union, not a join).
+
+Both branches keep every input column, so Spark runs the shuffle that feeds
+the slice window once and reuses it. Rows per task are bounded by one
+vehicle's readings in one slice, plus two rows per slice in step 2.
 """
 
 from __future__ import annotations
@@ -40,26 +40,24 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str = "vehicle_id"
     of the previous row of the same ``key`` by ``order`` (NULL for the first).
 
     ``order`` must be unique within a key and never NULL. The result keeps the
-    slice index in ``_slice`` (the epoch-aligned ``split`` bucket of ``order``)
-    so that an aggregation by key and slice reuses the partitioning.
+    slice index in ``_slice`` (the epoch-aligned ``split`` bucket of ``order``).
     """
     carried = [order, *columns]
     sliced = df.withColumn(SLICE_COLUMN, bucket_index(order, split))
+    base = sliced.columns
 
     w = Window.partitionBy(key, SLICE_COLUMN).orderBy(order)
-    inner = sliced.select(
-        "*",
-        F.lag(F.lit(True)).over(w).isNull().alias("_first_in_slice"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carried])
+    flagged = sliced.select(
+        *base,
+        F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carried])
+
+    inside = flagged.where(~F.col("_first")).select(*base, *[f"{prefix}{c}" for c in carried])
 
-    tails = (sliced.groupBy(key, SLICE_COLUMN)
-             .agg(F.max_by(F.struct(*carried), F.col(order)).alias("_tail")))
-    w_slices = Window.partitionBy(key).orderBy(SLICE_COLUMN)
-    carry = tails.select(key, SLICE_COLUMN, F.lag("_tail").over(w_slices).alias("_carry"))
+    w_edges = Window.partitionBy(key).orderBy(SLICE_COLUMN, order)
+    edges = flagged.where(F.col("_first") | F.col("_last")).select(
+        *base, "_first", *[F.lag(c).over(w_edges).alias(f"{prefix}{c}") for c in carried])
+    firsts = edges.where(F.col("_first")).select(*base, *[f"{prefix}{c}" for c in carried])
 
-    joined = inner.join(carry, on=[key, SLICE_COLUMN], how="left")
-    prev = [F.when(F.col("_first_in_slice"), F.col(f"_carry.{c}"))
-            .otherwise(F.col(f"_lag_{c}")).alias(f"{prefix}{c}") for c in carried]
-    keep = [c for c in inner.columns
-            if c != "_first_in_slice" and not c.startswith("_lag_")]
-    return joined.select(*[F.col(c) for c in keep], *prev)
+    return inside.unionByName(firsts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts, motion, quality, registry, rollups
 from fleetpulse.plans.common import readings
-from fleetpulse.session import use_utc
+from fleetpulse.session import materialize, use_utc
 from fleetpulse.sources.tables import read_readings, read_registry, read_resolutions
 
 
@@ -73,7 +73,10 @@ def fleet_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vehicle_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.vehicle_daily_report(readings(spark, source_dir))
+    """The readings feed two sequence passes and the daily aggregate, so they
+    are deduplicated once and checkpointed."""
+    cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
+    return rollups.vehicle_daily_report(materialize(readings(spark, source_dir).select(*cols)))
 
 
 def with_vehicle_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +94,12 @@ def registry_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fleet_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
-    return registry.fleet_status_board(readings(spark, source_dir), read_registry(spark, source_dir),
+    """Latest report, open alerts and service status all read the readings,
+    so they are deduplicated once and checkpointed."""
+    cols = ["vehicle_id", "event_time", "latitude", "longitude", "speed", "engine_temp",
+            "fuel_level", "odometer"]
+    return registry.fleet_status_board(materialize(readings(spark, source_dir).select(*cols)),
+                                       read_registry(spark, source_dir),
                                        read_resolutions(spark, source_dir))
 
 

@@ -47,9 +47,11 @@ def test_bridge_routes_and_enriches(spark, data_dir):
     messages = read_device_messages(spark, source)
     routed = routing.bridge_route_messages(messages, processed_at=stamp)
     assert_same_rows(routed.drop("value"), source, routing.BRIDGE_ROUTES_SQL)
+    rows = routed.collect()
+    kept = {row.recv_seq for row in rows}
     payloads = {r.recv_seq: (r.mqtt_topic, bytes(r.payload).decode("utf-8")) for r in messages.collect()
-                if r.recv_seq in {x.recv_seq for x in routed.select("recv_seq").collect()}}
-    for row in routed.collect():
+                if r.recv_seq in kept}
+    for row in rows:
         topic, text = payloads[row.recv_seq]
         expected = json.loads(text)
         expected.update(mqtt_topic=topic, processed_at="2026-03-05T01:02:03.456789Z",
