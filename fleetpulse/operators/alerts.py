@@ -119,8 +119,12 @@ def resolve_alerts(alerts: DataFrame, resolutions: DataFrame, split="1 day") ->
                .rowsBetween(Window.unboundedPreceding, -1))
     later = per_slice.select(*group, "_slice", F.min("_first_action").over(w_later).alias("_later"))
 
+    # A null-safe join infers no NOT NULL filters, so both sides keep the same
+    # plan below the event stream and Spark computes the alerts only once.
+    later = later.select(*[F.col(c).alias(f"_r{c}") for c in [*group, "_slice"]], "_later")
+    cond = [in_slice[c].eqNullSafe(later[f"_r{c}"]) for c in [*group, "_slice"]]
     resolved_at = F.least(F.col("_in_slice"), F.col("_later"))
-    return (in_slice.join(later, on=[*group, "_slice"], how="left")
+    return (in_slice.join(later, on=cond, how="left")
             .select("vehicle_id", "alert_type", "timestamp",
                     resolved_at.isNotNull().alias("resolved"), resolved_at.alias("resolved_at")))
 

@@ -125,7 +125,8 @@ FROM readings WHERE {_LAST_1H}"""
 
 def temperature_series(readings: DataFrame, vehicles, start=DEFAULT_RANGE_START,
                        end=DEFAULT_RANGE_END) -> DataFrame:
-    """Engine temperature of the chosen vehicles over the range, oldest first."""
+    """Engine temperature of the chosen vehicles over the range, oldest first.
+    ``vehicles`` may be None when ``readings`` are already restricted."""
     return _series(readings, "engine_temp", start, end, vehicles)
 
 

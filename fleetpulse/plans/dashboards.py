@@ -10,6 +10,12 @@ from fleetpulse.operators.selection import busiest_vehicle
 from fleetpulse.plans.common import readings, registered_vehicles
 
 
+def _chosen(panel, spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run a panel for the registered vehicles, selected once on the landed
+    log (the panel then sees only chosen vehicles)."""
+    return panel(readings(spark, source_dir, registered_vehicles(spark, source_dir)), None)
+
+
 def vehicle_count_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return panels.vehicle_count_by_type(readings(spark, source_dir))
 
@@ -39,8 +45,8 @@ def high_temperature_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def temperature_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return panels.temperature_series(readings(spark, source_dir),
-                                     registered_vehicles(spark, source_dir))
+    return panels.temperature_series(
+        readings(spark, source_dir, registered_vehicles(spark, source_dir)), None)
 
 
 def fuel_gauge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,49 +99,43 @@ def peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.latest_status(readings(spark, source_dir), registered_vehicles(spark, source_dir))
+    return _chosen(recent.latest_status, spark, source_dir)
 
 
 def hot_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.hot_readings(readings(spark, source_dir), registered_vehicles(spark, source_dir))
+    return _chosen(recent.hot_readings, spark, source_dir)
 
 
 def low_fuel_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.low_fuel_readings(readings(spark, source_dir),
-                                    registered_vehicles(spark, source_dir))
+    return _chosen(recent.low_fuel_readings, spark, source_dir)
 
 
 def speed_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.speed_comparison(readings(spark, source_dir),
-                                   registered_vehicles(spark, source_dir))
+    return _chosen(recent.speed_comparison, spark, source_dir)
 
 
 def recent_speeding(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.recent_speeding(readings(spark, source_dir),
-                                  registered_vehicles(spark, source_dir))
+    return _chosen(recent.recent_speeding, spark, source_dir)
 
 
 def temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.temperature_trend(readings(spark, source_dir),
-                                    registered_vehicles(spark, source_dir))
+    return _chosen(recent.temperature_trend, spark, source_dir)
 
 
 def recent_overheating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.recent_overheating(readings(spark, source_dir),
-                                     registered_vehicles(spark, source_dir))
+    return _chosen(recent.recent_overheating, spark, source_dir)
 
 
 def latest_fuel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.latest_fuel(readings(spark, source_dir), registered_vehicles(spark, source_dir))
+    return _chosen(recent.latest_fuel, spark, source_dir)
 
 
 def fuel_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.fuel_trend(readings(spark, source_dir), registered_vehicles(spark, source_dir))
+    return _chosen(recent.fuel_trend, spark, source_dir)
 
 
 def latest_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.latest_locations(readings(spark, source_dir),
-                                   registered_vehicles(spark, source_dir))
+    return _chosen(recent.latest_locations, spark, source_dir)
 
 
 def recent_route(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,10 +144,8 @@ def recent_route(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recent_speed_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.recent_speed_stats(readings(spark, source_dir),
-                                     registered_vehicles(spark, source_dir))
+    return _chosen(recent.recent_speed_stats, spark, source_dir)
 
 
 def speed_temperature_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return recent.speed_temperature_correlation(readings(spark, source_dir),
-                                                registered_vehicles(spark, source_dir))
+    return _chosen(recent.speed_temperature_correlation, spark, source_dir)
