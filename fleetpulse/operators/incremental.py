@@ -7,7 +7,8 @@ reading that matters lies within the maximum gap (one hour), so the affected
 set is each new row's hour and the hour after it. Those vehicle-hours are
 recomputed from the readings of the affected hours plus the hour before them
 (which holds any previous reading close enough to count), and replace the
-stored rows; all other rows stay. The result equals a full recomputation.
+stored rows; all other rows stay. The merged table equals a full
+recomputation.
 """
 
 from __future__ import annotations
@@ -31,8 +32,10 @@ def affected_hours(log: DataFrame, after_seq: int) -> DataFrame:
             .distinct())
 
 
-def refresh_vehicle_hours(stored: DataFrame, log: DataFrame, after_seq: int) -> DataFrame:
-    """The hourly table after merging rows landed after ``after_seq``."""
+def refresh_vehicle_hours(log: DataFrame, after_seq: int) -> DataFrame:
+    """Fresh rows for every vehicle-hour that rows landed after ``after_seq``
+    can change; they replace the stored rows of those vehicle-hours (an
+    affected hour that has no readings yields no row and had none)."""
     affected = affected_hours(log, after_seq)
     context = (affected.select("vehicle_id", F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))
                                .alias("_hour")).distinct())
@@ -40,8 +43,5 @@ def refresh_vehicle_hours(stored: DataFrame, log: DataFrame, after_seq: int) ->
                                        bucket_index(log["event_time"], HOUR) == context["_hour"]],
                           how="left_semi")
     recomputed = vehicle_metrics_hourly(current_readings(scoped_log))
-    recomputed = (recomputed.withColumn("_hour", bucket_index("hour", HOUR))
-                  .join(affected, on=["vehicle_id", "_hour"], how="left_semi"))
-    kept = (stored.withColumn("_hour", bucket_index("hour", HOUR))
-            .join(affected, on=["vehicle_id", "_hour"], how="left_anti"))
-    return kept.unionByName(recomputed).drop("_hour")
+    return (recomputed.withColumn("_hour", bucket_index("hour", HOUR))
+            .join(affected, on=["vehicle_id", "_hour"], how="left_semi").drop("_hour"))

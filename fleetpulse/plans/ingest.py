@@ -111,6 +111,9 @@ def archive_readings_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_jsonl(spark, path, READINGS_SCHEMA)
 
 
+HOURLY_KEY = ["vehicle_id", "hour"]
+
+
 def refresh_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the hourly table from the readings landed up to nine tenths of
     the highest sequence, then bring it up to date incrementally."""
@@ -120,18 +123,23 @@ def refresh_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     after_seq = int(top * 0.9)
     table = work_dir(spark, "hourly-metrics")
     base = vehicle_metrics_hourly(current_readings(log.where(F.col("ingest_seq") <= after_seq)))
-    store.commit_version(spark, base, table, watermark=after_seq)
+    store.append_batch(spark, table, base, watermark=after_seq, base=True)
     return refresh_hourly_table(spark, table, log)
 
 
+def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
+    """The hourly table: per vehicle-hour the row of the newest batch."""
+    return store.read_keyed(spark, table, HOURLY_KEY, [F.desc("batch")])
+
+
 def refresh_hourly_table(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
-    """Merge rows landed after the table's recorded sequence and commit the
-    new version with the highest sequence merged."""
+    """Recompute the vehicle-hours that rows landed after the table's recorded
+    sequence can change, append them as a batch that overrides the stored
+    rows, and record the highest sequence merged."""
     commit = store.last_commit(spark, table)
     after_seq = commit["watermark"]
-    stored = store.read_versioned(spark, table)
     top = log.agg(F.max("ingest_seq")).first()[0]
     if top is not None and top > after_seq:
-        merged = refresh_vehicle_hours(stored, log, after_seq)
-        store.commit_version(spark, merged, table, watermark=top)
-    return store.read_versioned(spark, table)
+        changed = refresh_vehicle_hours(log, after_seq)
+        store.append_batch(spark, table, changed, watermark=top)
+    return read_hourly_table(spark, table)

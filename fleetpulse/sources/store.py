@@ -1,13 +1,17 @@
-"""Stored tables on plain Parquet: keyed snapshots, compacted layout, archives.
-
-Keyed tables (the telemetry table, the hourly metrics table) are written as
-numbered *versions*. A new version is written to its own folder and becomes
-visible only when a one-row commit record is appended to ``_commits``; readers
-take the highest committed version. Re-running a merge after a failure writes
-the same version folder again (overwrite), so retries are idempotent, and a
-half-written version is never read. Each commit record can carry a
-``watermark`` (for example the highest ingest sequence merged) so that an
-incremental job resumes where the last commit left off.
+"""Stored tables on plain Parquet: keyed tables, compacted layout, archives.
+
+A keyed table (the telemetry table, the hourly metrics table) is a log of
+batches, as a log-structured store keeps it: every load or refresh appends its
+rows as one new batch, ``<table>/batch=<n>``, and a batch becomes visible only
+when a one-row commit record for it is appended to ``<table>/_commits``.
+Readers take the committed batches and keep, per key, the row that wins the
+table's order (for example the record stored last, or the newest batch), so a
+load costs only its own rows instead of rewriting the table. A batch written by
+a failed attempt is never committed and is overwritten when the load is
+retried. ``compact`` folds the batches into one base batch; later readers
+start from it. A commit record can carry a ``watermark`` (for example the
+highest ingest sequence merged) so that an incremental job resumes where the
+last commit left off.
 """
 
 from __future__ import annotations
@@ -23,9 +27,9 @@ from fleetpulse.functions.time import as_instant
 from fleetpulse.operators.dedup import keep_last
 
 _COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.LongType()),
     T.StructField("watermark", T.LongType()),
-    T.StructField("rows", T.LongType()),
+    T.StructField("base", T.LongType()),
 ])
 
 
@@ -37,47 +41,63 @@ def _commits(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def last_commit(spark: SparkSession, table: str):
-    """The newest commit record (version, watermark, rows), or None."""
+    """The newest commit record (batch, watermark, base), or None."""
     commits = _commits(spark, table)
     if commits is None:
         return None
-    return commits.orderBy(F.desc("version")).limit(1).first()
+    return commits.orderBy(F.desc("batch")).limit(1).first()
 
 
-def read_versioned(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest committed version of a keyed table, or None when empty."""
+def append_batch(spark: SparkSession, table: str, rows: DataFrame, watermark: int | None = None,
+                 base: bool = False) -> int:
+    """Write ``rows`` as the next batch of ``table`` and commit it. With
+    ``base`` the batch replaces all earlier ones for readers."""
     commit = last_commit(spark, table)
-    if commit is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{table}/version={commit['version']}")
+    batch = 1 if commit is None else commit["batch"] + 1
+    first = batch if base or commit is None else commit["base"]
+    if watermark is None and commit is not None:
+        watermark = commit["watermark"]
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch}")
+    record = spark.createDataFrame([(batch, watermark, first)], _COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
+    return batch
 
 
-def commit_version(spark: SparkSession, df: DataFrame, table: str, watermark: int | None = None,
-                   partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as the next version of ``table`` and commit it."""
+def read_batches(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """All committed batches since the last base, with their ``batch`` number."""
     commit = last_commit(spark, table)
-    version = 1 if commit is None else commit["version"] + 1
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table}/version={version}")
-    rows = spark.read.parquet(f"{table}/version={version}").count()
-    record = spark.createDataFrame([(version, watermark, rows)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
-    return version
+    if commit is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(
+        T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    stored = reader.parquet(table)
+    return stored.where((F.col("batch") >= commit["base"]) & (F.col("batch") <= commit["batch"]))
+
+
+def read_keyed(spark: SparkSession, table: str, key: Sequence[str],
+               order: Sequence[Column | str], schema: T.StructType | None = None) -> DataFrame | None:
+    """The keyed table: per key the first committed row by ``order`` (give
+    descending columns for "last write wins"; ``batch`` is available)."""
+    stored = read_batches(spark, table, schema)
+    if stored is None:
+        return None
+    return keep_last(stored, key, order).drop("batch")
 
 
 def upsert(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str],
            order: Sequence[Column | str], watermark: int | None = None) -> DataFrame:
-    """Insert or overwrite ``rows`` by ``key`` into ``table``: the current
-    version and the new rows are merged, keeping per key the first row by
-    ``order`` (give descending columns for "last write wins"). Loading the same
-    rows again, in any order, gives the same table."""
-    current = read_versioned(spark, table, rows.schema)
-    merged = rows if current is None else current.unionByName(rows)
-    commit_version(spark, keep_last(merged, key, order), table, watermark)
-    return read_versioned(spark, table, rows.schema)
+    """Insert or overwrite ``rows`` by ``key``: append them as a batch and
+    return the table, where per key the first row by ``order`` wins. Loading
+    the same rows again, in any order, gives the same table."""
+    append_batch(spark, table, rows, watermark)
+    return read_keyed(spark, table, key, order, rows.schema)
+
+
+def compact(spark: SparkSession, table: str, key: Sequence[str], order: Sequence[Column | str],
+            schema: T.StructType | None = None) -> int:
+    """Fold all committed batches into one base batch."""
+    merged = read_keyed(spark, table, key, order, schema)
+    return append_batch(spark, table, merged, base=True)
 
 
 def write_compacted(df: DataFrame, path: str, time_col: str = "event_time",

@@ -142,14 +142,19 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir, scratch):
     jobs.upsert_records(spark, f"{scratch}/t2", halves[0])
     again = jobs.upsert_records(spark, f"{scratch}/t2", recs)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
-    assert store.last_commit(spark, f"{scratch}/t2")["version"] == 3
+    assert store.last_commit(spark, f"{scratch}/t2")["batch"] == 3
+    store.compact(spark, f"{scratch}/t2", ["vehicle_id", "timestamp"],
+                  [F.desc(c) for c in records.STORE_ORDER])
+    compacted = store.read_keyed(spark, f"{scratch}/t2", ["vehicle_id", "timestamp"],
+                                 [F.desc(c) for c in records.STORE_ORDER])
+    assert sorted(map(tuple, compacted.select(*records.STORED_KEYS).collect()), key=repr) == expected
 
 
 def test_refresh_twice_changes_nothing(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     first = jobs.refresh_hourly_metrics(spark, source)
     rows = sorted(map(tuple, first.collect()), key=repr)
-    table = first.inputFiles()[0].split("/version=")[0].replace("file://", "")
+    table = first.inputFiles()[0].split("/batch=")[0].replace("file:", "")
     from fleetpulse.sources.tables import read_readings
     again = jobs.refresh_hourly_table(spark, table, read_readings(spark, source))
     assert sorted(map(tuple, again.collect()), key=repr) == rows
