@@ -10,7 +10,7 @@ all of one vehicle's readings into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.geo import has_fix, haversine_km, micro_degrees
@@ -251,3 +251,56 @@ SELECT vehicle_id, date_trunc('hour', {_TS}) AS hour, avg(speed) AS avg_speed,
        min(fuel_level) AS min_fuel_level, sum({_SEGMENT_KM_SQL}) AS distance_traveled,
        count(*) AS total_records
 FROM seg GROUP BY 1, 2"""
+
+
+def vehicle_trips(readings: DataFrame, max_gap="1 hour", split="1 hour") -> DataFrame:
+    """Trips: a vehicle's readings split wherever reporting pauses for longer
+    than ``max_gap``. One row per trip with its first and last reading time,
+    readings, km and fuel used (segments inside the trip), top and mean speed.
+
+    Readings are assigned to trips inside each (vehicle, slice) and reduced to
+    partial aggregates at once; only those partials -- one per trip piece --
+    cross slice boundaries to learn the start of a trip that began in an
+    earlier slice, so no task holds all readings of one vehicle."""
+    cols = ["vehicle_id", "event_time", "speed", "fuel_level"]
+    seq = with_previous(readings.select(*cols), ["speed", "fuel_level"], split=split)
+    starts_trip = ~within_gap(max_gap)
+    drop = F.when(within_gap(max_gap) & F.col("prev_fuel_level").isNotNull()
+                  & F.col("fuel_level").isNotNull(),
+                  F.greatest(F.col("prev_fuel_level") - F.col("fuel_level"), F.lit(0.0)))
+    w = (Window.partitionBy("vehicle_id", "_slice").orderBy("event_time")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = seq.select(
+        "vehicle_id", "_slice", "event_time", "speed",
+        F.last(F.when(starts_trip, F.col("event_time")), ignorenulls=True).over(w).alias("_start"),
+        speed_km(max_gap).alias("_km"), drop.alias("_drop"))
+    pieces = (placed.groupBy("vehicle_id", "_slice", "_start")
+              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+                   F.count("*").alias("_n"), F.sum("_km").alias("_km"), F.sum("_drop").alias("_drop"),
+                   F.max("speed").alias("_max"), F.sum("speed").alias("_sum"),
+                   F.count("speed").alias("_cnt")))
+    w_pieces = (Window.partitionBy("vehicle_id").orderBy("_slice", F.asc_nulls_first("_start"))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    anchored = pieces.withColumn("_trip", F.last("_start", ignorenulls=True).over(w_pieces))
+    trips = (anchored.groupBy("vehicle_id", "_trip")
+             .agg(F.max("_last").alias("trip_end"), F.sum("_n").alias("readings"),
+                  F.sum("_km").alias("distance_km"),
+                  F.coalesce(F.sum("_drop"), F.lit(0.0)).alias("fuel_used"),
+                  F.max("_max").alias("max_speed"),
+                  F.try_divide(F.sum("_sum"), F.sum("_cnt")).alias("avg_speed")))
+    return trips.select("vehicle_id", F.col("_trip").alias("trip_start"), "trip_end", "readings",
+                        "distance_km", "fuel_used", "max_speed", "avg_speed")
+
+
+VEHICLE_TRIPS_SQL = _SEGMENTS_SQL + f""", flagged AS (
+  SELECT *, sum(CASE WHEN prev_time IS NULL OR gap_us > 3600000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY vehicle_id ORDER BY event_time) AS trip_no
+  FROM seg)
+SELECT vehicle_id, timezone('UTC', min(event_time)) AS trip_start,
+       timezone('UTC', max(event_time)) AS trip_end, count(*) AS readings,
+       sum({_SEGMENT_KM_SQL}) AS distance_km,
+       coalesce(sum(CASE WHEN prev_time IS NOT NULL AND gap_us <= 3600000000 AND prev_fuel IS NOT NULL
+                          AND fuel_level IS NOT NULL THEN greatest(prev_fuel - fuel_level, 0.0) END), 0.0)
+         AS fuel_used,
+       max(speed) AS max_speed, avg(speed) AS avg_speed
+FROM flagged GROUP BY vehicle_id, trip_no"""

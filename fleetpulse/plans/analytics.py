@@ -35,6 +35,10 @@ def interpolate_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return motion.interpolate_positions(readings(spark, source_dir))
 
 
+def vehicle_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    return motion.vehicle_trips(readings(spark, source_dir))
+
+
 def location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return motion.location_clusters(readings(spark, source_dir))
 

@@ -85,3 +85,32 @@ def test_running_totals_equal_cumulative_sums(spark):
     for k, n in rows:
         total += n
         assert got[k] == total
+
+
+@pytest.mark.parametrize("split", ["5 minutes", "1 hour"])
+def test_trips_equal_sequential_split(spark, split):
+    from fleetpulse.operators.motion import vehicle_trips
+    rng = random.Random(8)
+    rows = []
+    for v in ("A", "B"):
+        t = T0
+        for _ in range(150):
+            t += timedelta(seconds=rng.choice([60, 600, 1800, 3600, 3601, 7200]))
+            rows.append((v, t, rng.choice([None, rng.uniform(0, 120)]), rng.uniform(5, 100)))
+    df = spark.createDataFrame(rows, "vehicle_id string, event_time timestamp, speed double, "
+                                     "fuel_level double")
+    got = {(r.vehicle_id, r.trip_start): (r.trip_end, r.readings)
+           for r in vehicle_trips(df, split=split).collect()}
+    want = {}
+    for v in ("A", "B"):
+        seq = sorted((r for r in rows if r[0] == v), key=lambda r: r[1])
+        start, prev, n = None, None, 0
+        for r in seq:
+            if prev is None or (r[1] - prev).total_seconds() > 3600:
+                if start is not None:
+                    want[(v, start.replace(tzinfo=None))] = (prev.replace(tzinfo=None), n)
+                start, n = r[1], 0
+            n += 1
+            prev = r[1]
+        want[(v, start.replace(tzinfo=None))] = (prev.replace(tzinfo=None), n)
+    assert got == want
