@@ -89,16 +89,19 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
             raise error
 
 
-def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Run until the first query ends, then stop every other query; a
-    failure is raised."""
+def await_any(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Run until the first of ``queries`` ends, then stop the others; a
+    failure is raised. Only these queries are watched, not others of the
+    session."""
     try:
-        spark.streams.awaitAnyTermination()
+        while all(query.isActive for query in queries):
+            for query in queries:
+                if query.awaitTermination(poll_seconds / len(queries)):
+                    break
     finally:
         for query in queries:
             if query.isActive:
                 query.stop()
-        spark.streams.resetTerminated()
     for query in queries:
         error = query.exception()
         if error is not None:

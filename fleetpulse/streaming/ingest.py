@@ -20,7 +20,9 @@ def start_telemetry_ingest(records: DataFrame, table_path: str, checkpoint_dir:
     """Parse a stream of telemetry records and append typed readings to the
     table at ``table_path``; records whose value is not a JSON object go to
     ``quarantine_path``; optionally show ``preview_rows`` untruncated rows of
-    each micro-batch on the console. One query and checkpoint per sink."""
+    each micro-batch on the console. One query and checkpoint per sink; run
+    them with ``sources.streams.await_any`` so that every sink stops when one
+    of them fails."""
     queries = []
     parsed = rec.parse_stream_records(records)
     table = (parsed.writeStream.format("parquet").outputMode("append")

@@ -99,3 +99,53 @@ def test_telemetry_ingest_equals_whole_table(spark, data_dir):
     from fleetpulse.plans.ingest import ingest_telemetry_stream
     source = f"{data_dir}/sf0.01"
     assert_same_rows(ingest_telemetry_stream(spark, source), source, PARSED_RECORDS_SQL)
+
+
+def _split_messages(spark, data_dir, folder, parts=4):
+    from fleetpulse.sources.tables import read_device_messages
+    msgs = read_device_messages(spark, f"{data_dir}/sf0.01")
+    (msgs.repartitionByRange(parts, "recv_seq").sortWithinPartitions("recv_seq")
+     .write.mode("overwrite").parquet(folder))
+    return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
+
+
+def test_message_ingest_resumes_without_loss_or_repeats(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    from fleetpulse.operators.routing import INGEST_DEVICE_MESSAGES_SQL
+    from fleetpulse.sources.tables import DEVICE_MESSAGES_SCHEMA
+    from fleetpulse.streaming import ingest
+    full = f"{scratch}/all"
+    files = _split_messages(spark, data_dir, full)
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    log, bad, cp = f"{scratch}/log", f"{scratch}/quarantine", f"{scratch}/cp"
+    for chunk in (files[:1], files[1:3], files[3:]):
+        for name in chunk:
+            shutil.copy(f"{full}/{name}", feed)
+        q = ingest.start_message_ingest(read_file_stream(spark, feed, DEVICE_MESSAGES_SCHEMA, 1),
+                                        log, bad, cp, trigger=None)
+        await_all(spark, [q])
+    assert_same_rows(ingest.read_message_table(spark, log), f"{data_dir}/sf0.01",
+                     INGEST_DEVICE_MESSAGES_SQL)
+    quarantined = spark.read.parquet(bad)
+    assert quarantined.count() == quarantined.select("recv_seq").distinct().count()
+    assert quarantined.where("reject_reason IS NULL").count() == 0
+
+
+def test_one_failing_sink_stops_the_others(spark, data_dir, scratch):
+    from fleetpulse.sources.streams import await_any
+    _split_log(spark, data_dir, f"{scratch}/in", parts=2)
+    source = read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA)
+
+    def fail(batch, batch_id):
+        raise RuntimeError("sink unavailable")
+
+    healthy = (source.writeStream.format("noop").option("checkpointLocation", f"{scratch}/cp1")
+               .trigger(processingTime="1 second").start())
+    broken = (source.writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch}/cp2")
+              .trigger(processingTime="1 second").start())
+    with pytest.raises(Exception):
+        await_any(spark, [healthy, broken])
+    assert not healthy.isActive and not broken.isActive
