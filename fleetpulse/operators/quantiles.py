@@ -8,9 +8,9 @@ delays. Instead the k-th value is found digit by digit (radix selection) on the
 integer values (delays in microseconds):
 
 1. Per group: count and minimum; offsets ``u = v - min`` are non-negative.
-2. For each 16-bit digit of ``u``, from the most significant: count the rows of
+2. For each 20-bit digit of ``u``, from the most significant: count the rows of
    each group whose higher digits equal the prefix found so far, per digit
-   value (a hash aggregate, at most 65,536 rows per group and percentile); a
+   value (a hash aggregate, at most 2^20 rows per group and percentile); a
    running sum over those counts picks the digit holding rank k, and k becomes
    the rank within that digit.
 3. ``min + prefix`` is the exact value.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.session import materialize
 
-DIGIT_BITS = 16
+DIGIT_BITS = 20
 
 
 def nearest_rank(df: DataFrame, group_cols: Sequence[str], value_col: str,

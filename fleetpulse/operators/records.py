@@ -26,6 +26,12 @@ STORED_KEYS = ("vehicle_id", "timestamp", "latitude", "longitude", "speed", "eng
                "fuel_level")
 
 
+def project_readings(readings: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """The stored shape of the telemetry table: key, position and the three
+    measures; type, odometer and voltage are left out."""
+    return readings.select("vehicle_id", F.col(time_col).alias("timestamp"), *STORED_KEYS[2:])
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Records with ``_doc``, the VARIANT of a UTF-8 JSON-object value."""
     return decode(records, payload="value")
