@@ -304,3 +304,35 @@ SELECT vehicle_id, timezone('UTC', min(event_time)) AS trip_start,
          AS fuel_used,
        max(speed) AS max_speed, avg(speed) AS avg_speed
 FROM flagged GROUP BY vehicle_id, trip_no"""
+
+
+def odometer_anomalies(readings: DataFrame, max_speed_kmh: float = 200.0, tolerance_km: float = 1.0,
+                       split="1 hour") -> DataFrame:
+    """Odometer readings that run backwards or advance further than
+    ``max_speed_kmh`` allows over the time since the vehicle's previous
+    reading with an odometer (plus ``tolerance_km`` for whole-km rounding)."""
+    known = readings.where(F.col("odometer").isNotNull()).select("vehicle_id", "event_time", "odometer")
+    seq = with_previous(known, ["odometer"], split=split)
+    delta = (F.col("odometer") - F.col("prev_odometer")).cast("long")
+    hours = gap_micros() / F.lit(float(_HOUR_US))
+    allowed = F.lit(float(max_speed_kmh)) * hours + F.lit(float(tolerance_km))
+    kind = F.when(delta < 0, "backwards").when(delta > allowed, "jump")
+    return (seq.where(F.col("prev_odometer").isNotNull())
+            .select("vehicle_id", F.col("event_time").alias("timestamp"),
+                    F.col("prev_odometer").alias("previous_odometer"), "odometer",
+                    delta.alias("delta_km"), hours.alias("elapsed_hours"), kind.alias("anomaly"))
+            .where(F.col("anomaly").isNotNull()))
+
+
+ODOMETER_ANOMALIES_SQL = _WITH + f"""
+SELECT vehicle_id, timestamp, previous_odometer, odometer, delta_km, elapsed_hours, anomaly FROM (
+  SELECT vehicle_id, {_TS} AS timestamp, previous_odometer, odometer,
+         CAST(odometer - previous_odometer AS BIGINT) AS delta_km, hours AS elapsed_hours,
+         CASE WHEN odometer - previous_odometer < 0 THEN 'backwards'
+              WHEN odometer - previous_odometer > 200.0 * hours + 1.0 THEN 'jump' END AS anomaly
+  FROM (SELECT vehicle_id, event_time, odometer, lag(odometer) OVER w AS previous_odometer,
+               (epoch_us(event_time) - epoch_us(lag(event_time) OVER w)) / 3600000000.0 AS hours
+        FROM readings WHERE odometer IS NOT NULL
+        WINDOW w AS (PARTITION BY vehicle_id ORDER BY event_time))
+  WHERE previous_odometer IS NOT NULL)
+WHERE anomaly IS NOT NULL"""

@@ -39,6 +39,10 @@ def vehicle_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return motion.vehicle_trips(readings(spark, source_dir))
 
 
+def odometer_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return motion.odometer_anomalies(readings(spark, source_dir))
+
+
 def location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return motion.location_clusters(readings(spark, source_dir))
 

@@ -17,6 +17,7 @@ CASES = [
     (jobs.interpolate_positions, motion.INTERPOLATE_POSITIONS_SQL, False),
     (jobs.location_clusters, motion.LOCATION_CLUSTERS_SQL, False),
     (jobs.vehicle_trips, motion.VEHICLE_TRIPS_SQL, False),
+    (jobs.odometer_anomalies, motion.ODOMETER_ANOMALIES_SQL, False),
     (jobs.maintenance_schedule, motion.MAINTENANCE_SCHEDULE_SQL, False),
     (jobs.generate_alerts, alerts.GENERATE_ALERTS_SQL, False),
     (jobs.find_alerts, alerts.FIND_ALERTS_SQL, True),
