@@ -160,10 +160,12 @@ def test_refresh_twice_changes_nothing(spark, data_dir):
     assert sorted(map(tuple, again.collect()), key=repr) == rows
 
 
-def test_compacted_reads_prune_dates(spark, data_dir):
+def test_compacted_reads_prune_dates(spark, data_dir, capsys):
     out = jobs.compact_telemetry_table(spark, f"{data_dir}/sf0.01")
     path = out.inputFiles()[0].split("/event_date=")[0]
     ranged = store.read_compacted(spark, path, start="2026-03-03T06:00:00Z", end="2026-03-03T12:00:00Z")
-    plan = ranged._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "event_date" in plan
+    capsys.readouterr()
+    ranged.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     assert {r.event_date.isoformat() for r in ranged.select("event_date").distinct().collect()} == {"2026-03-03"}

@@ -9,7 +9,6 @@ import random
 from datetime import datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetpulse.operators.alerts import resolve_alerts
 from fleetpulse.operators.quality import running_totals
