@@ -1,0 +1,76 @@
+"""Order-independent sums and means.
+
+A floating-point sum depends on the order in which rows are added, so the
+same query could return slightly different means after a rerun or with a
+different partitioning. Measures are therefore accumulated as whole
+millionths (fixed point): each value is rounded to six decimals -- below the
+precision of any measure -- the integers are summed exactly, and the total is
+divided once at the end. The result is the same on every run and partitioning.
+
+Each Column helper has a DuckDB counterpart producing the same double, used by
+the result checks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SCALE = 1_000_000
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def millionths(value: Column | str) -> Column:
+    """A measure as whole millionths (long)."""
+    return F.round(_col(value) * F.lit(SCALE)).cast("long")
+
+
+def fixed_sum(units: Column) -> Column:
+    """Exact sum of whole units as a double (NULL when no value)."""
+    return F.sum(units.cast("decimal(38,0)")).cast("double")
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Sum of a measure, NULL when no value."""
+    return fixed_sum(millionths(value)) / F.lit(float(SCALE))
+
+
+def exact_avg(value: Column | str) -> Column:
+    """Mean of the non-NULL values of a measure, NULL when none."""
+    v = _col(value)
+    return fixed_sum(millionths(v)) / F.count(v) / F.lit(float(SCALE))
+
+
+def km_millionths(speed: Column, gap_us: Column) -> Column:
+    """Distance at ``speed`` km/h over ``gap_us`` microseconds in whole
+    millionths of a km: speed x microseconds / 3600, rounded."""
+    return F.round(speed * gap_us / F.lit(3600.0)).cast("long")
+
+
+def units_total(units: Column) -> Column:
+    """Sum of whole millionths as a value (NULL when none)."""
+    return fixed_sum(units) / F.lit(float(SCALE))
+
+
+def sum_sql(x: str) -> str:
+    """DuckDB counterpart of ``exact_sum``."""
+    return f"CAST(sum(CAST(round(({x}) * 1000000) AS BIGINT)) AS DOUBLE) / 1000000.0"
+
+
+def avg_sql(x: str) -> str:
+    """DuckDB counterpart of ``exact_avg``."""
+    return (f"CAST(sum(CAST(round(({x}) * 1000000) AS BIGINT)) AS DOUBLE) / count({x}) "
+            f"/ 1000000.0")
+
+
+def km_millionths_sql(speed: str, gap_us: str) -> str:
+    """DuckDB counterpart of ``km_millionths``."""
+    return f"CAST(round(({speed}) * ({gap_us}) / 3600.0) AS BIGINT)"
+
+
+def units_total_sql(units: str) -> str:
+    """DuckDB counterpart of ``units_total``."""
+    return f"CAST(sum({units}) AS DOUBLE) / 1000000.0"

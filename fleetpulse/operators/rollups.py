@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
+from fleetpulse.functions.exact import avg_sql, exact_avg, exact_sum, sum_sql, units_total
 from fleetpulse.functions.time import DEFAULT_NOW, as_instant, as_timedelta, within_last
 from fleetpulse.operators.dashboards import efficiency_expression
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
-from fleetpulse.operators.motion import (_SEGMENT_KM_SQL, _SEGMENTS_SQL, refuel_events,
-                                         speed_km, within_gap)
+from fleetpulse.operators.motion import (_SEGMENTS_SQL, DISTANCE_SUM_SQL, FUEL_USED_SUM_SQL,
+                                         fuel_drop_units, refuel_events, speed_km_units)
 from fleetpulse.operators.sequence import with_previous
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
@@ -32,8 +33,8 @@ def daily_fleet_summary(readings: DataFrame, registry: DataFrame) -> DataFrame:
     return (readings.groupBy(F.to_date("event_time").alias("summary_date"))
             .agg(F.count_distinct("vehicle_id").cast("int").alias("active_vehicles"),
                  F.sum(rules.alert_match_count()).cast("int").alias("total_alerts"),
-                 F.avg("speed").alias("avg_fleet_speed"),
-                 F.avg("fuel_level").alias("avg_fleet_fuel"))
+                 exact_avg("speed").alias("avg_fleet_speed"),
+                 exact_avg("fuel_level").alias("avg_fleet_fuel"))
             .select("summary_date", fleet_size.cast("int").alias("total_vehicles"),
                     "active_vehicles", "total_alerts", "avg_fleet_speed", "avg_fleet_fuel"))
 
@@ -43,7 +44,7 @@ SELECT {_DATE} AS summary_date,
        CAST((SELECT count(*) FROM vehicle_registry) AS INTEGER) AS total_vehicles,
        CAST(count(DISTINCT vehicle_id) AS INTEGER) AS active_vehicles,
        CAST(sum({_ALERT_MATCHES_SQL}) AS INTEGER) AS total_alerts,
-       avg(speed) AS avg_fleet_speed, avg(fuel_level) AS avg_fleet_fuel
+       {avg_sql("speed")} AS avg_fleet_speed, {avg_sql("fuel_level")} AS avg_fleet_fuel
 FROM readings GROUP BY 1"""
 
 
@@ -58,14 +59,14 @@ def fleet_overview(readings: DataFrame, now=DEFAULT_NOW, lookback="1 hour",
                    F.sum(rules.efficiency_points().cast("long")).alias("_points"),
                    F.count("*").alias("_rows"),
                    F.count_distinct(F.when(recent, F.col("vehicle_id"))).alias("active_vehicles"),
-                   F.sum(F.col("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour"),
-                   F.avg("speed").alias("avg_speed"), F.avg("engine_temp").alias("avg_temp")))
+                   (exact_sum("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour"),
+                   exact_avg("speed").alias("avg_speed"), exact_avg("engine_temp").alias("avg_temp")))
     return totals.select("high_temp_alerts", "low_fuel_vehicles",
                          efficiency_expression().alias("efficiency_score"), "active_vehicles",
                          "total_km_last_hour", "avg_speed", "avg_temp")
 
 
-FLEET_OVERVIEW_SQL = _WITH + """
+FLEET_OVERVIEW_SQL = _WITH + f"""
 SELECT count(*) FILTER (WHERE engine_temp > 100) AS high_temp_alerts,
        count(DISTINCT vehicle_id) FILTER (WHERE fuel_level < 20) AS low_fuel_vehicles,
        CAST((200 * sum(CASE WHEN speed BETWEEN 40 AND 80 AND engine_temp < 95
@@ -73,7 +74,8 @@ SELECT count(*) FILTER (WHERE engine_temp > 100) AS high_temp_alerts,
             // (2 * count(*)) AS DOUBLE) / 100 AS efficiency_score,
        count(DISTINCT vehicle_id) FILTER (WHERE event_time > TIMESTAMPTZ '2026-03-04 23:50:00+00')
          AS active_vehicles,
-       sum(speed * 0.016667) AS total_km_last_hour, avg(speed) AS avg_speed, avg(engine_temp) AS avg_temp
+       ({sum_sql("speed")}) * 0.016667 AS total_km_last_hour, {avg_sql("speed")} AS avg_speed,
+       {avg_sql("engine_temp")} AS avg_temp
 FROM readings WHERE event_time > TIMESTAMPTZ '2026-03-04 23:00:00+00'"""
 
 
@@ -83,13 +85,10 @@ def vehicle_daily_report(readings: DataFrame, max_gap="1 hour", min_rise: float
     refuels, alert matches and top speed."""
     cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
     seq = with_previous(readings.select(*cols), ["speed", "fuel_level"], split=split)
-    drop = F.when(within_gap(max_gap) & F.col("prev_fuel_level").isNotNull()
-                  & F.col("fuel_level").isNotNull(),
-                  F.greatest(F.col("prev_fuel_level") - F.col("fuel_level"), F.lit(0.0)))
     daily = (seq.groupBy("vehicle_id", F.to_date("event_time").alias("report_date"))
              .agg(F.count("*").alias("readings"),
-                  F.sum(speed_km(max_gap)).alias("distance_km"),
-                  F.coalesce(F.sum(drop), F.lit(0.0)).alias("fuel_used"),
+                  units_total(speed_km_units(max_gap)).alias("distance_km"),
+                  F.coalesce(units_total(fuel_drop_units(max_gap)), F.lit(0.0)).alias("fuel_used"),
                   F.sum(rules.alert_match_count()).cast("long").alias("alerts"),
                   F.max("speed").alias("max_speed")))
     refuels = (refuel_events(readings, min_rise=min_rise, split=split)
@@ -109,10 +108,7 @@ VEHICLE_DAILY_REPORT_SQL = _SEGMENTS_SQL + f""", refuels AS (
   WHERE rise >= 20 GROUP BY 1, 2),
 daily AS (
   SELECT vehicle_id, {_DATE} AS report_date, count(*) AS readings,
-         sum({_SEGMENT_KM_SQL}) AS distance_km,
-         coalesce(sum(CASE WHEN prev_time IS NOT NULL AND gap_us <= 3600000000
-                            AND prev_fuel IS NOT NULL AND fuel_level IS NOT NULL
-                           THEN greatest(prev_fuel - fuel_level, 0.0) END), 0.0) AS fuel_used,
+         {DISTANCE_SUM_SQL} AS distance_km, {FUEL_USED_SUM_SQL} AS fuel_used,
          sum({_ALERT_MATCHES_SQL}) AS alerts, max(speed) AS max_speed
   FROM seg GROUP BY 1, 2)
 SELECT d.vehicle_id, d.report_date, d.readings, d.distance_km, d.fuel_used,

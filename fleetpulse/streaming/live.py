@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import rules
+from fleetpulse.functions.exact import exact_avg
 from fleetpulse.functions.time import interval_text
 from fleetpulse.operators.dedup import keep_last
 from fleetpulse.streaming.common import batch_writer, with_trigger
@@ -125,10 +126,10 @@ def start_hourly_metrics(readings: DataFrame, table_path: str, checkpoint_dir: s
     first_copies = (readings.withWatermark("event_time", late)
                     .dropDuplicatesWithinWatermark(["vehicle_id", "event_time"]))
     hourly = (first_copies.groupBy("vehicle_id", F.window("event_time", "1 hour"))
-              .agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
-                   F.min("speed").alias("min_speed"), F.avg("engine_temp").alias("avg_engine_temp"),
+              .agg(exact_avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+                   F.min("speed").alias("min_speed"), exact_avg("engine_temp").alias("avg_engine_temp"),
                    F.max("engine_temp").alias("max_engine_temp"),
-                   F.avg("fuel_level").alias("avg_fuel_level"),
+                   exact_avg("fuel_level").alias("avg_fuel_level"),
                    F.min("fuel_level").alias("min_fuel_level"),
                    F.count("*").alias("total_records")))
     flat = hourly.select("vehicle_id", F.col("window.start").alias("hour"), "avg_speed", "max_speed",
