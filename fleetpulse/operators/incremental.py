@@ -13,6 +13,8 @@ recomputation.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,19 @@ def affected_hours(log: DataFrame, after_seq: int) -> DataFrame:
 def refresh_vehicle_hours(log: DataFrame, after_seq: int) -> DataFrame:
     """Fresh rows for every vehicle-hour that rows landed after ``after_seq``
     can change; they replace the stored rows of those vehicle-hours (an
-    affected hour that has no readings yields no row and had none)."""
+    affected hour that has no readings yields no row and had none).
+
+    Only readings within two hours of a newly landed reading can matter, so
+    the log is first bounded to that event-time range (one small action);
+    the bound reaches the Parquet scan, which skips row groups of older
+    history."""
+    span = (log.where(F.col("ingest_seq") > F.lit(after_seq))
+            .agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first())
+    if span["lo"] is None:
+        return log.sparkSession.createDataFrame([], vehicle_metrics_hourly(current_readings(log)).schema)
+    reach = timedelta(hours=2)
+    log = log.where((F.col("event_time") >= F.lit(span["lo"] - reach))
+                    & (F.col("event_time") <= F.lit(span["hi"] + reach)))
     affected = affected_hours(log, after_seq)
     context = (affected.select("vehicle_id", F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))
                                .alias("_hour")).distinct())
