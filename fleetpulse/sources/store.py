@@ -1,21 +1,22 @@
 """Stored tables on plain Parquet: keyed tables, compacted layout, archives.
 
 A keyed table (the telemetry table, the hourly metrics table) is a log of
-batches, as a log-structured store keeps it: every load or refresh appends its
-rows as one new batch, ``<table>/batch=<n>``, and a batch becomes visible only
-when a one-row commit record for it is appended to ``<table>/_commits``.
-Readers take the committed batches and keep, per key, the row that wins the
-table's order (for example the record stored last, or the newest batch), so a
-load costs only its own rows instead of rewriting the table. A batch written by
-a failed attempt is never committed and is overwritten when the load is
-retried. ``compact`` folds the batches into one base batch; later readers
-start from it. A commit record can carry a ``watermark`` (for example the
+batches, as a log-structured store keeps it: every load or refresh writes its
+rows to a new folder, ``<table>/data/<id>``, and the batch becomes visible only
+when a one-row commit record naming that folder is appended to
+``<table>/_commits``. Readers take the committed batches and keep, per key, the
+row that wins the table's order (for example the record stored last, or the
+newest batch), so a load costs only its own rows instead of rewriting the
+table. A folder written by a failed attempt is never committed, never read and
+never overwritten. ``compact`` folds the batches into one base batch; later
+readers start from it. A commit record can carry a ``watermark`` (for example the
 highest ingest sequence merged) so that an incremental job resumes where the
 last commit left off.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
     T.StructField("watermark", T.LongType()),
     T.StructField("base", T.LongType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -41,7 +43,7 @@ def _commits(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def last_commit(spark: SparkSession, table: str):
-    """The newest commit record (batch, watermark, base), or None."""
+    """The newest commit record (batch, watermark, base, folder), or None."""
     commits = _commits(spark, table)
     if commits is None:
         return None
@@ -57,21 +59,24 @@ def append_batch(spark: SparkSession, table: str, rows: DataFrame, watermark: in
     first = batch if base or commit is None else commit["base"]
     if watermark is None and commit is not None:
         watermark = commit["watermark"]
-    rows.write.mode("overwrite").parquet(f"{table}/batch={batch}")
-    record = spark.createDataFrame([(batch, watermark, first)], _COMMIT_SCHEMA)
+    folder = uuid.uuid4().hex
+    rows.withColumn("batch", F.lit(batch).cast("long")).write.parquet(f"{table}/data/{folder}")
+    record = spark.createDataFrame([(batch, watermark, first, folder)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
     return batch
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """All committed batches since the last base, with their ``batch`` number."""
+    """All committed batches since the last base, with their ``batch`` number.
+    The folders come from the commit records (one per batch since the base)."""
     commit = last_commit(spark, table)
     if commit is None:
         return None
+    folders = [r["folder"] for r in _commits(spark, table)
+               .where(F.col("batch") >= commit["base"]).select("folder").collect()]
     reader = spark.read if schema is None else spark.read.schema(
         T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-    stored = reader.parquet(table)
-    return stored.where((F.col("batch") >= commit["base"]) & (F.col("batch") <= commit["batch"]))
+    return reader.parquet(*[f"{table}/data/{f}" for f in folders])
 
 
 def read_keyed(spark: SparkSession, table: str, key: Sequence[str],
@@ -106,10 +111,10 @@ def write_compacted(df: DataFrame, path: str, time_col: str = "event_time",
     date, rows range-partitioned and sorted by vehicle then newest first, so
     Parquet row-group statistics skip other vehicles and times. Range
     partitioning includes the time, so one busy vehicle is split over several
-    files instead of landing in one task."""
+    files instead of landing in one task. ``path`` must not exist yet."""
     laid_out = (df.repartitionByRange(F.col(date_col), F.col(key_col), F.desc(time_col))
                 .sortWithinPartitions(date_col, key_col, F.desc(time_col)))
-    laid_out.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    laid_out.write.partitionBy(date_col).parquet(path)
 
 
 def read_compacted(spark: SparkSession, path: str, start=None, end=None,

@@ -4,7 +4,7 @@ Each ``start_*`` function takes a streaming DataFrame and output locations and
 returns started queries; each keeps its state and progress in its own
 checkpoint folder, so a restart resumes where it stopped. Sinks are either
 Spark's file sink (exactly-once through its commit log) or ``foreachBatch``
-writes to a folder named by the batch id in overwrite mode, so a batch that is
-replayed after a failure rewrites the same files. Tables fed by update-mode
-streams are merged on read (``read_*`` functions).
+writes to a new folder per batch and attempt; a batch replayed after a failure
+adds identical rows that the ``read_*`` functions, which merge these tables on
+read, remove. Nothing is overwritten or deleted.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,17 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``. A
+    batch replayed after a restart lands in a second attempt folder with the
+    same rows; readers of these tables remove such repeats, and nothing is
+    ever overwritten."""
+    return f"{path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to
-    ``<path>/batch_id=<id>``, replacing what a failed attempt left there."""
+    """A ``foreachBatch`` function writing each micro-batch below ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if prepare is None else prepare(batch)
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        out.write.parquet(batch_folder(path, batch_id))
     return write

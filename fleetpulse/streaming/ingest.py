@@ -11,7 +11,7 @@ from fleetpulse.operators import records as rec
 from fleetpulse.operators import routing
 from fleetpulse.operators.dedup import keep_last
 from fleetpulse.sources.streams import kafka_sink_options
-from fleetpulse.streaming.common import with_trigger
+from fleetpulse.streaming.common import batch_folder, with_trigger
 
 
 def start_telemetry_ingest(records: DataFrame, table_path: str, checkpoint_dir: str,
@@ -50,12 +50,11 @@ def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
 def _split_messages(batch: DataFrame, quarantine_path: str, log_path: str, batch_id: int) -> None:
     classified = routing.classify(batch).persist()
     try:
-        (routing.quarantine(classified).write.mode("overwrite")
-         .parquet(f"{quarantine_path}/batch_id={batch_id}"))
+        routing.quarantine(classified).write.parquet(batch_folder(quarantine_path, batch_id))
         accepted = classified.where(F.col("reject_reason").isNull()
                                     & (F.col("_stream") == routing.TELEMETRY_STREAM))
         (accepted.select("recv_seq", "received_at", *routing.reading_columns(F.col("_doc")))
-         .write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}"))
+         .write.parquet(batch_folder(log_path, batch_id)))
     finally:
         classified.unpersist()
 
@@ -64,15 +63,22 @@ def start_message_ingest(messages: DataFrame, log_path: str, quarantine_path: st
                          checkpoint_dir: str, trigger: str | None = "10 seconds") -> StreamingQuery:
     """Validate a stream of device messages: rejected messages are written to
     ``quarantine_path`` with their reason, accepted telemetry readings are
-    appended to the readings log at ``log_path``. Each micro-batch replaces its
-    own folders, so a replay after a restart neither loses nor repeats
-    messages."""
+    appended to the readings log at ``log_path``. A micro-batch replayed after
+    a restart writes the same rows again in a new folder; the table and
+    quarantine readers keep one row per message, so nothing is lost or
+    repeated."""
     writer = (messages.writeStream
               .foreachBatch(lambda df, bid: _split_messages(df, quarantine_path, log_path, bid))
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, trigger).start()
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined messages with their reason, one row per message."""
+    stored = spark.read.parquet(quarantine_path)
+    return keep_last(stored, ["recv_seq"], [F.asc("batch_id")]).drop("batch_id", "attempt")
+
+
 def read_message_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed readings table over the log: one row per (vehicle_id,
     timestamp), the latest received message winning."""

@@ -93,7 +93,7 @@ def start_active_vehicles(readings: DataFrame, table_path: str, checkpoint_dir:
 def read_active_vehicles(spark: SparkSession, table_path: str) -> DataFrame:
     """Window counts: the last published count of each window."""
     updates = spark.read.parquet(table_path)
-    return (keep_last(updates, ["window_start"], [F.desc("batch_id")])
+    return (keep_last(updates, ["window_start"], [F.desc("batch_id"), F.asc("attempt")])
             .select("window_start", "window_end", "active_vehicles"))
 
 

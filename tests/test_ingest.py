@@ -154,7 +154,7 @@ def test_refresh_twice_changes_nothing(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     first = jobs.refresh_hourly_metrics(spark, source)
     rows = sorted(map(tuple, first.collect()), key=repr)
-    table = first.inputFiles()[0].split("/batch=")[0].replace("file:", "")
+    table = first.inputFiles()[0].split("/data/")[0].replace("file:", "")
     from fleetpulse.sources.tables import read_readings
     again = jobs.refresh_hourly_table(spark, table, read_readings(spark, source))
     assert sorted(map(tuple, again.collect()), key=repr) == rows

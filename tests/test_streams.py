@@ -30,7 +30,7 @@ def _split_log(spark, data_dir, folder, parts=4):
     """The landed log as ``parts`` files in landing order."""
     log = read_readings(spark, f"{data_dir}/sf0.01")
     (log.repartitionByRange(parts, "ingest_seq").sortWithinPartitions("ingest_seq")
-     .write.mode("overwrite").parquet(folder))
+     .write.parquet(folder))
     return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
 
 
@@ -105,7 +105,7 @@ def _split_messages(spark, data_dir, folder, parts=4):
     from fleetpulse.sources.tables import read_device_messages
     msgs = read_device_messages(spark, f"{data_dir}/sf0.01")
     (msgs.repartitionByRange(parts, "recv_seq").sortWithinPartitions("recv_seq")
-     .write.mode("overwrite").parquet(folder))
+     .write.parquet(folder))
     return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
 
 
@@ -129,8 +129,12 @@ def test_message_ingest_resumes_without_loss_or_repeats(spark, data_dir, scratch
         await_all(spark, [q])
     assert_same_rows(ingest.read_message_table(spark, log), f"{data_dir}/sf0.01",
                      INGEST_DEVICE_MESSAGES_SQL)
-    quarantined = spark.read.parquet(bad)
-    assert quarantined.count() == quarantined.select("recv_seq").distinct().count()
+    quarantined = ingest.read_quarantine(spark, bad)
+    from tests.oracle import duckdb_rows
+    _cols, reasons = duckdb_rows(f"{data_dir}/sf0.01",
+                                 "SELECT count(*) FROM (" + __import__("fleetpulse.operators.routing",
+                                 fromlist=["x"]).VALIDATE_MESSAGES_SQL + ") WHERE NOT accepted")
+    assert quarantined.count() == reasons[0][0]
     assert quarantined.where("reject_reason IS NULL").count() == 0
 
 
