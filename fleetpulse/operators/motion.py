@@ -68,11 +68,12 @@ def gps_km(max_gap="1 hour") -> Column:
 
 def segment_distance(readings: DataFrame, method: str = "speed", max_gap="1 hour",
                      split="1 hour") -> DataFrame:
-    """Per reading, km travelled since the vehicle's previous reading."""
+    """Per reading, km travelled since the vehicle's previous reading; never
+    negative (a negative speed reading counts as standing still)."""
     if method == "speed":
         seq = with_previous(readings.select("vehicle_id", "event_time", "speed"), ["speed"],
                             split=split)
-        km = speed_km(max_gap)
+        km = F.greatest(speed_km(max_gap), F.lit(0.0))
     elif method == "gps":
         seq = with_previous(readings.select("vehicle_id", "event_time", "latitude", "longitude"),
                             ["latitude", "longitude"], split=split)
@@ -99,7 +100,7 @@ DISTANCE_SUM_SQL = units_total_sql(_KM_UNITS_SQL)
 FUEL_USED_SUM_SQL = f"coalesce({units_total_sql(_DROP_UNITS_SQL)}, 0.0)"
 
 SEGMENT_DISTANCE_SQL = _SEGMENTS_SQL + f"""
-SELECT vehicle_id, {_TS} AS timestamp, {_SEGMENT_KM_SQL} AS distance_km FROM seg"""
+SELECT vehicle_id, {_TS} AS timestamp, greatest({_SEGMENT_KM_SQL}, 0.0) AS distance_km FROM seg"""
 
 
 def fuel_consumption(readings: DataFrame, bucket="1 day", max_gap="1 hour",
