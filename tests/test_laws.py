@@ -64,3 +64,21 @@ def test_daily_report_is_deterministic(spark, data_dir):
     first = _rows(analytics.vehicle_daily_report(spark, f"{data_dir}/sf0.01"))
     again = _rows(analytics.vehicle_daily_report(spark, f"{data_dir}/sf0.01"))
     assert first == again
+
+
+def test_approximate_counts_are_close(spark, data_dir):
+    log = read_readings(spark, f"{data_dir}/sf0.1")
+    approx = {r.hour: r.vehicles_estimate for r in quality.approx_active_vehicles(log).collect()}
+    exact = {r.hour: r.n for r in log.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+             .agg(F.count_distinct("vehicle_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    close = sum(1 for h in exact if abs(approx[h] - exact[h]) <= 0.05 * exact[h])
+    assert close >= 0.95 * len(exact) and min(approx.values()) >= 0
+
+
+def test_compaction_is_idempotent(spark, data_dir):
+    from fleetpulse.plans.ingest import compact_telemetry_table
+    once = compact_telemetry_table(spark, f"{data_dir}/odd")
+    again = current_readings(once.unionByName(once))
+    assert _rows(again) == _rows(once)
+    assert once.count() == once.select("vehicle_id", "event_time").distinct().count()
