@@ -20,6 +20,8 @@ def _readings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest reading per vehicle, maintained as readings land; a late
+    reading never replaces a newer one."""
     base = work_dir(spark, "latest-status")
     query = live.start_latest_status(_readings_stream(spark, source_dir), f"{base}/table",
                                      f"{base}/checkpoint", trigger=None)
@@ -28,6 +30,8 @@ def stream_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts raised as readings land, late ones included: the table rules,
+    the per-type speed limit and the battery band."""
     base = work_dir(spark, "live-alerts")
     query = live.start_alerts(_readings_stream(spark, source_dir), f"{base}/table",
                               f"{base}/checkpoint", trigger=None)
@@ -36,6 +40,8 @@ def stream_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_active_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct reporting vehicles on sliding 10-minute windows every 5
+    minutes, every landed row counted however late."""
     base = work_dir(spark, "active-vehicles")
     query = live.start_active_vehicles(_readings_stream(spark, source_dir), f"{base}/table",
                                        f"{base}/checkpoint", trigger=None)
@@ -44,6 +50,8 @@ def stream_active_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The readings stream with redelivered and resent copies dropped,
+    keeping the first landed copy, with state bounded by the delay."""
     base = work_dir(spark, "dedup")
     query = live.start_deduplicate(_readings_stream(spark, source_dir), f"{base}/table",
                                    f"{base}/checkpoint", trigger=None)
@@ -52,6 +60,8 @@ def stream_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly per-vehicle statistics on tumbling event-time windows,
+    appended once the watermark closes each hour."""
     base = work_dir(spark, "hourly-stream")
     query = live.start_hourly_metrics(_readings_stream(spark, source_dir), f"{base}/table",
                                       f"{base}/checkpoint", trigger=None)
