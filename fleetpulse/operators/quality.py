@@ -99,17 +99,21 @@ def ingest_lag(log: DataFrame, late_after_minutes: int = 10) -> DataFrame:
               .agg(F.count("*").alias("rows"), F.max("ingest_seq").alias("newest_seq"),
                    F.count_if(F.col("_e2e_us") > late_after_minutes * _MINUTE_US).cast("long")
                    .alias("late_rows")))
-    bridge = nearest_rank(delays, ["kafka_partition"], "_bridge_us", {"_b50": 50, "_b95": 95},
-                          materialized=True)
-    e2e = nearest_rank(delays, ["kafka_partition"], "_e2e_us", {"_e50": 50, "_e95": 95},
-                       materialized=True)
-    return (totals.join(bridge, on="kafka_partition", how="left")
-            .join(e2e, on="kafka_partition", how="left")
+    # Both delays go through one percentile search, stacked as a metric column.
+    stacked = delays.select("kafka_partition", F.inline(F.array(
+        F.struct(F.lit("bridge").alias("_metric"), F.col("_bridge_us").alias("_us")),
+        F.struct(F.lit("e2e").alias("_metric"), F.col("_e2e_us").alias("_us")))))
+    ranks = nearest_rank(stacked, ["kafka_partition", "_metric"], "_us", {"_p50": 50, "_p95": 95},
+                         materialized=True)
+    wide = (ranks.groupBy("kafka_partition")
+            .agg(*[F.max(F.when(F.col("_metric") == m, F.col(p))).alias(f"_{m}{p}")
+                   for m in ("bridge", "e2e") for p in ("_p50", "_p95")]))
+    return (totals.join(wide, on="kafka_partition", how="left")
             .select("kafka_partition", "rows", "newest_seq",
-                    (F.col("_b50") / F.lit(1000.0)).alias("bridge_p50_ms"),
-                    (F.col("_b95") / F.lit(1000.0)).alias("bridge_p95_ms"),
-                    (F.col("_e50") / F.lit(1_000_000.0)).alias("e2e_p50_s"),
-                    (F.col("_e95") / F.lit(1_000_000.0)).alias("e2e_p95_s"),
+                    (F.col("_bridge_p50") / F.lit(1000.0)).alias("bridge_p50_ms"),
+                    (F.col("_bridge_p95") / F.lit(1000.0)).alias("bridge_p95_ms"),
+                    (F.col("_e2e_p50") / F.lit(1_000_000.0)).alias("e2e_p50_s"),
+                    (F.col("_e2e_p95") / F.lit(1_000_000.0)).alias("e2e_p95_s"),
                     "late_rows"))
 
 
