@@ -72,7 +72,7 @@ def select_where(df: DataFrame, condition: Column, columns: list[Column]) -> Dat
 
     When condition and columns are functions of a parsed document, a plain
     filter is pushed below the projection with the parse inlined into the
-    condition once per reference. Emitting the kept row from a generator (a
+    condition once per use. Emitting the kept row from a generator (a
     one-element array when the condition holds, none otherwise) keeps the
     filter above the parse, so each payload is parsed once."""
     kept = F.array_compact(F.array(F.when(condition, F.struct(*columns))))

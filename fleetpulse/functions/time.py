@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 UTC = timezone.utc
 
-# Reference instant of the dashboard queries and the default chart range.
+# Default "now" of the dashboard queries and the default chart range.
 DEFAULT_NOW = datetime(2026, 3, 5, 0, 0, 0, tzinfo=UTC)
 DEFAULT_RANGE_START = datetime(2026, 3, 3, 6, 0, 0, tzinfo=UTC)
 DEFAULT_RANGE_END = datetime(2026, 3, 3, 12, 0, 0, tzinfo=UTC)
