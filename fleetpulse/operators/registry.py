@@ -193,3 +193,54 @@ SELECT g.vehicle_id, g.vehicle_type, timezone('UTC', l.event_time) AS last_seen,
             THEN (floor(d.odometer / 10000) + 1) * 10000 - d.odometer <= 1000 END AS service_due
 FROM vehicle_registry g LEFT JOIN latest l USING (vehicle_id)
 LEFT JOIN open_alerts o USING (vehicle_id) LEFT JOIN odo d USING (vehicle_id)"""
+
+
+# Kilometres per degree of latitude on the mean Earth sphere.
+_KM_PER_DEGREE = 6371.0088 * 3.141592653589793 / 180.0
+
+
+def route_deviation(readings: DataFrame, registry: DataFrame, corridor_km: float = 1.0) -> DataFrame:
+    """Per usable fix of a vehicle with a planned route: the distance in km to
+    the route's polyline (nearest point on any leg between consecutive
+    waypoints; a one-waypoint route is a point) and whether it lies within
+    ``corridor_km``. Positions are projected onto a local flat plane around
+    the fix, which is exact enough at corridor scale. The legs are walked
+    with higher-order array functions, so no pairs of fixes and waypoints are
+    formed."""
+    routes = registry.select("vehicle_id", "route").where(F.size("route") > 0)
+    fixes = readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                           & ~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)))
+    joined = fixes.select("vehicle_id", "event_time", "latitude", "longitude").join(
+        routes, on="vehicle_id", how="inner")
+    k = repr(_KM_PER_DEGREE)
+    points = (f"transform(route, p -> named_struct("
+              f"'x', (p.lon - longitude) * {k} * cos(radians(latitude)), "
+              f"'y', (p.lat - latitude) * {k}))")
+    leg = ("(a, b) -> sqrt(pow(a.x + greatest(0D, least(1D, coalesce(try_divide("
+           "-(a.x * (b.x - a.x) + a.y * (b.y - a.y)), "
+           "pow(b.x - a.x, 2) + pow(b.y - a.y, 2)), 0D))) * (b.x - a.x), 2) + "
+           "pow(a.y + greatest(0D, least(1D, coalesce(try_divide("
+           "-(a.x * (b.x - a.x) + a.y * (b.y - a.y)), "
+           "pow(b.x - a.x, 2) + pow(b.y - a.y, 2)), 0D))) * (b.y - a.y), 2))")
+    distance = F.expr(
+        f"CASE WHEN size(route) = 1 THEN sqrt(pow({points}[0].x, 2) + pow({points}[0].y, 2)) "
+        f"ELSE array_min(zip_with(slice({points}, 1, size(route) - 1), "
+        f"slice({points}, 2, size(route) - 1), {leg})) END")
+    return (joined.select("vehicle_id", F.col("event_time").alias("timestamp"), "latitude",
+                          "longitude", distance.alias("deviation_km"))
+            .withColumn("on_route", F.col("deviation_km") <= F.lit(float(corridor_km))))
+
+
+def route_adherence(readings: DataFrame, registry: DataFrame, corridor_km: float = 1.0) -> DataFrame:
+    """Per vehicle with a planned route and UTC date: usable fixes, fixes
+    within the corridor, their share, and the mean and largest distance from
+    the route in km."""
+    deviation = route_deviation(readings, registry, corridor_km)
+    daily = (deviation.groupBy("vehicle_id", F.to_date("timestamp").alias("report_date"))
+             .agg(F.count("*").alias("fixes"),
+                  F.count_if("on_route").cast("long").alias("on_route_fixes"),
+                  exact_avg("deviation_km").alias("mean_deviation_km"),
+                  F.max("deviation_km").alias("max_deviation_km")))
+    return daily.select("vehicle_id", "report_date", "fixes", "on_route_fixes",
+                        (F.col("on_route_fixes") / F.col("fixes")).alias("on_route_share"),
+                        "mean_deviation_km", "max_deviation_km")

@@ -111,6 +111,10 @@ def fleet_status_board(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_resolutions(spark, source_dir))
 
 
+def route_adherence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return registry.route_adherence(readings(spark, source_dir), read_registry(spark, source_dir))
+
+
 def speeding_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return registry.speeding_by_type(readings(spark, source_dir))
 
