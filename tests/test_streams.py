@@ -153,3 +153,56 @@ def test_one_failing_sink_stops_the_others(spark, data_dir, scratch):
     with pytest.raises(Exception):
         await_any(spark, [healthy, broken])
     assert not healthy.isActive and not broken.isActive
+
+
+def _split_records(spark, data_dir, folder, parts=3):
+    from fleetpulse.sources.tables import read_stream_records
+    recs = read_stream_records(spark, f"{data_dir}/sf0.01")
+    recs.repartitionByRange(parts, "partition", "offset").write.parquet(folder)
+    return sorted(p for p in __import__("os").listdir(folder) if p.endswith(".parquet"))
+
+
+def test_telemetry_ingest_resumes_without_loss_or_repeats(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    from fleetpulse.operators.records import PARSED_RECORDS_SQL
+    from fleetpulse.sources.tables import STREAM_RECORDS_SCHEMA
+    from fleetpulse.streaming import ingest
+    full = f"{scratch}/all"
+    files = _split_records(spark, data_dir, full)
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    for chunk in (files[:1], files[1:]):
+        for name in chunk:
+            shutil.copy(f"{full}/{name}", feed)
+        queries = ingest.start_telemetry_ingest(
+            read_file_stream(spark, feed, STREAM_RECORDS_SCHEMA, 1), f"{scratch}/table",
+            f"{scratch}/cp", quarantine_path=f"{scratch}/bad", trigger=None, preview_rows=None)
+        await_all(spark, queries)
+    assert_same_rows(ingest.read_telemetry_table(spark, f"{scratch}/table"), f"{data_dir}/sf0.01",
+                     PARSED_RECORDS_SQL)
+
+
+def test_streaming_bridge_routes_like_batch(spark, data_dir, scratch):
+    from fleetpulse.operators import routing
+    from fleetpulse.sources.streams import stream_table
+    from fleetpulse.sources.tables import read_device_messages
+    from fleetpulse.streaming import ingest
+    q = ingest.start_bridge(stream_table(spark, f"{data_dir}/sf0.01", "device_messages"),
+                            f"{scratch}/routed", f"{scratch}/cp", trigger=None)
+    await_all(spark, [q])
+    streamed = spark.read.parquet(f"{scratch}/routed").select("recv_seq", "topic", "key", "message_type")
+    batch = routing.bridge_route_messages(read_device_messages(spark, f"{data_dir}/sf0.01")).select(
+        "recv_seq", "topic", "key", "message_type")
+    assert _rows(streamed) == _rows(batch)
+
+
+def test_window_counts_survive_batching(spark, data_dir, scratch):
+    full = f"{scratch}/all"
+    _split_log(spark, data_dir, full)
+    q = live.start_active_vehicles(read_file_stream(spark, full, READINGS_SCHEMA, 1), f"{scratch}/t",
+                                   f"{scratch}/cp", trigger=None)
+    await_all(spark, [q])
+    assert_same_rows(live.read_active_vehicles(spark, f"{scratch}/t"), f"{data_dir}/sf0.01",
+                     live.ACTIVE_VEHICLES_WINDOWS_SQL)
