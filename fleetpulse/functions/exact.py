@@ -24,8 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def millionths(value: Column | str) -> Column:
-    """A measure as whole millionths (long)."""
-    return F.round(_col(value) * F.lit(SCALE)).cast("long")
+    """A measure as whole millionths (long); NULL for a value too large to
+    hold, so one absurd reading cannot fail a job."""
+    return F.round(_col(value) * F.lit(SCALE)).try_cast("long")
 
 
 def fixed_sum(units: Column) -> Column:
@@ -40,14 +41,14 @@ def exact_sum(value: Column | str) -> Column:
 
 def exact_avg(value: Column | str) -> Column:
     """Mean of the non-NULL values of a measure, NULL when none."""
-    v = _col(value)
-    return fixed_sum(millionths(v)) / F.count(v) / F.lit(float(SCALE))
+    units = millionths(value)
+    return fixed_sum(units) / F.count(units) / F.lit(float(SCALE))
 
 
 def km_millionths(speed: Column, gap_us: Column) -> Column:
     """Distance at ``speed`` km/h over ``gap_us`` microseconds in whole
     millionths of a km: speed x microseconds / 3600, rounded."""
-    return F.round(speed * gap_us / F.lit(3600.0)).cast("long")
+    return F.round(speed * gap_us / F.lit(3600.0)).try_cast("long")
 
 
 def units_total(units: Column) -> Column:
