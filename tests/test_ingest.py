@@ -169,3 +169,18 @@ def test_compacted_reads_prune_dates(spark, data_dir, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     assert {r.event_date.isoformat() for r in ranged.select("event_date").distinct().collect()} == {"2026-03-03"}
+
+
+def test_bridge_counts_add_up(spark, data_dir):
+    messages = read_device_messages(spark, f"{data_dir}/sf0.01")
+    counts = routing.bridge_counts(messages).first()
+    assert counts.received == messages.count()
+    assert counts.routed + counts.dropped == counts.received
+    assert counts.routed == routing.bridge_route_messages(messages).count()
+
+
+def test_load_report_counts(spark, data_dir):
+    recs = read_stream_records(spark, f"{data_dir}/sf0.01")
+    report = records.load_report(recs).first()
+    assert report.records == recs.count() == report.loaded + report.skipped
+    assert report.loaded == records.loaded_rows(recs).count()
