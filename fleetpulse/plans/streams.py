@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources.streams import await_all, stream_table
-from fleetpulse.streaming import live
+from fleetpulse.streaming import hourly, live
 
 
 def _readings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,10 +60,10 @@ def stream_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly per-vehicle statistics on tumbling event-time windows,
-    appended once the watermark closes each hour."""
+    """Hourly per-vehicle statistics with distance, appended once the
+    watermark closes each hour; the columns of the batch hourly table."""
     base = work_dir(spark, "hourly-stream")
-    query = live.start_hourly_metrics(_readings_stream(spark, source_dir), f"{base}/table",
-                                      f"{base}/checkpoint", trigger=None)
+    query = hourly.start_hourly_with_distance(_readings_stream(spark, source_dir), f"{base}/table",
+                                              f"{base}/checkpoint", trigger=None)
     await_all(spark, [query])
     return spark.read.parquet(f"{base}/table")

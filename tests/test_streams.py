@@ -94,6 +94,26 @@ def test_hourly_stream_closed_windows_match_batch(spark, data_dir):
     assert joined.where(F.col("n").isNull() | (F.col("total_records") > F.col("n"))).count() == 0
 
 
+def test_hourly_stream_with_distance_equals_batch_table(spark, data_dir, scratch):
+    from fleetpulse.operators.motion import vehicle_metrics_hourly
+    from fleetpulse.streaming.hourly import start_hourly_with_distance
+    import time
+    table = current_readings(read_readings(spark, f"{data_dir}/sf0.01"))
+    day = F.to_date("event_time")
+    for d in sorted(r[0] for r in table.select(day).distinct().collect()):
+        # one file per day, written in event order so the stream sees no late rows
+        table.where(day == F.lit(d)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    q = start_hourly_with_distance(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
+                                   f"{scratch}/out", f"{scratch}/cp", trigger=None)
+    await_all(spark, [q])
+    streamed = spark.read.parquet(f"{scratch}/out")
+    batch = vehicle_metrics_hourly(table)
+    closed = batch.join(streamed.select("vehicle_id", "hour"), ["vehicle_id", "hour"], "left_semi")
+    assert streamed.count() == closed.count() >= batch.count() - 2 * table.select("vehicle_id").distinct().count()
+    assert _rows(streamed.select(*batch.columns)) == _rows(closed)
+
+
 def test_telemetry_ingest_equals_whole_table(spark, data_dir):
     from fleetpulse.operators.records import PARSED_RECORDS_SQL
     from fleetpulse.plans.ingest import ingest_telemetry_stream
