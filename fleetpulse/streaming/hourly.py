@@ -79,8 +79,9 @@ def _hourly_rows(vehicle: str, ready: pd.DataFrame, last_time, last_speed, max_g
     grouped = frame.groupby("hour", sort=True)
 
     def mean(name: str) -> pd.Series:
-        # exact integer sum of millionths, divided once
-        total = grouped[f"{name}_units"].apply(lambda u: float(u.dropna().astype("int64").sum()))
+        # The units are whole numbers and an hour's total stays far below 2**53,
+        # so the floating sum is exact in any order; divided once.
+        total = grouped[f"{name}_units"].sum()
         count = grouped[f"{name}_units"].count()
         return (total / count / float(SCALE)).where(count > 0)
 
