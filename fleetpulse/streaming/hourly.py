@@ -98,6 +98,13 @@ def _hourly_rows(vehicle: str, ready: pd.DataFrame, last_time, last_speed, max_g
 
 
 _EMPTY = {"t": "int64", "speed": "float64", "temp": "float64", "fuel": "float64"}
+_OUTPUT_DTYPES = {"vehicle_id": "object", "hour": "datetime64[us]", "total_records": "int64"}
+
+
+def _no_rows() -> pd.DataFrame:
+    """An empty result with the output columns' types."""
+    return pd.DataFrame({name: pd.Series(dtype=_OUTPUT_DTYPES.get(name, "float64"))
+                         for name in OUTPUT_SCHEMA.fieldNames()})
 
 
 def _make_step(max_gap_us: int):
@@ -107,7 +114,8 @@ def _make_step(max_gap_us: int):
             times, speeds, temps, fuels, last_time, last_speed, emitted = state.get
             held = pd.DataFrame({"t": times, "speed": speeds, "temp": temps, "fuel": fuels})
         else:
-            held, last_time, last_speed, emitted = pd.DataFrame(columns=list(_EMPTY)), None, None, None
+            held = pd.DataFrame({k: pd.Series(dtype=v) for k, v in _EMPTY.items()})
+            last_time, last_speed, emitted = None, None, None
         arrived = [pd.DataFrame({"t": b["event_time"].astype("int64") // 1000,
                                  "speed": b["speed"], "temp": b["engine_temp"], "fuel": b["fuel_level"]})
                    for b in batches]
@@ -120,7 +128,7 @@ def _make_step(max_gap_us: int):
         closed_until = (state.getCurrentWatermarkMs() * 1000 // HOUR_US) * HOUR_US
         ready = buffered[buffered["t"] < closed_until]
         rest = buffered[buffered["t"] >= closed_until]
-        out = pd.DataFrame(columns=OUTPUT_SCHEMA.fieldNames())
+        out = _no_rows()
         if len(ready):
             out = _hourly_rows(vehicle, ready, last_time, last_speed, max_gap_us)
             last_time = int(ready["t"].iloc[-1])
