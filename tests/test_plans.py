@@ -44,3 +44,13 @@ JOBS = [dashboards.hourly_fleet_summary, dashboards.latest_status, analytics.veh
 def test_no_python_per_row(spark, data_dir, capsys, job):
     plan = plan_text(job(spark, f"{data_dir}/sf0.01"), capsys)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_pairing_reuses_its_shuffle(spark, data_dir, capsys):
+    df = analytics.vehicle_metrics_hourly(spark, f"{data_dir}/sf0.01")
+    df.collect()
+    plan = plan_text(df, capsys)
+    assert "isFinalPlan=true" in plan
+    final = plan.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
