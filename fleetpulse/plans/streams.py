@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources.streams import await_all, stream_table
-from fleetpulse.streaming import hourly, live
+from fleetpulse.streaming import dedup, hourly, live
 
 
 def _readings_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,10 +51,10 @@ def stream_active_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The readings stream with redelivered and resent copies dropped,
-    keeping the first landed copy, with state bounded by the delay."""
+    keeping the lowest-sequence copy, with state bounded by the delay."""
     base = work_dir(spark, "dedup")
-    query = live.start_deduplicate(_readings_stream(spark, source_dir), f"{base}/table",
-                                   f"{base}/checkpoint", trigger=None)
+    query = dedup.start_deduplicate_first(_readings_stream(spark, source_dir), f"{base}/table",
+                                          f"{base}/checkpoint", trigger=None)
     await_all(spark, [query])
     return spark.read.parquet(f"{base}/table")
 

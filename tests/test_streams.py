@@ -66,6 +66,36 @@ def test_alerts_one_file_per_batch(spark, data_dir, scratch):
     assert_same_rows(live.read_alerts(spark, f"{scratch}/t"), f"{data_dir}/sf0.01", live.LIVE_ALERTS_SQL)
 
 
+def _dedup_laws_hold(out, log):
+    keys = log.select("vehicle_id", "event_time").distinct()
+    assert out.select("vehicle_id", "event_time").distinct().count() == keys.count()
+    spans = (log.groupBy("vehicle_id", "event_time")
+             .agg(F.min("ingest_seq").alias("first_seq"),
+                  (F.unix_micros(F.max("log_time")) - F.unix_micros(F.min("log_time"))).alias("span")))
+    tight = spans.where(F.col("span") <= 10 * 60 * 1_000_000)
+    copies = out.groupBy("vehicle_id", "event_time").agg(F.count("*").alias("n"),
+                                                         F.min("ingest_seq").alias("seq"))
+    checked = tight.join(copies, ["vehicle_id", "event_time"])
+    assert checked.where((F.col("n") != 1) | (F.col("seq") != F.col("first_seq"))).count() == 0
+
+
+def test_deduplicate_laws_across_batches(spark, data_dir, scratch):
+    import time
+
+    from fleetpulse.streaming.dedup import start_deduplicate_first
+    log = read_readings(spark, f"{data_dir}/odd")
+    top = log.agg(F.max("ingest_seq")).first()[0]
+    for i in range(4):
+        # landing order: one file per quarter of the sequence, written in turn
+        part = log.where((F.col("ingest_seq") > top * i // 4) & (F.col("ingest_seq") <= top * (i + 1) // 4))
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    q = start_deduplicate_first(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
+                                f"{scratch}/out", f"{scratch}/cp", trigger=None)
+    await_all(spark, [q])
+    _dedup_laws_hold(spark.read.parquet(f"{scratch}/out"), log)
+
+
 def test_deduplicate_laws(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     out = jobs.stream_deduplicate(spark, source)
