@@ -1,7 +1,7 @@
 """Deduplication of the readings stream that keeps the lowest-sequence copy.
 
 Copies of one reading share its vehicle and event time, so the stream is
-grouped by vehicle and event hour -- which also splits a busy vehicle by hour.
+grouped by vehicle and event date -- which also splits a busy vehicle by day.
 For each group and micro-batch the copies are ordered by landing sequence and
 the first copy of every reading not seen before is emitted; the group's state
 remembers the event times it has emitted with the landing time of their first
@@ -80,8 +80,8 @@ def deduplicate_first(readings: DataFrame, delay="10 minutes") -> DataFrame:
     the lowest-sequence copy; state per reading lasts ``delay`` of landing
     time after its first copy."""
     source = (readings.select(*COLUMNS).withWatermark("log_time", interval_text(delay))
-              .withColumn("_hour", F.date_trunc("hour", "event_time")))
-    return (source.groupBy("vehicle_id", "_hour")
+              .withColumn("_day", F.to_date("event_time")))
+    return (source.groupBy("vehicle_id", "_day")
             .applyInPandasWithState(_make_step(to_micros(delay)), OUTPUT_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
