@@ -93,3 +93,12 @@ def start_deduplicate_first(readings: DataFrame, table_path: str, checkpoint_dir
               .outputMode("append").option("path", table_path)
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, trigger).start()
+
+
+# A single run over the whole landed log keeps the first-landed copy of every
+# reading; in DuckDB SQL, for result checks.
+FIRST_LANDED_READINGS_SQL = """
+SELECT ingest_seq, vehicle_id, timezone('UTC', event_time) AS event_time, speed, engine_temp,
+       fuel_level, timezone('UTC', log_time) AS log_time
+FROM vehicle_readings
+QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_time ORDER BY ingest_seq) = 1"""

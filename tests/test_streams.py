@@ -256,3 +256,10 @@ def test_window_counts_survive_batching(spark, data_dir, scratch):
     await_all(spark, [q])
     assert_same_rows(live.read_active_vehicles(spark, f"{scratch}/t"), f"{data_dir}/sf0.01",
                      live.ACTIVE_VEHICLES_WINDOWS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deduplicate_single_run_keeps_first_landed(spark, data_dir, folder):
+    from fleetpulse.streaming.dedup import FIRST_LANDED_READINGS_SQL
+    source = f"{data_dir}/{folder}"
+    assert_same_rows(jobs.stream_deduplicate(spark, source), source, FIRST_LANDED_READINGS_SQL)
