@@ -49,21 +49,23 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. When the setting is absent and the
-    session runs in local mode, a fresh temporary folder is created and
-    recorded in the setting; on a cluster the setting is required.
-    """
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the SparkContext). When neither is set and the session runs in local
+    mode, a fresh temporary folder becomes the context's checkpoint folder;
+    on a cluster the setting is required."""
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_SETTING} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="fleetpulse-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetpulse-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
