@@ -9,6 +9,8 @@ executor and the driver can reach.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -79,3 +81,17 @@ def materialize(df: DataFrame) -> DataFrame:
     read (a lost executor then costs a re-read, not a recomputation)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, wherever the job was started.
+
+    Needed once per session by jobs that run Python functions on executors;
+    Spark hands the archive to every executor, later ones included.
+    """
+    sc = spark.sparkContext
+    package = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package) or any(path.endswith("/fleetpulse-package.zip") for path in sc.listFiles):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="fleetpulse-"), "fleetpulse-package")
+    sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), "fleetpulse"))
