@@ -103,19 +103,19 @@ def telling_terms(texts_terms: list[np.ndarray], labels: np.ndarray, min_texts:
 
 
 def fit(texts_terms: list[np.ndarray], labels: np.ndarray, min_texts: int = 3, min_share: float = 0.1,
-        min_deviation: float = 5.0, rank: int = 4, passes: int = 12, rate: float = 0.4, penalty: float = 5e-4,
+        min_deviation: float = 5.0, rank: int = 4, steps: int = 3000, rate: float = 0.4, penalty: float = 5e-4,
         seed: int = 7) -> FactorizationMachine:
     """Minimise the log loss over the telling terms and their pairs, with
-    adaptive gradient steps over small batches."""
+    ``steps`` adaptive gradient steps, each over about 64 texts."""
     random = np.random.default_rng(seed)
     terms = telling_terms(texts_terms, labels, min_texts, min_share, min_deviation)
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     model = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), rank)))
     places = [p[p >= 0] for p in map(model.known, texts_terms)]
     bias, bias_power, power, factor_power = float(np.log(share / (1 - share))), 1.0, np.full(len(terms), 1.0), np.full((len(terms), rank), 1.0)
-    for _ in range(passes if len(terms) else 0):
-        order = random.permutation(len(labels))
-        for batch in np.array_split(order, max(1, len(order) // 64)):
+    batches = max(1, len(labels) // 64)
+    for _ in range(-(-steps // batches) if len(terms) else 0):
+        for batch in np.array_split(random.permutation(len(labels)), batches):
             owners = np.repeat(np.arange(len(batch)), [len(places[i]) for i in batch])
             at = np.concatenate([places[i] for i in batch])
             margins = FactorizationMachine(terms, bias, model.weights, model.factors).margins(owners, at, len(batch))
