@@ -24,6 +24,8 @@ from fleetpulse.llm.words import Words, hash_strings, pieces, split_words, windo
 
 #: Windows packed at a time.
 PACKED = 2_000_000
+#: Hashes are dealt over this many buckets, or over the session's shuffle partitions if those are more.
+LEAST_BUCKETS = 64
 
 PACKETS = "bucket int, looked_up boolean, docs binary, counts binary, hashes binary"
 HITS = "doc_id bigint, hashes binary"
@@ -201,7 +203,7 @@ def _cut(texts: pa.Array, hits: pa.Array, length: int) -> pa.Array:
 
 def _matches(windows: DataFrame, pack: Callable, kind: str, earlier: bool, length: int) -> DataFrame:
     """Per document, the packed hashes of its windows that others share."""
-    buckets = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(LEAST_BUCKETS, int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     packets = windows.mapInArrow(lambda batches: _pack(pack(batches, length), buckets, kind), PACKETS)
     # Bucket n is partition n, and in it the index comes before what is looked up.
     dealt = packets.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "looked_up")
