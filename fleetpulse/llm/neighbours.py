@@ -53,7 +53,7 @@ def learn_codes(sample: np.ndarray, longest: float, nearest: int, found: float =
     start = Coder(longest, np.zeros(sample.shape[1] + 1), np.eye(sample.shape[1] + 1), 0)
     lifted = start._lifted(sample, False)
     mean = lifted.mean(axis=0)
-    _, _, directions = np.linalg.svd(lifted - mean, full_matrices=True)
+    _, _, directions = np.linalg.svd(lifted - mean, full_matrices=False)
     basis = np.resize(directions, (BITS, lifted.shape[1])).T
     projected = (lifted - mean) @ basis
     turn = np.linalg.qr(random.normal(size=(BITS, BITS)))[0]
@@ -61,7 +61,7 @@ def learn_codes(sample: np.ndarray, longest: float, nearest: int, found: float =
         left, _, right = np.linalg.svd(np.sign(projected @ turn).T @ projected)
         turn = (left @ right).T
     coder = Coder(longest, mean, basis @ turn, BITS)
-    queries = random.choice(len(sample), min(500, len(sample)), replace=False)
+    queries = random.choice(len(sample), min(200, len(sample)), replace=False)
     products = sample[queries] @ sample.T
     products[np.arange(len(queries)), queries] = -np.inf
     near = np.argsort(-products, axis=1)[:, :min(nearest, len(sample) - 1)]
