@@ -65,7 +65,8 @@ class Subwords:
             if reader.is_byte(i):
                 value = int(names[i][3:-1], 16)
                 self.byte_ids[value], self.bytes[i] = i, bytes([value])
-        best = {i: rank for rank, i in enumerate(sorted(normal, key=lambda i: (-reader.get_score(i), i)))}
+        self.by_rank = np.array(sorted(normal, key=lambda i: (-reader.get_score(i), i)))
+        best = {i: rank for rank, i in enumerate(self.by_rank.tolist())}
         self.characters = np.arange(0x110000, dtype=np.int64) + self.size
         for name, i in ids.items():
             if len(name) == 1:
@@ -119,54 +120,50 @@ class Subwords:
             propose(left)
         return [s for s in symbols if s >= 0]
 
-    def _candidates(self, left: np.ndarray, right: np.ndarray, starts: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of merging neighbours; ``NONE`` where they don't, or are skipped."""
-        pair = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        ranks, merged = self.ranks[at], self.merged[at]
-        return np.where((self.pairs[at] != pair) | self.skipped(merged, starts, keys, dropout), NONE, ranks), merged
-
     def merge_all(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Merge many segments at once; equal to ``agenda`` on each.
 
-        Each step applies the first candidate of every segment's agenda.
+        A candidate's turn is its rank and place. Each step applies the first
+        candidate of every segment, and proposes merges with what it made.
         Returns the symbols, and how many each segment has.
         """
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        first = np.cumsum(lengths) - lengths
-        starts = np.arange(len(symbols)) - first[owners]
+        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        starts = (np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
+        symbols = symbols.astype(np.int32)
+
+        def turns_at(places: np.ndarray) -> np.ndarray:
+            """The turns of merging the symbols at these places with the next; ``NONE`` where they don't, or are skipped."""
+            turns = np.full(len(places), NONE)
+            after = np.minimum(places + 1, len(symbols) - 1)
+            pair = symbols[places].astype(np.int64) << 32 | symbols[after]
+            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            fit = np.flatnonzero((self.pairs[at] == pair) & (owners[after] == owners[places]) & (after > places))
+            begin, at = starts[places[fit]], at[fit]
+            kept = ~self.skipped(self.merged[at], begin, keys[owners[places[fit]]], dropout)
+            turns[fit[kept]] = self.ranks[at[kept]] << 24 | begin[kept]
+            return turns
+
+        turns = turns_at(np.arange(len(symbols)))
         done_symbols, done_owners = [], []
-        last = np.r_[owners[1:] != owners[:-1], True] if len(owners) else np.empty(0, bool)
-        ranks, merged = self._candidates(symbols, np.r_[symbols[1:], 0], starts, keys[owners], dropout)
-        ranks[last] = NONE
         while len(symbols):
             heads = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            turns = np.where(ranks == NONE, NONE, ranks << 24 | starts)
             best = np.minimum.reduceat(turns, heads)
             sizes = np.diff(np.r_[heads, len(symbols)])
             active = np.repeat(best != NONE, sizes)
             done_symbols.append(symbols[~active])
             done_owners.append(owners[~active])
-            if not active.any():
-                break
             at = np.flatnonzero(active & (turns == np.repeat(best, sizes)))
-            symbols = symbols.copy()
-            symbols[at] = merged[at]
-            last = np.r_[owners[1:] != owners[:-1], True]
-            last[at] = last[at + 1]
+            symbols[at] = self.by_rank[turns[at] >> 24]
             active[at + 1] = False
-            place = np.cumsum(active) - 1
-            at = place[at]
-            symbols, owners, starts, ranks, merged, last = (x[active] for x in (symbols, owners, starts, ranks, merged, last))
+            at = (np.cumsum(active) - 1)[at]
+            symbols, owners, starts, turns = (x[active] for x in (symbols, owners, starts, turns))
             touched = np.zeros(len(symbols), bool)
             touched[at] = touched[at[at > 0] - 1] = True
             changed = np.flatnonzero(touched)
-            follower = symbols[np.minimum(changed + 1, len(symbols) - 1)]
-            ranks[changed], merged[changed] = self._candidates(symbols[changed], follower, starts[changed], keys[owners[changed]], dropout)
-            ranks[changed[last[changed]]] = NONE
-        of = np.concatenate([*done_owners, np.empty(0, np.int64)])
+            turns[changed] = turns_at(changed)
+        of = np.concatenate([*done_owners, np.empty(0, np.int32)])
         order = np.argsort(of, kind="stable")
-        return np.concatenate([*done_symbols, np.empty(0, np.int64)])[order], np.bincount(of, minlength=len(lengths))
+        return np.concatenate([*done_symbols, np.empty(0, np.int32)])[order].astype(np.int64), np.bincount(of, minlength=len(lengths))
 
     def encode(self, texts: list[str | None], dropout: float, seed: int, variants: int) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts, and the number of ids of each text."""
