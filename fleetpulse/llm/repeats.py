@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.words import Words, hash_strings, pieces, split_words, window_hashes, window_starts
 
 #: Windows packed at a time.
-PACKED = 2_000_000
+PACKED = 1_000_000
 #: Hashes are dealt over this many buckets, or over the session's shuffle partitions if those are more.
 LEAST_BUCKETS = 64
 

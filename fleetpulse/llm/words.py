@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text that one step of a vectorized function works on, in bytes.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 @dataclass
