@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 
 NUMBER_KINDS = ("BIGINT", "DOUBLE")
 
+#: Marks the end of a payload; no payload holds it.
+END = "end-of-payload-7b1f3c"
+
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else NULL."""
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    """VARIANT of ``text`` when it is one JSON object, with white space around
+    it at most, else NULL. Of repeated keys the last counts (see
+    ``session.use_utc``).
+
+    The parser stops at the end of the first value. So the text is parsed as
+    the first of two array elements; only if nothing else stands behind the
+    object is the second one ``END``."""
+    wrapped = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]'))))
+    alone = F.transform(wrapped, lambda w: F.when(F.try_variant_get(w, "$[1]", "string") == F.lit(END),
+                                                  F.try_variant_get(w, "$[0]", "variant")))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), alone[0])
 
 
 def field(doc: Column, name: str) -> Column:

@@ -24,7 +24,7 @@ DEFAULT_RANGE_END = datetime(2026, 3, 3, 12, 0, 0, tzinfo=UTC)
 # ISO-8601 date and time as devices send it: a 'T' separator, 0 to 6 fraction
 # digits, and 'Z' or a +hh:mm / -hh:mm offset.
 ISO_INSTANT_PATTERN = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                       r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+                       r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 _UNITS = {"microsecond": 1e-6, "millisecond": 1e-3, "second": 1, "minute": 60,
           "hour": 3600, "day": 86400, "week": 604800}

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
-from fleetpulse.functions.exact import avg_sql, exact_avg, exact_sum, sum_sql
 from fleetpulse.functions.time import (DEFAULT_NOW, DEFAULT_RANGE_END, DEFAULT_RANGE_START,
                                        strictly_between, within_last)
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
@@ -61,12 +60,12 @@ def speed_by_type(readings: DataFrame, now=DEFAULT_NOW, lookback="1 hour") -> Da
     """Mean, highest and lowest speed per normalised type over the lookback."""
     return (readings.where(within_last("event_time", now, lookback))
             .groupBy(rules.normalized_type().alias("vehicle_type"))
-            .agg(exact_avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+            .agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
                  F.min("speed").alias("min_speed")))
 
 
 SPEED_BY_TYPE_SQL = _WITH + f"""
-SELECT lower(trim(vehicle_type)) AS vehicle_type, {avg_sql("speed")} AS avg_speed,
+SELECT lower(trim(vehicle_type)) AS vehicle_type, avg(speed) AS avg_speed,
        max(speed) AS max_speed, min(speed) AS min_speed
 FROM readings WHERE {_LAST_1H} GROUP BY 1"""
 
@@ -104,11 +103,11 @@ def temperature_by_vehicle(readings: DataFrame, now=DEFAULT_NOW, lookback="1 hou
     """Mean and highest engine temperature per vehicle over the lookback."""
     return (readings.where(within_last("event_time", now, lookback))
             .groupBy("vehicle_id")
-            .agg(exact_avg("engine_temp").alias("avg_temp"), F.max("engine_temp").alias("max_temp")))
+            .agg(F.avg("engine_temp").alias("avg_temp"), F.max("engine_temp").alias("max_temp")))
 
 
 TEMPERATURE_BY_VEHICLE_SQL = _WITH + f"""
-SELECT vehicle_id, {avg_sql("engine_temp")} AS avg_temp, max(engine_temp) AS max_temp
+SELECT vehicle_id, avg(engine_temp) AS avg_temp, max(engine_temp) AS max_temp
 FROM readings WHERE {_LAST_1H} GROUP BY 1"""
 
 
@@ -206,11 +205,11 @@ def total_distance(readings: DataFrame, now=DEFAULT_NOW, lookback="1 hour",
                    hours_per_reading: float = 0.016667) -> DataFrame:
     """One row: sum of speed times ``hours_per_reading``; NULL without speeds."""
     return (readings.where(within_last("event_time", now, lookback))
-            .agg((exact_sum("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour")))
+            .agg((F.sum("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour")))
 
 
 TOTAL_DISTANCE_SQL = _WITH + f"""
-SELECT ({sum_sql("speed")}) * 0.016667 AS total_km_last_hour FROM readings WHERE {_LAST_1H}"""
+SELECT sum(speed) * 0.016667 AS total_km_last_hour FROM readings WHERE {_LAST_1H}"""
 
 
 def recent_locations(readings: DataFrame, now=DEFAULT_NOW, lookback="5 minutes") -> DataFrame:
@@ -285,14 +284,14 @@ def hourly_fleet_summary(readings: DataFrame, now=DEFAULT_NOW, lookback="24 hour
     """Readings and mean measures per UTC clock hour, by ascending hour."""
     return (readings.where(within_last("event_time", now, lookback))
             .groupBy(F.date_trunc("hour", "event_time").alias("hour"))
-            .agg(F.count("*").alias("total_records"), exact_avg("speed").alias("avg_speed"),
-                 exact_avg("engine_temp").alias("avg_temp"), exact_avg("fuel_level").alias("avg_fuel"))
+            .agg(F.count("*").alias("total_records"), F.avg("speed").alias("avg_speed"),
+                 F.avg("engine_temp").alias("avg_temp"), F.avg("fuel_level").alias("avg_fuel"))
             .orderBy("hour"))
 
 
 HOURLY_FLEET_SUMMARY_SQL = _WITH + f"""
-SELECT date_trunc('hour', {_TS}) AS hour, count(*) AS total_records, {avg_sql("speed")} AS avg_speed,
-       {avg_sql("engine_temp")} AS avg_temp, {avg_sql("fuel_level")} AS avg_fuel
+SELECT date_trunc('hour', {_TS}) AS hour, count(*) AS total_records, avg(speed) AS avg_speed,
+       avg(engine_temp) AS avg_temp, avg(fuel_level) AS avg_fuel
 FROM readings WHERE {_LAST_24H} GROUP BY 1 ORDER BY 1"""
 
 
@@ -300,11 +299,11 @@ def peak_hours(readings: DataFrame, now=DEFAULT_NOW, lookback="24 hours") -> Dat
     """Readings and mean speed per UTC hour of day, by ascending hour."""
     return (readings.where(within_last("event_time", now, lookback))
             .groupBy(F.hour("event_time").alias("hour_of_day"))
-            .agg(F.count("*").alias("activity_count"), exact_avg("speed").alias("avg_speed"))
+            .agg(F.count("*").alias("activity_count"), F.avg("speed").alias("avg_speed"))
             .orderBy("hour_of_day"))
 
 
 PEAK_HOURS_SQL = _WITH + f"""
 SELECT CAST(hour({_TS}) AS INTEGER) AS hour_of_day, count(*) AS activity_count,
-       {avg_sql("speed")} AS avg_speed
+       avg(speed) AS avg_speed
 FROM readings WHERE {_LAST_24H} GROUP BY 1 ORDER BY 1"""

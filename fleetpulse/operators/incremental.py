@@ -1,6 +1,6 @@
 """Incremental upkeep of the hourly per-vehicle metrics table.
 
-Rows landed after ``after_seq`` can change a vehicle-hour in two ways: the
+Newly landed rows can change a vehicle-hour in two ways: the
 hour that holds them (new readings, corrections) and the hour of the next
 reading of that vehicle, whose distance segment a late row splits. The next
 reading that matters lies within the maximum gap (one hour), so the affected
@@ -25,35 +25,32 @@ from fleetpulse.operators.motion import vehicle_metrics_hourly
 HOUR = "1 hour"
 
 
-def affected_hours(log: DataFrame, after_seq: int) -> DataFrame:
-    """(vehicle_id, _hour) pairs whose metrics rows landed after ``after_seq``
-    can change."""
-    new = log.where(F.col("ingest_seq") > F.lit(after_seq))
+def affected_hours(new: DataFrame) -> DataFrame:
+    """(vehicle_id, _hour) pairs whose metrics the ``new`` rows can change."""
     h = bucket_index("event_time", HOUR)
     return (new.select("vehicle_id", F.explode(F.array(h, h + F.lit(1))).alias("_hour"))
             .distinct())
 
 
-def refresh_vehicle_hours(log: DataFrame, after_seq: int) -> DataFrame:
-    """Fresh rows for every vehicle-hour that rows landed after ``after_seq``
-    can change; they replace the stored rows of those vehicle-hours (an
-    affected hour that has no readings yields no row and had none).
+def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows for every vehicle-hour that the ``new`` rows of the landed log can
+    change; they replace the stored rows of those vehicle-hours (an affected
+    hour that has no readings yields no row and had none).
 
     Only readings within two hours of a newly landed reading can matter, so
     the log is first bounded to that event-time range (one small action);
     the bound reaches the Parquet scan, which skips row groups of older
     history."""
-    span = (log.where(F.col("ingest_seq") > F.lit(after_seq))
-            .agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first())
+    span = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
     if span["lo"] is None:
         return log.sparkSession.createDataFrame([], vehicle_metrics_hourly(current_readings(log)).schema)
     reach = timedelta(hours=2)
     log = log.where((F.col("event_time") >= F.lit(span["lo"] - reach))
                     & (F.col("event_time") <= F.lit(span["hi"] + reach)))
-    affected = affected_hours(log, after_seq)
-    context = (affected.select("vehicle_id", F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))
+    affected = affected_hours(new)
+    context = (affected.select(F.col("vehicle_id").alias("_vehicle"), F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))
                                .alias("_hour")).distinct())
-    scoped_log = log.join(context, on=[log["vehicle_id"] == context["vehicle_id"],
+    scoped_log = log.join(context, on=[log["vehicle_id"] == context["_vehicle"],
                                        bucket_index(log["event_time"], HOUR) == context["_hour"]],
                           how="left_semi")
     recomputed = vehicle_metrics_hourly(current_readings(scoped_log))

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.exact import (avg_sql, exact_avg, fixed_sum, km_millionths,
-                                        km_millionths_sql, millionths, units_total,
-                                        units_total_sql)
 from fleetpulse.functions.geo import has_fix, haversine_km, micro_degrees
 from fleetpulse.functions.time import (bucket_index_start, bucket_start, micros_between, to_micros)
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
@@ -43,18 +40,11 @@ def speed_km(max_gap="1 hour") -> Column:
     return F.when(within_gap(max_gap) & F.col("prev_speed").isNotNull(), km).otherwise(F.lit(0.0))
 
 
-def speed_km_units(max_gap="1 hour") -> Column:
-    """``speed_km`` in whole millionths of a km, for exact sums."""
-    units = km_millionths(F.col("prev_speed"), gap_micros())
-    return F.when(within_gap(max_gap) & F.col("prev_speed").isNotNull(), units).otherwise(F.lit(0).cast("long"))
-
-
-def fuel_drop_units(max_gap="1 hour") -> Column:
-    """Fuel used over a segment (drops only) in whole millionths of a
-    percentage point; NULL for a segment with an unknown level or too long."""
-    drop = millionths("prev_fuel_level") - millionths("fuel_level")
-    return F.when(within_gap(max_gap) & F.col("prev_fuel_level").isNotNull()
-                  & F.col("fuel_level").isNotNull(), F.greatest(drop, F.lit(0).cast("long")))
+def fuel_drop(max_gap="1 hour") -> Column:
+    """Fuel used over a segment (drops only) in percentage points; NULL for a
+    segment with an unknown level or too long."""
+    drop = F.col("prev_fuel_level") - F.col("fuel_level")
+    return F.when(within_gap(max_gap) & drop.isNotNull(), F.greatest(drop, F.lit(0.0)))
 
 
 def gps_km(max_gap="1 hour") -> Column:
@@ -91,13 +81,10 @@ _SEGMENTS_SQL = _WITH + """, seg AS (
 """
 _SEGMENT_KM_SQL = """CASE WHEN prev_time IS NULL OR gap_us > 3600000000 OR prev_speed IS NULL
      THEN 0.0 ELSE prev_speed * (gap_us / 3600000000.0) END"""
-_KM_UNITS_SQL = f"""CASE WHEN prev_time IS NULL OR gap_us > 3600000000 OR prev_speed IS NULL
-     THEN 0 ELSE {km_millionths_sql("prev_speed", "gap_us")} END"""
-_DROP_UNITS_SQL = """CASE WHEN prev_time IS NOT NULL AND gap_us <= 3600000000 AND prev_fuel IS NOT NULL
-     AND fuel_level IS NOT NULL THEN greatest(CAST(round(prev_fuel * 1000000) AS BIGINT)
-     - CAST(round(fuel_level * 1000000) AS BIGINT), 0) END"""
-DISTANCE_SUM_SQL = units_total_sql(_KM_UNITS_SQL)
-FUEL_USED_SUM_SQL = f"coalesce({units_total_sql(_DROP_UNITS_SQL)}, 0.0)"
+_DROP_SQL = """CASE WHEN prev_time IS NOT NULL AND gap_us <= 3600000000 AND prev_fuel IS NOT NULL
+     AND fuel_level IS NOT NULL THEN greatest(prev_fuel - fuel_level, 0.0) END"""
+DISTANCE_SUM_SQL = f"sum({_SEGMENT_KM_SQL})"
+FUEL_USED_SUM_SQL = f"coalesce(sum({_DROP_SQL}), 0.0)"
 
 SEGMENT_DISTANCE_SQL = _SEGMENTS_SQL + f"""
 SELECT vehicle_id, {_TS} AS timestamp, greatest({_SEGMENT_KM_SQL}, 0.0) AS distance_km FROM seg"""
@@ -111,10 +98,10 @@ def fuel_consumption(readings: DataFrame, bucket="1 day", max_gap="1 hour",
                         ["speed", "fuel_level"], split=split)
     segments = seq.where(within_gap(max_gap)).select(
         "vehicle_id", bucket_start("event_time", bucket).alias("bucket_start"),
-        fuel_drop_units(max_gap).alias("_drop"), speed_km_units(max_gap).alias("_km"))
+        fuel_drop(max_gap).alias("_drop"), speed_km(max_gap).alias("_km"))
     totals = (segments.groupBy("vehicle_id", "bucket_start")
-              .agg(F.coalesce(units_total(F.col("_drop")), F.lit(0.0)).alias("fuel_used"),
-                   units_total(F.col("_km")).alias("distance_km")))
+              .agg(F.coalesce(F.sum("_drop"), F.lit(0.0)).alias("fuel_used"),
+                   F.sum("_km").alias("distance_km")))
     per_100 = F.when(F.col("distance_km") != 0,
                      F.col("fuel_used") / F.col("distance_km") * F.lit(100.0))
     return totals.select("vehicle_id", "bucket_start", "fuel_used", "distance_km",
@@ -206,8 +193,8 @@ def location_clusters(readings: DataFrame, cell_deg: float = 0.01) -> DataFrame:
         return F.floor(micro_degrees(F.col(column)) / F.lit(cell)).cast("long")
 
     return (latest.groupBy(cell_of("latitude").alias("cell_lat"), cell_of("longitude").alias("cell_lon"))
-            .agg(F.count("*").alias("vehicle_count"), exact_avg("latitude").alias("center_lat"),
-                 exact_avg("longitude").alias("center_lon")))
+            .agg(F.count("*").alias("vehicle_count"), F.avg("latitude").alias("center_lat"),
+                 F.avg("longitude").alias("center_lon")))
 
 
 LOCATION_CLUSTERS_SQL = _WITH + f""", latest AS (
@@ -216,8 +203,8 @@ LOCATION_CLUSTERS_SQL = _WITH + f""", latest AS (
   QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY event_time DESC) = 1)
 SELECT CAST(floor(CAST(round(latitude * 1000000) AS BIGINT) / 10000) AS BIGINT) AS cell_lat,
        CAST(floor(CAST(round(longitude * 1000000) AS BIGINT) / 10000) AS BIGINT) AS cell_lon,
-       count(*) AS vehicle_count, {avg_sql("latitude")} AS center_lat,
-       {avg_sql("longitude")} AS center_lon
+       count(*) AS vehicle_count, avg(latitude) AS center_lat,
+       avg(longitude) AS center_lon
 FROM latest GROUP BY 1, 2"""
 
 
@@ -252,12 +239,12 @@ def vehicle_metrics_hourly(readings: DataFrame, max_gap="1 hour") -> DataFrame:
     cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
     seq = with_previous(readings.select(*cols), ["speed"], split="1 hour")
     return (seq.groupBy("vehicle_id", "_slice")
-            .agg(exact_avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
-                 F.min("speed").alias("min_speed"), exact_avg("engine_temp").alias("avg_engine_temp"),
+            .agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+                 F.min("speed").alias("min_speed"), F.avg("engine_temp").alias("avg_engine_temp"),
                  F.max("engine_temp").alias("max_engine_temp"),
-                 exact_avg("fuel_level").alias("avg_fuel_level"),
+                 F.avg("fuel_level").alias("avg_fuel_level"),
                  F.min("fuel_level").alias("min_fuel_level"),
-                 units_total(speed_km_units(max_gap)).alias("distance_traveled"),
+                 F.sum(speed_km(max_gap)).alias("distance_traveled"),
                  F.count("*").alias("total_records"))
             .select("vehicle_id", bucket_index_start(F.col("_slice"), "1 hour").alias("hour"),
                     "avg_speed", "max_speed", "min_speed", "avg_engine_temp", "max_engine_temp",
@@ -265,9 +252,9 @@ def vehicle_metrics_hourly(readings: DataFrame, max_gap="1 hour") -> DataFrame:
 
 
 VEHICLE_METRICS_HOURLY_SQL = _SEGMENTS_SQL + f"""
-SELECT vehicle_id, date_trunc('hour', {_TS}) AS hour, {avg_sql("speed")} AS avg_speed,
-       max(speed) AS max_speed, min(speed) AS min_speed, {avg_sql("engine_temp")} AS avg_engine_temp,
-       max(engine_temp) AS max_engine_temp, {avg_sql("fuel_level")} AS avg_fuel_level,
+SELECT vehicle_id, date_trunc('hour', {_TS}) AS hour, avg(speed) AS avg_speed,
+       max(speed) AS max_speed, min(speed) AS min_speed, avg(engine_temp) AS avg_engine_temp,
+       max(engine_temp) AS max_engine_temp, avg(fuel_level) AS avg_fuel_level,
        min(fuel_level) AS min_fuel_level, {DISTANCE_SUM_SQL} AS distance_traveled,
        count(*) AS total_records
 FROM seg GROUP BY 1, 2"""
@@ -290,22 +277,21 @@ def vehicle_trips(readings: DataFrame, max_gap="1 hour", split="1 hour") -> Data
     placed = seq.select(
         "vehicle_id", "_slice", "event_time", "speed",
         F.last(F.when(starts_trip, F.col("event_time")), ignorenulls=True).over(w).alias("_start"),
-        speed_km_units(max_gap).alias("_km"), fuel_drop_units(max_gap).alias("_drop"),
-        millionths("speed").alias("_speed_units"))
+        speed_km(max_gap).alias("_km"), fuel_drop(max_gap).alias("_drop"))
     pieces = (placed.groupBy("vehicle_id", "_slice", "_start")
               .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
                    F.count("*").alias("_n"), F.sum("_km").alias("_km"), F.sum("_drop").alias("_drop"),
-                   F.max("speed").alias("_max"), F.sum("_speed_units").alias("_sum"),
+                   F.max("speed").alias("_max"), F.sum("speed").alias("_sum"),
                    F.count("speed").alias("_cnt")))
     w_pieces = (Window.partitionBy("vehicle_id").orderBy("_slice", F.asc_nulls_first("_start"))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     anchored = pieces.withColumn("_trip", F.last("_start", ignorenulls=True).over(w_pieces))
     trips = (anchored.groupBy("vehicle_id", "_trip")
              .agg(F.max("_last").alias("trip_end"), F.sum("_n").alias("readings"),
-                  units_total(F.col("_km")).alias("distance_km"),
-                  F.coalesce(units_total(F.col("_drop")), F.lit(0.0)).alias("fuel_used"),
+                  F.sum("_km").alias("distance_km"),
+                  F.coalesce(F.sum("_drop"), F.lit(0.0)).alias("fuel_used"),
                   F.max("_max").alias("max_speed"),
-                  (fixed_sum(F.col("_sum")) / F.sum("_cnt") / F.lit(1_000_000.0)).alias("avg_speed")))
+                  (F.sum("_sum") / F.sum("_cnt")).alias("avg_speed")))
     return trips.select("vehicle_id", F.col("_trip").alias("trip_start"), "trip_end", "readings",
                         "distance_km", "fuel_used", "max_speed", "avg_speed")
 
@@ -317,7 +303,7 @@ VEHICLE_TRIPS_SQL = _SEGMENTS_SQL + f""", flagged AS (
 SELECT vehicle_id, timezone('UTC', min(event_time)) AS trip_start,
        timezone('UTC', max(event_time)) AS trip_end, count(*) AS readings,
        {DISTANCE_SUM_SQL} AS distance_km, {FUEL_USED_SUM_SQL} AS fuel_used,
-       max(speed) AS max_speed, {avg_sql("speed")} AS avg_speed
+       max(speed) AS max_speed, avg(speed) AS avg_speed
 FROM flagged GROUP BY vehicle_id, trip_no"""
 
 

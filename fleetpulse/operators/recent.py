@@ -11,10 +11,9 @@ The DuckDB statements check the panels with the registry as the selection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.exact import avg_sql, exact_avg, millionths
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.selection import keep_vehicles, newest
 
@@ -155,28 +154,21 @@ ORDER BY event_time DESC LIMIT 50"""
 def recent_speed_stats(readings: DataFrame, vehicles, n: int = 100) -> DataFrame:
     """Mean, highest and lowest speed over each chosen vehicle's ``n`` newest readings."""
     return (newest(readings, n, vehicles).groupBy("vehicle_id")
-            .agg(exact_avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
+            .agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
                  F.min("speed").alias("min_speed")))
 
 
 RECENT_SPEED_STATS_SQL = _newest_sql(100) + f"""
-SELECT vehicle_id, {avg_sql("speed")} AS avg_speed, max(speed) AS max_speed, min(speed) AS min_speed
+SELECT vehicle_id, avg(speed) AS avg_speed, max(speed) AS max_speed, min(speed) AS min_speed
 FROM newest GROUP BY vehicle_id"""
 
 
-def pearson(x: str, y: str):
-    """Pearson coefficient from exact integer sums of millionths: NULL for
-    fewer than two pairs or a constant variable (detected exactly), clamped
-    to [-1, 1]. The result does not depend on the order of the rows."""
-    dec = "decimal(38,0)"
-    xs, ys = millionths(x).cast(dec), millionths(y).cast(dec)
-    n = F.count("*").cast(dec)
-    sx, sy = F.sum(xs), F.sum(ys)
-    cov = n * F.sum(xs * ys) - sx * sy
-    var_x = n * F.sum(xs * xs) - sx * sx
-    var_y = n * F.sum(ys * ys) - sy * sy
-    r = cov.cast("double") / F.sqrt(var_x.cast("double") * var_y.cast("double"))
-    return F.when((var_x > 0) & (var_y > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+def pearson(x: str, y: str) -> Column:
+    """Pearson coefficient, clamped to [-1, 1]; NULL for fewer than two pairs
+    or a constant variable."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def speed_temperature_correlation(readings: DataFrame, vehicles, n: int = 50) -> DataFrame:
@@ -187,20 +179,7 @@ def speed_temperature_correlation(readings: DataFrame, vehicles, n: int = 50) ->
     return pairs.agg(pearson("speed", "engine_temp").alias("correlation"))
 
 
-def _as_double_sql(x: str) -> str:
-    return f"CAST(CAST({x} AS VARCHAR) AS DOUBLE)"
-
-
-SPEED_TEMPERATURE_CORRELATION_SQL = _newest_sql(50) + f""", units AS (
-  SELECT CAST(CAST(round(speed * 1000000) AS BIGINT) AS HUGEINT) AS x,
-         CAST(CAST(round(engine_temp * 1000000) AS BIGINT) AS HUGEINT) AS y
-  FROM newest WHERE speed IS NOT NULL AND engine_temp IS NOT NULL),
-sums AS (
-  SELECT CAST(count(*) AS HUGEINT) * sum(x * y) - sum(x) * sum(y) AS c,
-         CAST(count(*) AS HUGEINT) * sum(x * x) - sum(x) * sum(x) AS vx,
-         CAST(count(*) AS HUGEINT) * sum(y * y) - sum(y) * sum(y) AS vy
-  FROM units)
-SELECT CASE WHEN vx > 0 AND vy > 0 THEN greatest(-1.0, least(1.0,
-         {_as_double_sql("c")} / sqrt({_as_double_sql("vx")} * {_as_double_sql("vy")}))) END
-         AS correlation
-FROM sums"""
+SPEED_TEMPERATURE_CORRELATION_SQL = _newest_sql(50) + """
+SELECT CASE WHEN min(speed) < max(speed) AND min(engine_temp) < max(engine_temp)
+            THEN greatest(-1.0, least(1.0, corr(speed, engine_temp))) END AS correlation
+FROM newest WHERE speed IS NOT NULL AND engine_temp IS NOT NULL"""

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
-from fleetpulse.functions.exact import avg_sql, exact_avg
 from fleetpulse.operators.alerts import ALERTS_SQL, generate_alerts, resolve_alerts
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.motion import maintenance_schedule
@@ -157,8 +156,8 @@ def rush_hour_profile(readings: DataFrame, tz: str = "UTC") -> DataFrame:
     their ratio."""
     rush = rules.is_rush_hour("event_time", tz)
     profile = (readings.groupBy(rules.normalized_type().alias("vehicle_type"))
-               .agg(exact_avg(F.when(rush, F.col("speed"))).alias("rush_avg_speed"),
-                    exact_avg(F.when(~rush, F.col("speed"))).alias("offpeak_avg_speed")))
+               .agg(F.avg(F.when(rush, F.col("speed"))).alias("rush_avg_speed"),
+                    F.avg(F.when(~rush, F.col("speed"))).alias("offpeak_avg_speed")))
     ratio = F.when(F.col("offpeak_avg_speed") != 0,
                    F.col("rush_avg_speed") / F.col("offpeak_avg_speed"))
     return profile.withColumn("speed_ratio", ratio)
@@ -168,8 +167,8 @@ RUSH_HOUR_PROFILE_SQL = _WITH + f"""
 SELECT vehicle_type, rush_avg_speed, offpeak_avg_speed,
        CASE WHEN offpeak_avg_speed <> 0 THEN rush_avg_speed / offpeak_avg_speed END AS speed_ratio
 FROM (SELECT lower(trim(vehicle_type)) AS vehicle_type,
-             {avg_sql(f"CASE WHEN hour({_TS}) IN (7, 8, 9, 17, 18, 19) THEN speed END")} AS rush_avg_speed,
-             {avg_sql(f"CASE WHEN hour({_TS}) NOT IN (7, 8, 9, 17, 18, 19) THEN speed END")}
+             avg(CASE WHEN hour({_TS}) IN (7, 8, 9, 17, 18, 19) THEN speed END) AS rush_avg_speed,
+             avg(CASE WHEN hour({_TS}) NOT IN (7, 8, 9, 17, 18, 19) THEN speed END)
                AS offpeak_avg_speed
       FROM readings GROUP BY 1)"""
 
@@ -239,7 +238,7 @@ def route_adherence(readings: DataFrame, registry: DataFrame, corridor_km: float
     daily = (deviation.groupBy("vehicle_id", F.to_date("timestamp").alias("report_date"))
              .agg(F.count("*").alias("fixes"),
                   F.count_if("on_route").cast("long").alias("on_route_fixes"),
-                  exact_avg("deviation_km").alias("mean_deviation_km"),
+                  F.avg("deviation_km").alias("mean_deviation_km"),
                   F.max("deviation_km").alias("max_deviation_km")))
     return daily.select("vehicle_id", "report_date", "fixes", "on_route_fixes",
                         (F.col("on_route_fixes") / F.col("fixes")).alias("on_route_share"),

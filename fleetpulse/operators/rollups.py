@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
-from fleetpulse.functions.exact import avg_sql, exact_avg, exact_sum, sum_sql, units_total
 from fleetpulse.functions.time import DEFAULT_NOW, as_instant, as_timedelta, within_last
 from fleetpulse.operators.dashboards import efficiency_expression
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.motion import (_SEGMENTS_SQL, DISTANCE_SUM_SQL, FUEL_USED_SUM_SQL,
-                                         fuel_drop_units, refuel_events, speed_km_units)
+                                         fuel_drop, refuel_events, speed_km)
 from fleetpulse.operators.sequence import with_previous
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
@@ -33,8 +32,8 @@ def daily_fleet_summary(readings: DataFrame, registry: DataFrame) -> DataFrame:
     return (readings.groupBy(F.to_date("event_time").alias("summary_date"))
             .agg(F.count_distinct("vehicle_id").cast("int").alias("active_vehicles"),
                  F.sum(rules.alert_match_count()).cast("int").alias("total_alerts"),
-                 exact_avg("speed").alias("avg_fleet_speed"),
-                 exact_avg("fuel_level").alias("avg_fleet_fuel"))
+                 F.avg("speed").alias("avg_fleet_speed"),
+                 F.avg("fuel_level").alias("avg_fleet_fuel"))
             .select("summary_date", fleet_size.cast("int").alias("total_vehicles"),
                     "active_vehicles", "total_alerts", "avg_fleet_speed", "avg_fleet_fuel"))
 
@@ -44,7 +43,7 @@ SELECT {_DATE} AS summary_date,
        CAST((SELECT count(*) FROM vehicle_registry) AS INTEGER) AS total_vehicles,
        CAST(count(DISTINCT vehicle_id) AS INTEGER) AS active_vehicles,
        CAST(sum({_ALERT_MATCHES_SQL}) AS INTEGER) AS total_alerts,
-       {avg_sql("speed")} AS avg_fleet_speed, {avg_sql("fuel_level")} AS avg_fleet_fuel
+       avg(speed) AS avg_fleet_speed, avg(fuel_level) AS avg_fleet_fuel
 FROM readings GROUP BY 1"""
 
 
@@ -59,8 +58,8 @@ def fleet_overview(readings: DataFrame, now=DEFAULT_NOW, lookback="1 hour",
                    F.sum(rules.efficiency_points().cast("long")).alias("_points"),
                    F.count("*").alias("_rows"),
                    F.count_distinct(F.when(recent, F.col("vehicle_id"))).alias("active_vehicles"),
-                   (exact_sum("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour"),
-                   exact_avg("speed").alias("avg_speed"), exact_avg("engine_temp").alias("avg_temp")))
+                   (F.sum("speed") * F.lit(hours_per_reading)).alias("total_km_last_hour"),
+                   F.avg("speed").alias("avg_speed"), F.avg("engine_temp").alias("avg_temp")))
     return totals.select("high_temp_alerts", "low_fuel_vehicles",
                          efficiency_expression().alias("efficiency_score"), "active_vehicles",
                          "total_km_last_hour", "avg_speed", "avg_temp")
@@ -74,8 +73,8 @@ SELECT count(*) FILTER (WHERE engine_temp > 100) AS high_temp_alerts,
             // (2 * count(*)) AS DOUBLE) / 100 AS efficiency_score,
        count(DISTINCT vehicle_id) FILTER (WHERE event_time > TIMESTAMPTZ '2026-03-04 23:50:00+00')
          AS active_vehicles,
-       ({sum_sql("speed")}) * 0.016667 AS total_km_last_hour, {avg_sql("speed")} AS avg_speed,
-       {avg_sql("engine_temp")} AS avg_temp
+       sum(speed) * 0.016667 AS total_km_last_hour, avg(speed) AS avg_speed,
+       avg(engine_temp) AS avg_temp
 FROM readings WHERE event_time > TIMESTAMPTZ '2026-03-04 23:00:00+00'"""
 
 
@@ -87,8 +86,8 @@ def vehicle_daily_report(readings: DataFrame, max_gap="1 hour", min_rise: float
     seq = with_previous(readings.select(*cols), ["speed", "fuel_level"], split=split)
     daily = (seq.groupBy("vehicle_id", F.to_date("event_time").alias("report_date"))
              .agg(F.count("*").alias("readings"),
-                  units_total(speed_km_units(max_gap)).alias("distance_km"),
-                  F.coalesce(units_total(fuel_drop_units(max_gap)), F.lit(0.0)).alias("fuel_used"),
+                  F.sum(speed_km(max_gap)).alias("distance_km"),
+                  F.coalesce(F.sum(fuel_drop(max_gap)), F.lit(0.0)).alias("fuel_used"),
                   F.sum(rules.alert_match_count()).cast("long").alias("alerts"),
                   F.max("speed").alias("max_speed")))
     refuels = (refuel_events(readings, min_rise=min_rise, split=split)

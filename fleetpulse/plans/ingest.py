@@ -140,6 +140,6 @@ def refresh_hourly_table(spark: SparkSession, table: str, log: DataFrame) -> Dat
     after_seq = commit["watermark"]
     top = log.agg(F.max("ingest_seq")).first()[0]
     if top is not None and top > after_seq:
-        changed = refresh_vehicle_hours(log, after_seq)
+        changed = refresh_vehicle_hours(log, log.where(F.col("ingest_seq") > F.lit(after_seq)))
         store.append_batch(spark, table, changed, watermark=top)
     return read_hourly_table(spark, table)

@@ -51,19 +51,19 @@ def stream_active_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The readings stream with redelivered and resent copies dropped,
-    keeping the lowest-sequence copy, with state bounded by the delay."""
+    keeping the lowest-sequence copy, however late a reading lands."""
     base = work_dir(spark, "dedup")
-    query = dedup.start_deduplicate_first(_readings_stream(spark, source_dir), f"{base}/table",
-                                          f"{base}/checkpoint", trigger=None)
+    query = dedup.start_deduplicate(_readings_stream(spark, source_dir), f"{base}/table",
+                                    f"{base}/checkpoint", trigger=None)
     await_all(spark, [query])
-    return spark.read.parquet(f"{base}/table")
+    return dedup.read_deduplicated(spark, f"{base}/table")
 
 
 def stream_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly per-vehicle statistics with distance, appended once the
-    watermark closes each hour; the columns of the batch hourly table."""
+    """Hourly per-vehicle statistics with distance, maintained as readings
+    land; equal to the batch hourly table over the same log."""
     base = work_dir(spark, "hourly-stream")
-    query = hourly.start_hourly_with_distance(_readings_stream(spark, source_dir), f"{base}/table",
-                                              f"{base}/checkpoint", trigger=None)
+    query = hourly.start_hourly_metrics(_readings_stream(spark, source_dir), f"{base}/log", f"{base}/table",
+                                        f"{base}/checkpoint", trigger=None)
     await_all(spark, [query])
-    return spark.read.parquet(f"{base}/table")
+    return hourly.read_hourly_metrics(spark, f"{base}/table")

@@ -43,7 +43,9 @@ def build_session(app_name: str = "fleetpulse", master: str | None = None,
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (hour and date grouping depend on it)."""
+    """Pin the session time zone to UTC (hour and date grouping depend on it),
+    and let parsed JSON objects repeat a key, of which the last counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -1,98 +1,50 @@
 """Deduplication of the readings stream that keeps the lowest-sequence copy.
 
-Copies of one reading share its vehicle and event time, so the stream is
-grouped by vehicle and event date -- which also splits a busy vehicle by day.
-For each group and micro-batch the copies are ordered by landing sequence and
-the first copy of every reading not seen before is emitted; the group's state
-remembers the event times it has emitted with the landing time of their first
-copy, and forgets them once the landing-time watermark passes that time plus
-the delay. A copy landing later than that may pass again. Python runs once per
-group and micro-batch on Arrow batches (vectorized pandas), never per row.
+Each micro-batch keeps the first copy of every reading and drops those that an
+earlier batch has passed on within the delay, by landing time. Nothing is
+dropped for landing late: a reading from a lagging partition passes like any
+other, and only copies further apart than the delay may pass twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetpulse.functions.time import interval_text, to_micros
-from fleetpulse.streaming.common import with_trigger
+from fleetpulse.functions.time import as_timedelta
+from fleetpulse.operators.dedup import READING_KEY, distinct_landed, first_landed
+from fleetpulse.streaming.common import batch_folder, with_trigger
 
 COLUMNS = ("ingest_seq", "vehicle_id", "event_time", "speed", "engine_temp", "fuel_level", "log_time")
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("ingest_seq", T.LongType()),
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("speed", T.DoubleType()),
-    T.StructField("engine_temp", T.DoubleType()),
-    T.StructField("fuel_level", T.DoubleType()),
-    T.StructField("log_time", T.TimestampType()),
-])
-
-# Event times (microseconds) already emitted, with the landing time of their
-# first copy (microseconds).
-STATE_SCHEMA = T.StructType([
-    T.StructField("seen", T.ArrayType(T.LongType())),
-    T.StructField("first_landed", T.ArrayType(T.LongType())),
-])
-
 
-def _micros(series: pd.Series) -> pd.Series:
-    return series.astype("datetime64[us]").astype("int64")
+def start_deduplicate(readings: DataFrame, table_path: str, checkpoint_dir: str, delay="10 minutes",
+                      trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Add the first copies of each micro-batch to the table at ``table_path``.
 
+    Only readings passed on since ``delay`` before the batch's earliest landing
+    time are looked up, so the work per batch does not grow with the table."""
+    source = readings.select(*COLUMNS)
+    # An empty first batch, so that there is always a table to look readings up in.
+    source.sparkSession.createDataFrame([], source.schema).write.parquet(batch_folder(table_path, -1))
 
-def _make_step(delay_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = dict(zip(*state.get)) if state.exists else {}
-        rows = [b for b in batches if len(b)]
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        out = pd.DataFrame({f.name: pd.Series(dtype="object") for f in OUTPUT_SCHEMA.fields})
-        if rows:
-            batch = pd.concat(rows, ignore_index=True).sort_values("ingest_seq", kind="stable")
-            event_us = _micros(batch["event_time"])
-            firsts = batch[~event_us.duplicated(keep="first")]
-            first_us = _micros(firsts["event_time"])
-            fresh = firsts[~first_us.isin(list(seen))]
-            seen.update(zip(_micros(fresh["event_time"]).tolist(), _micros(fresh["log_time"]).tolist()))
-            out = fresh[list(COLUMNS)]
-        # Forget readings whose first copy landed more than the delay before
-        # the watermark (on a timeout call, no rows arrive).
-        seen = {t: landed for t, landed in seen.items() if landed + delay_us > watermark_us}
-        if seen:
-            state.update((list(seen), list(seen.values())))
-            expiry_ms = (min(seen.values()) + delay_us) // 1000
-            state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        elif state.exists:
-            state.remove()
-        yield out
-    return step
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earliest = batch.agg(F.min("log_time")).first()[0]
+        fresh = first_landed(batch)
+        if earliest is not None:
+            passed = (batch.sparkSession.read.parquet(table_path)
+                      .where((F.col("batch_id") < batch_id) & (F.col("log_time") >= F.lit(earliest - as_timedelta(delay)))))
+            fresh = fresh.join(passed.select(*READING_KEY), list(READING_KEY), "left_anti").select(*COLUMNS)
+        fresh.write.parquet(batch_folder(table_path, batch_id))
 
-
-def deduplicate_first(readings: DataFrame, delay="10 minutes") -> DataFrame:
-    """The readings stream with later copies of each reading dropped, keeping
-    the lowest-sequence copy; state per reading lasts ``delay`` of landing
-    time after its first copy."""
-    source = (readings.select(*COLUMNS).withWatermark("log_time", interval_text(delay))
-              .withColumn("_day", F.to_date("event_time")))
-    return (source.groupBy("vehicle_id", "_day")
-            .applyInPandasWithState(_make_step(to_micros(delay)), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, trigger).start()
 
 
-def start_deduplicate_first(readings: DataFrame, table_path: str, checkpoint_dir: str,
-                            delay="10 minutes", trigger: str | None = "10 seconds") -> StreamingQuery:
-    """Append the deduplicated readings to the Parquet table at ``table_path``."""
-    writer = (deduplicate_first(readings, delay).writeStream.format("parquet")
-              .outputMode("append").option("path", table_path)
-              .option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, trigger).start()
+def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The readings passed on; those that a repeated attempt wrote again count once."""
+    return distinct_landed(spark.read.parquet(table_path)).select(*COLUMNS)
 
 
 # A single run over the whole landed log keeps the first-landed copy of every

@@ -1,170 +1,40 @@
-"""Hourly per-vehicle metrics with distance, maintained as readings land.
+"""Hourly per-vehicle metrics with distance, kept up to date as readings land.
 
-Distance needs each reading's predecessor in event time, which a windowed
-aggregate cannot see. Each vehicle therefore keeps a small state: the
-readings of hours the watermark has not closed yet (at most the delay plus
-an hour of them) and the last reading of the hours already emitted. When the
-watermark passes the end of an hour, the buffered readings up to it are
-sorted, paired with their predecessors -- the carried reading for the first
-one -- and reduced to one row per vehicle and hour, with the same
-fixed-point arithmetic as the batch table. Readings for an hour already
-emitted arrive too late and are left to the batch table's rerun.
+Each micro-batch is added to a log of its own, and the vehicle-hours that its
+readings can change are computed anew from that log: open hours, late readings
+and corrections all count, and no vehicle is bound to one task. The newest row
+of each vehicle-hour is the current one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetpulse.functions.exact import SCALE
-from fleetpulse.functions.time import interval_text, to_micros
-from fleetpulse.streaming.common import with_trigger
-
-HOUR_US = 3_600_000_000
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("hour", T.TimestampType()),
-    T.StructField("avg_speed", T.DoubleType()),
-    T.StructField("max_speed", T.DoubleType()),
-    T.StructField("min_speed", T.DoubleType()),
-    T.StructField("avg_engine_temp", T.DoubleType()),
-    T.StructField("max_engine_temp", T.DoubleType()),
-    T.StructField("avg_fuel_level", T.DoubleType()),
-    T.StructField("min_fuel_level", T.DoubleType()),
-    T.StructField("distance_traveled", T.DoubleType()),
-    T.StructField("total_records", T.LongType()),
-])
-
-# Buffered readings (event time in microseconds and measures) and the carried
-# last reading of the emitted hours.
-STATE_SCHEMA = T.StructType([
-    T.StructField("times", T.ArrayType(T.LongType())),
-    T.StructField("speeds", T.ArrayType(T.DoubleType())),
-    T.StructField("temps", T.ArrayType(T.DoubleType())),
-    T.StructField("fuels", T.ArrayType(T.DoubleType())),
-    T.StructField("last_time", T.LongType()),
-    T.StructField("last_speed", T.DoubleType()),
-    T.StructField("emitted_until", T.LongType()),
-])
-
-
-def _half_away(values: np.ndarray) -> np.ndarray:
-    """Round half away from zero, as the batch table's fixed point does."""
-    return np.sign(values) * np.floor(np.abs(values) + 0.5)
-
-
-def _hourly_rows(vehicle: str, ready: pd.DataFrame, last_time, last_speed, max_gap_us: int) -> pd.DataFrame:
-    """One row per hour of ``ready`` (sorted by time), each reading paired with
-    its predecessor -- ``last_time``/``last_speed`` for the first one."""
-    t = ready["t"].to_numpy(dtype="int64")
-    speed = ready["speed"].to_numpy(dtype="float64")
-    prev_t = np.concatenate([[last_time if last_time is not None else -1], t[:-1]])
-    prev_speed = np.concatenate([[last_speed if last_speed is not None else np.nan], speed[:-1]])
-    gap = t - prev_t
-    valid = (prev_t >= 0) & (gap <= max_gap_us) & ~np.isnan(prev_speed)
-    km = np.where(valid, _half_away(np.where(valid, prev_speed, 0.0) * gap / 3600.0), 0.0)
-    frame = pd.DataFrame({
-        "hour": t // HOUR_US, "km": km.astype("int64"), "speed": speed,
-        "temp": ready["temp"].to_numpy(dtype="float64"), "fuel": ready["fuel"].to_numpy(dtype="float64")})
-    for name in ("speed", "temp", "fuel"):
-        frame[f"{name}_units"] = _half_away(frame[name].to_numpy() * SCALE)
-    grouped = frame.groupby("hour", sort=True)
 
-    def mean(name: str) -> pd.Series:
-        # The units are whole numbers and an hour's total stays far below 2**53,
-        # so the floating sum is exact in any order; divided once.
-        total = grouped[f"{name}_units"].sum()
-        count = grouped[f"{name}_units"].count()
-        return (total / count / float(SCALE)).where(count > 0)
+from fleetpulse.operators.dedup import keep_last
+from fleetpulse.operators.incremental import refresh_vehicle_hours
+from fleetpulse.streaming.common import batch_folder, with_trigger
 
-    out = pd.DataFrame({
-        "vehicle_id": vehicle,
-        "hour": pd.to_datetime(grouped["hour"].first() * HOUR_US, unit="us"),
-        "avg_speed": mean("speed"), "max_speed": grouped["speed"].max(),
-        "min_speed": grouped["speed"].min(), "avg_engine_temp": mean("temp"),
-        "max_engine_temp": grouped["temp"].max(), "avg_fuel_level": mean("fuel"),
-        "min_fuel_level": grouped["fuel"].min(),
-        "distance_traveled": grouped["km"].sum().astype("float64") / float(SCALE),
-        "total_records": grouped["km"].size().astype("int64")})
-    return out.reset_index(drop=True)
+COLUMNS = ("ingest_seq", "vehicle_id", "event_time", "speed", "engine_temp", "fuel_level")
 
 
-_EMPTY = {"t": "int64", "speed": "float64", "temp": "float64", "fuel": "float64"}
-_OUTPUT_DTYPES = {"vehicle_id": "object", "hour": "datetime64[us]", "total_records": "int64"}
+def start_hourly_metrics(readings: DataFrame, log_path: str, table_path: str, checkpoint_dir: str,
+                         trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Maintain the table at ``table_path`` from the readings logged at ``log_path``."""
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, batch_folder(log_path, batch_id)
+        batch.write.parquet(folder)
+        log = spark.read.schema(batch.schema).parquet(log_path)
+        changed = refresh_vehicle_hours(log, spark.read.schema(batch.schema).parquet(folder))
+        changed.write.parquet(batch_folder(table_path, batch_id))
 
-
-def _no_rows() -> pd.DataFrame:
-    """An empty result with the output columns' types."""
-    return pd.DataFrame({name: pd.Series(dtype=_OUTPUT_DTYPES.get(name, "float64"))
-                         for name in OUTPUT_SCHEMA.fieldNames()})
-
-
-def _make_step(max_gap_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        vehicle = key[0]
-        if state.exists:
-            times, speeds, temps, fuels, last_time, last_speed, emitted = state.get
-            held = pd.DataFrame({"t": times, "speed": speeds, "temp": temps, "fuel": fuels})
-        else:
-            held = pd.DataFrame({k: pd.Series(dtype=v) for k, v in _EMPTY.items()})
-            last_time, last_speed, emitted = None, None, None
-        arrived = [pd.DataFrame({"t": b["event_time"].astype("int64") // 1000,
-                                 "speed": b["speed"], "temp": b["engine_temp"], "fuel": b["fuel_level"]})
-                   for b in batches]
-        buffered = pd.concat([held.astype(_EMPTY), *[a.astype(_EMPTY) for a in arrived]],
-                             ignore_index=True)
-        if emitted is not None:
-            buffered = buffered[buffered["t"] >= emitted]
-        buffered = buffered.drop_duplicates("t", keep="first").sort_values("t", kind="stable")
-
-        closed_until = (state.getCurrentWatermarkMs() * 1000 // HOUR_US) * HOUR_US
-        ready = buffered[buffered["t"] < closed_until]
-        rest = buffered[buffered["t"] >= closed_until]
-        out = _no_rows()
-        if len(ready):
-            out = _hourly_rows(vehicle, ready, last_time, last_speed, max_gap_us)
-            last_time = int(ready["t"].iloc[-1])
-            tail = ready["speed"].iloc[-1]
-            last_speed = None if pd.isna(tail) else float(tail)
-            emitted = closed_until
-        if len(rest) or last_time is not None:
-            state.update(([int(v) for v in rest["t"]],
-                          [None if pd.isna(v) else float(v) for v in rest["speed"]],
-                          [None if pd.isna(v) else float(v) for v in rest["temp"]],
-                          [None if pd.isna(v) else float(v) for v in rest["fuel"]],
-                          last_time, last_speed, emitted))
-            if len(rest):
-                # Wake up when the watermark closes the oldest buffered hour.
-                next_close = (int(rest["t"].iloc[0]) // HOUR_US + 1) * HOUR_US
-                state.setTimeoutTimestamp(max(next_close // 1000, state.getCurrentWatermarkMs() + 1))
-        yield out
-    return step
-
-
-def hourly_with_distance(readings: DataFrame, delay="10 minutes", max_gap="1 hour") -> DataFrame:
-    """Streaming hourly metrics with distance, emitted when each hour closes.
-    Python runs once per vehicle and micro-batch on Arrow batches, not per
-    row; the state of a vehicle holds at most the delay plus an hour of its
-    readings."""
-    source = readings.select("vehicle_id", "event_time", "speed", "engine_temp", "fuel_level")
-    return (source.withWatermark("event_time", interval_text(delay))
-            .groupBy(F.col("vehicle_id"))
-            .applyInPandasWithState(_make_step(to_micros(max_gap)), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+    writer = readings.select(*COLUMNS).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)
+    return with_trigger(writer, trigger).start()
 
 
-def start_hourly_with_distance(readings: DataFrame, table_path: str, checkpoint_dir: str,
-                               delay="10 minutes", trigger: str | None = "10 seconds") -> StreamingQuery:
-    """Append closed hours to the Parquet table at ``table_path``."""
-    writer = (hourly_with_distance(readings, delay).writeStream.format("parquet")
-              .outputMode("append").option("path", table_path)
-              .option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, trigger).start()
+def read_hourly_metrics(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current row of every vehicle and hour."""
+    rows = spark.read.parquet(table_path)
+    return (keep_last(rows, ["vehicle_id", "hour"], [F.desc("batch_id"), F.asc("attempt")])
+            .drop("batch_id", "attempt"))

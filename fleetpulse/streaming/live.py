@@ -2,9 +2,7 @@
 
 * latest status per vehicle, where a late reading never replaces a newer one;
 * alerts raised as readings land, late ones included;
-* distinct reporting vehicles on sliding windows;
-* deduplication of redelivered readings with bounded state;
-* hourly metrics on tumbling event-time windows closed by a watermark.
+* distinct reporting vehicles on sliding windows.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions import rules
-from fleetpulse.functions.exact import exact_avg
 from fleetpulse.functions.time import interval_text
 from fleetpulse.operators.dedup import keep_last
 from fleetpulse.streaming.common import batch_writer, with_trigger
@@ -97,49 +94,6 @@ def read_active_vehicles(spark: SparkSession, table_path: str) -> DataFrame:
             .select("window_start", "window_end", "active_vehicles"))
 
 
-def deduplicate(readings: DataFrame, delay="10 minutes") -> DataFrame:
-    """Streaming deduplication by (vehicle_id, event_time) keeping the first
-    landed copy; state for a key expires ``delay`` of landing time after its
-    first copy. Copies of one reading come from one ordered stream partition
-    (the stream is keyed by vehicle), so the first seen is the lowest
-    ingest sequence."""
-    return (readings.withWatermark("log_time", interval_text(delay))
-            .dropDuplicatesWithinWatermark(["vehicle_id", "event_time"]))
-
-
-def start_deduplicate(readings: DataFrame, table_path: str, checkpoint_dir: str, delay="10 minutes",
-                      trigger: str | None = "10 seconds") -> StreamingQuery:
-    out = deduplicate(readings, delay).select("ingest_seq", "vehicle_id", "event_time", "speed",
-                                               "engine_temp", "fuel_level", "log_time")
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, trigger).start()
-
-
-def start_hourly_metrics(readings: DataFrame, table_path: str, checkpoint_dir: str,
-                         delay="10 minutes", trigger: str | None = "10 seconds") -> StreamingQuery:
-    """Hourly per-vehicle statistics on tumbling event-time windows of the
-    deduplicated stream, appended once the watermark (event time minus
-    ``delay``) passes the end of the hour. Rows later than that are left to
-    the batch table's rerun."""
-    late = interval_text(delay)
-    first_copies = (readings.withWatermark("event_time", late)
-                    .dropDuplicatesWithinWatermark(["vehicle_id", "event_time"]))
-    hourly = (first_copies.groupBy("vehicle_id", F.window("event_time", "1 hour"))
-              .agg(exact_avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
-                   F.min("speed").alias("min_speed"), exact_avg("engine_temp").alias("avg_engine_temp"),
-                   F.max("engine_temp").alias("max_engine_temp"),
-                   exact_avg("fuel_level").alias("avg_fuel_level"),
-                   F.min("fuel_level").alias("min_fuel_level"),
-                   F.count("*").alias("total_records")))
-    flat = hourly.select("vehicle_id", F.col("window.start").alias("hour"), "avg_speed", "max_speed",
-                         "min_speed", "avg_engine_temp", "max_engine_temp", "avg_fuel_level",
-                         "min_fuel_level", "total_records")
-    writer = (flat.writeStream.format("parquet").outputMode("append")
-              .option("path", table_path).option("checkpointLocation", checkpoint_dir))
-    return with_trigger(writer, trigger).start()
-
-
 # Final results of the live views in DuckDB SQL over the landed log.
 LATEST_STATUS_SQL = """SELECT vehicle_id, timezone('UTC', event_time) AS timestamp, latitude, longitude,
        speed, engine_temp, fuel_level

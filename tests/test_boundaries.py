@@ -224,3 +224,13 @@ def test_interpolation_reproduces_fixes(spark):
     assert [x.grid_time.minute for x in out] == [0, 1, 2, 3]
     assert (out[0].latitude, out[0].longitude) == (47.0, 8.0)
     assert out[2].latitude == pytest.approx(47.2) and out[2].longitude == pytest.approx(8.4)
+
+
+def test_very_large_speeds_count(spark):
+    from datetime import datetime, timedelta
+    rows = [("A", datetime(2026, 3, 2, 12) + timedelta(minutes=i), v, 50.0, 90.0) for i, v in enumerate([1e13, 10.0, 9e12, 9e12])]
+    r = spark.createDataFrame(rows, "vehicle_id string, event_time timestamp, speed double, fuel_level double, engine_temp double")
+    mean = (1e13 + 10 + 1.8e13) / 4
+    assert motion.vehicle_metrics_hourly(r).first().avg_speed == pytest.approx(mean)
+    trip = motion.vehicle_trips(r).first()
+    assert trip.avg_speed == pytest.approx(mean) and trip.distance_km == pytest.approx((1e13 + 10 + 9e12) / 60)

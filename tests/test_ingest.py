@@ -116,6 +116,23 @@ def test_validation_rules(spark):
         assert row.accepted == (reason is None)
 
 
+def test_only_a_single_object_is_an_object(spark):
+    """Made-up payloads around one valid object."""
+    from pyspark.sql import functions as F
+
+    from fleetpulse.functions.json import parse_object
+    from fleetpulse.functions.time import parse_iso_instant
+    from fleetpulse.session import use_utc
+    use_utc(spark)
+    good = ['{"a":1}', '\n\t {"a":1}\r\n', '{"a":2,"a":1}']
+    bad = ['{"a":1}xyz', '{"a":1}{"a":1}', '{"a":1},{"a":1}', '{"a":1},null', '{"a":1}]', '[{"a":1}]', '{"a":', "1", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    found = [r[0] for r in rows.select(F.try_variant_get(parse_object(F.col("t")), "$.a", "int")).collect()]
+    assert found == [1] * len(good) + [None] * len(bad)
+    times = spark.createDataFrame([("2026-03-02T10:00:03Z",), ("2026-03-02T10:00:03Z\n",)], "t string")
+    assert [r[0] is None for r in times.select(parse_iso_instant(F.col("t"))).collect()] == [False, True]
+
+
 def test_device_time_is_utc_milliseconds(spark):
     payload = ('{"vehicle_id":"A","timestamp":"%s","latitude":1,"longitude":2,"speed":1,'
                '"engine_temp":3,"fuel_level":4,"odometer":12.0}')

@@ -45,7 +45,8 @@ def test_values_stay_in_range(spark, data_dir):
 
 
 def _rows(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    """Rows with doubles to nine digits: the last ones depend on the order of addition."""
+    return sorted((tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

@@ -82,7 +82,7 @@ def _dedup_laws_hold(out, log):
 def test_deduplicate_laws_across_batches(spark, data_dir, scratch):
     import time
 
-    from fleetpulse.streaming.dedup import start_deduplicate_first
+    from fleetpulse.streaming.dedup import read_deduplicated, start_deduplicate
     log = read_readings(spark, f"{data_dir}/odd")
     top = log.agg(F.max("ingest_seq")).first()[0]
     for i in range(4):
@@ -90,10 +90,10 @@ def test_deduplicate_laws_across_batches(spark, data_dir, scratch):
         part = log.where((F.col("ingest_seq") > top * i // 4) & (F.col("ingest_seq") <= top * (i + 1) // 4))
         part.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         time.sleep(1.1)
-    q = start_deduplicate_first(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
-                                f"{scratch}/out", f"{scratch}/cp", trigger=None)
+    q = start_deduplicate(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
+                          f"{scratch}/out", f"{scratch}/cp", trigger=None)
     await_all(spark, [q])
-    _dedup_laws_hold(spark.read.parquet(f"{scratch}/out"), log)
+    _dedup_laws_hold(read_deduplicated(spark, f"{scratch}/out"), log)
 
 
 def test_deduplicate_laws(spark, data_dir):
@@ -112,36 +112,40 @@ def test_deduplicate_laws(spark, data_dir):
     assert checked.where((F.col("n") != 1) | (F.col("seq") != F.col("first_seq"))).count() == 0
 
 
-def test_hourly_stream_closed_windows_match_batch(spark, data_dir):
-    source = f"{data_dir}/sf0.01"
-    streamed = jobs.stream_hourly_metrics(spark, source)
-    assert streamed.count() > 0
-    log = read_readings(spark, source)
-    first = (current_readings(log.withColumn("ingest_seq", -F.col("ingest_seq")))
-             .groupBy("vehicle_id", F.date_trunc("hour", "event_time").alias("hour"))
-             .agg(F.count("*").alias("n")))
-    joined = streamed.join(first, ["vehicle_id", "hour"], "left")
-    assert joined.where(F.col("n").isNull() | (F.col("total_records") > F.col("n"))).count() == 0
+def test_deduplicate_keeps_readings_that_land_late(spark, scratch):
+    """One partition lags by half an hour; one reading is sent twice."""
+    import time
+    from datetime import datetime, timedelta
+
+    from fleetpulse.streaming.dedup import COLUMNS, read_deduplicated, start_deduplicate
+    start = datetime(2026, 3, 2, 12)
+    landed = [(1, "A", 0, 40), (2, "A", 1, 41), (3, "B", 0, 10), (4, "A", 1, 42)]
+    for seq, vehicle, minute, landing in landed:
+        row = (seq, vehicle, start + timedelta(minutes=minute), 1.0, 2.0, 3.0, start + timedelta(minutes=landing))
+        frame = spark.createDataFrame([row], "ingest_seq long, vehicle_id string, event_time timestamp, speed double,"
+                                             " engine_temp double, fuel_level double, log_time timestamp")
+        frame.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(1.1)
+    q = start_deduplicate(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1).select(*COLUMNS),
+                          f"{scratch}/out", f"{scratch}/cp", trigger=None)
+    await_all(spark, [q])
+    assert sorted(r.ingest_seq for r in read_deduplicated(spark, f"{scratch}/out").collect()) == [1, 2, 3]
 
 
-def test_hourly_stream_with_distance_equals_batch_table(spark, data_dir, scratch):
+def _rounded(df):
+    return sorted((tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr)
+
+
+def test_hourly_stream_equals_batch_table(spark, data_dir, scratch):
+    """Fed in several batches, with late readings and corrections."""
     from fleetpulse.operators.motion import vehicle_metrics_hourly
-    from fleetpulse.streaming.hourly import start_hourly_with_distance
-    import time
-    table = current_readings(read_readings(spark, f"{data_dir}/sf0.01"))
-    day = F.to_date("event_time")
-    for d in sorted(r[0] for r in table.select(day).distinct().collect()):
-        # one file per day, written in event order so the stream sees no late rows
-        table.where(day == F.lit(d)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        time.sleep(1.1)
-    q = start_hourly_with_distance(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
-                                   f"{scratch}/out", f"{scratch}/cp", trigger=None)
+    from fleetpulse.streaming.hourly import read_hourly_metrics, start_hourly_metrics
+    _split_log(spark, data_dir, f"{scratch}/in")
+    q = start_hourly_metrics(read_file_stream(spark, f"{scratch}/in", READINGS_SCHEMA, 1),
+                             f"{scratch}/log", f"{scratch}/out", f"{scratch}/cp", trigger=None)
     await_all(spark, [q])
-    streamed = spark.read.parquet(f"{scratch}/out")
-    batch = vehicle_metrics_hourly(table)
-    closed = batch.join(streamed.select("vehicle_id", "hour"), ["vehicle_id", "hour"], "left_semi")
-    assert streamed.count() == closed.count() >= batch.count() - 2 * table.select("vehicle_id").distinct().count()
-    assert _rows(streamed.select(*batch.columns)) == _rows(closed)
+    batch = vehicle_metrics_hourly(current_readings(read_readings(spark, f"{data_dir}/sf0.01")))
+    assert _rounded(read_hourly_metrics(spark, f"{scratch}/out").select(*batch.columns)) == _rounded(batch)
 
 
 def test_telemetry_ingest_equals_whole_table(spark, data_dir):
