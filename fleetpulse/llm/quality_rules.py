@@ -95,8 +95,9 @@ def apply_rules(documents: DataFrame, reach: float = 8.0, sketch_size: int = 400
         F.col(c).isNull().alias(f"_no_{c}") for c in ("lang", "source")]
     keys = ["_lang", "_source", "_no_lang", "_no_source"]
     rows = rows.select("*", *group)
-    sketches = rows.groupBy(*keys).agg(*[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in MEASURES])
-    limits = sketches.select(*keys, *[
+    # Grouped by a struct, so that the join gets exchanges of its own, which can be split at a hot source.
+    sketches = rows.groupBy(F.struct(*keys).alias("_group")).agg(*[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in MEASURES])
+    limits = sketches.select("_group.*", *[
         (F.kll_sketch_get_quantile_double(name, F.lit(0.75)) + reach * F.greatest(
             F.lit(least), F.kll_sketch_get_quantile_double(name, F.lit(0.75))
             - F.kll_sketch_get_quantile_double(name, F.lit(0.25)))).alias(f"{name}_limit")
