@@ -24,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows that repeat an id and text are one document. Rows without an id can't
-    be told apart, and stay.
+    Rows that repeat an id and text are one document. Documents without an id
+    stay, unless their text is the same.
     """
     ship_package(spark)
     copies = (simhash.near_duplicates(docs, width=3).where("doc_id <> component_id")
               .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
