@@ -42,6 +42,13 @@ def kind(doc: Column, name: str) -> Column:
     return F.schema_of_variant(field(doc, name))
 
 
+def type_name(value: Column) -> Column:
+    """JSON's own name for the type of a VARIANT value."""
+    k = F.schema_of_variant(value)
+    return (F.when(k == "STRING", "string").when(k == "BOOLEAN", "boolean").when(k == "VOID", "null")
+            .when(k.startswith("OBJECT"), "object").when(k.startswith("ARRAY"), "array").otherwise("number"))
+
+
 def is_present(doc: Column, name: str) -> Column:
     return field(doc, name).isNotNull()
 

@@ -55,7 +55,8 @@ PANEL_SPEED = 100.0
 RUSH_HOURS = (7, 8, 9, 17, 18, 19)
 
 
-def _compare(column: str, op: str, threshold: float) -> Column:
+def compare(column: str, op: str, threshold: float) -> Column:
+    """A rule's condition on its column."""
     col = F.col(column)
     return col > F.lit(threshold) if op == ">" else col < F.lit(threshold)
 
@@ -63,7 +64,7 @@ def _compare(column: str, op: str, threshold: float) -> Column:
 def alert_condition(alert_type: str) -> Column:
     for name, _, column, op, threshold in ALERT_RULES:
         if name == alert_type:
-            return _compare(column, op, threshold)
+            return compare(column, op, threshold)
     raise KeyError(alert_type)
 
 
@@ -73,7 +74,7 @@ def matched_alerts(rules=ALERT_RULES) -> Column:
     entries = []
     for name, severity, column, op, threshold in rules:
         entries.append(F.when(
-            _compare(column, op, threshold),
+            compare(column, op, threshold),
             F.struct(F.lit(name).alias("alert_type"),
                      F.lit(severity).alias("severity"),
                      alert_message(name, F.col(column)).alias("alert_message"))))
@@ -86,7 +87,7 @@ def live_alert_rules(limits: Mapping[str, float] | None = None,
     """Rules checked as readings arrive: the three table rules plus the
     per-type speed limit and the battery band, as (type, severity,
     condition, measured value)."""
-    out = [(name, severity, _compare(column, op, threshold), F.col(column))
+    out = [(name, severity, compare(column, op, threshold), F.col(column))
            for name, severity, column, op, threshold in ALERT_RULES]
     limit = type_speed_limit(normalized_type(), limits, default_limit)
     out.append(("Type Speed Limit", "WARNING", F.col("speed") > limit, F.col("speed")))
@@ -109,7 +110,7 @@ def alert_match_count(rules=ALERT_RULES) -> Column:
     """Number of rules the reading meets (0 to len(rules))."""
     total = F.lit(0)
     for _, _, column, op, threshold in rules:
-        total = total + F.when(_compare(column, op, threshold), 1).otherwise(0)
+        total = total + F.when(compare(column, op, threshold), 1).otherwise(0)
     return total
 
 
@@ -119,7 +120,7 @@ def first_alert_label(prefixed: bool = False) -> Column:
     chain = None
     for name, severity, column, op, threshold in ALERT_RULES:
         label = f"{severity}: {name}" if prefixed else name
-        cond = _compare(column, op, threshold)
+        cond = compare(column, op, threshold)
         chain = F.when(cond, label) if chain is None else chain.when(cond, label)
     return chain
 

@@ -23,6 +23,8 @@ from fleetpulse.functions import rules
 from fleetpulse.functions.time import bucket_index, bucket_start, micros_between
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.quantiles import nearest_rank
+from fleetpulse.operators.motion import within_gap
+from fleetpulse.operators.sequence import merge_runs, with_previous
 from fleetpulse.session import materialize
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
@@ -186,3 +188,53 @@ SELECT c.alert_type, c.alerts, c.resolved,
           AND rn = (90 * n + 99) // 100) / 60000000.0 AS p90_minutes
 FROM (SELECT alert_type, count(*) AS alerts, count(resolved_at) AS resolved
       FROM resolved GROUP BY 1) c"""
+
+
+def alert_episodes(readings: DataFrame, max_gap="1 hour", alert_rules=rules.ALERT_RULES,
+                   split="1 hour") -> DataFrame:
+    """Incidents: per vehicle and rule, runs of consecutive matching readings at
+    most ``max_gap`` apart, with start, end, readings and the worst value.
+    Readings without the rule's measure are passed over."""
+    checks = [F.when(F.col(column).isNotNull(), F.struct(
+        F.lit(name).alias("alert_type"), F.lit(severity).alias("severity"),
+        F.col(column).alias("value"), rules.compare(column, op, threshold).alias("met")))
+        for name, severity, column, op, threshold in alert_rules]
+    checked = readings.select("vehicle_id", "event_time", F.inline(F.array_compact(F.array(*checks))))
+    seq = with_previous(checked, ["met"], key=["vehicle_id", "alert_type"], split=split)
+    runs = merge_runs(
+        seq.where("met"), starts=~(within_gap(max_gap) & F.col("prev_met")),
+        pieces=[F.max("event_time").alias("_last"), F.count("*").alias("_n"),
+                F.min("value").alias("_low"), F.max("value").alias("_high")],
+        totals=[F.max("_last").alias("ended_at"), F.sum("_n").alias("readings"),
+                F.min("_low").alias("_low"), F.max("_high").alias("_high")],
+        key=["vehicle_id", "alert_type", "severity"])
+    low_is_bad = [name for name, _, _, op, _ in alert_rules if op == "<"]
+    worst = F.when(F.col("alert_type").isin(*low_is_bad), F.col("_low")).otherwise(F.col("_high"))
+    return runs.select("vehicle_id", "alert_type", "severity", F.col("run_start").alias("started_at"),
+                       "ended_at", "readings", worst.alias("worst_value"))
+
+
+ALERT_EPISODES_SQL = _WITH + f""", m AS (
+  SELECT vehicle_id, event_time, 'High Temperature' AS alert_type, 'CRITICAL' AS severity, engine_temp AS v,
+         engine_temp > 110 AS met FROM readings
+  UNION ALL
+  SELECT vehicle_id, event_time, 'Low Fuel', 'CRITICAL', fuel_level, fuel_level < 10 FROM readings
+  UNION ALL
+  SELECT vehicle_id, event_time, 'Excessive Speed', 'WARNING', speed, speed > 120 FROM readings),
+s AS (
+  SELECT *, coalesce(lag(met) OVER w AND event_time - lag(event_time) OVER w <= INTERVAL 1 HOUR, false) AS goes_on
+  FROM m WHERE v IS NOT NULL WINDOW w AS (PARTITION BY vehicle_id, alert_type ORDER BY event_time)),
+n AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY vehicle_id, alert_type ORDER BY event_time) AS k
+  FROM s WHERE met)
+SELECT vehicle_id, alert_type, severity, timezone('UTC', min(event_time)) AS started_at,
+       timezone('UTC', max(event_time)) AS ended_at, count(*) AS readings,
+       CASE WHEN alert_type = 'Low Fuel' THEN min(v) ELSE max(v) END AS worst_value
+FROM n GROUP BY vehicle_id, alert_type, severity, k"""
+
+# The alerts table with resolutions applied.
+ALERTS_TABLE_SQL = GENERATE_ALERTS_SQL.replace("false AS resolved\nFROM hashed", """EXISTS (
+         SELECT 1 FROM alert_resolutions r
+         WHERE r.vehicle_id = hashed.vehicle_id AND lower(trim(r.alert_type)) = lower(hashed.alert_type)
+           AND r.resolved_at >= hashed.event_time) AS resolved
+FROM hashed""")

@@ -233,7 +233,7 @@ def gps_track(readings: DataFrame, vehicle, start=DEFAULT_RANGE_START,
             .orderBy("timestamp"))
 
 
-BUSIEST_VEHICLE_SQL = """(SELECT vehicle_id FROM readings GROUP BY vehicle_id
+BUSIEST_VEHICLE_SQL = """(SELECT vehicle_id FROM vehicle_readings GROUP BY vehicle_id
      ORDER BY count(*) DESC, vehicle_id LIMIT 1)"""
 
 GPS_TRACK_SQL = _WITH + f"""

@@ -1,4 +1,4 @@
-"""Incremental upkeep of the hourly per-vehicle metrics table.
+"""Incremental upkeep of the hourly per-vehicle metrics table and the alerts table.
 
 Newly landed rows can change a vehicle-hour in two ways: the
 hour that holds them (new readings, corrections) and the hour of the next
@@ -9,17 +9,21 @@ recomputed from the readings of the affected hours plus the hour before them
 (which holds any previous reading close enough to count), and replace the
 stored rows; all other rows stay. The merged table equals a full
 recomputation.
+
+Alerts depend on one reading each, so only the keys of the new rows are judged
+again. An alert that a correction takes back leaves a row that withdraws it.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.functions import rules
 from fleetpulse.functions.time import bucket_index
-from fleetpulse.operators.dedup import current_readings
+from fleetpulse.operators.dedup import READING_KEY, current_readings
 from fleetpulse.operators.motion import vehicle_metrics_hourly
 
 HOUR = "1 hour"
@@ -32,6 +36,14 @@ def affected_hours(new: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _near(log: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:
+    """The rows of the log whose event time is within ``reach`` of those of ``new``."""
+    span = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+    if span["lo"] is None:
+        return log.where(F.lit(False))
+    return log.where(F.col("event_time").between(F.lit(span["lo"] - reach), F.lit(span["hi"] + reach)))
+
+
 def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
     """Rows for every vehicle-hour that the ``new`` rows of the landed log can
     change; they replace the stored rows of those vehicle-hours (an affected
@@ -41,12 +53,7 @@ def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
     the log is first bounded to that event-time range (one small action);
     the bound reaches the Parquet scan, which skips row groups of older
     history."""
-    span = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
-    if span["lo"] is None:
-        return log.sparkSession.createDataFrame([], vehicle_metrics_hourly(current_readings(log)).schema)
-    reach = timedelta(hours=2)
-    log = log.where((F.col("event_time") >= F.lit(span["lo"] - reach))
-                    & (F.col("event_time") <= F.lit(span["hi"] + reach)))
+    log = _near(log, new, timedelta(hours=2))
     affected = affected_hours(new)
     context = (affected.select(F.col("vehicle_id").alias("_vehicle"), F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))
                                .alias("_hour")).distinct())
@@ -56,3 +63,35 @@ def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
     recomputed = vehicle_metrics_hourly(current_readings(scoped_log))
     return (recomputed.withColumn("_hour", bucket_index("hour", HOUR))
             .join(affected, on=["vehicle_id", "_hour"], how="left_semi").drop("_hour"))
+
+
+def refresh_alerts(log: DataFrame, new: DataFrame, alert_rules=rules.ALERT_RULES) -> DataFrame:
+    """Alerts that the ``new`` rows of the landed log raise, change or withdraw.
+
+    One row per reading and rule that any landed copy of the reading matched;
+    ``raised`` tells whether the current copy still does."""
+    copies = (_near(log, new, timedelta(0))
+              .join(new.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi"))
+    of_reading = Window.partitionBy(*READING_KEY)
+    met = [F.coalesce(rules.compare(column, op, threshold), F.lit(False))
+           for _, _, column, op, threshold in alert_rules]
+    judged = copies.withColumns({f"_ever{i}": F.max(m).over(of_reading) for i, m in enumerate(met)})
+    states = [F.when(F.col(f"_ever{i}"), F.struct(
+        F.lit(name).alias("alert_type"), rules.alert_message(name, F.col(column)).alias("alert_message"),
+        F.lit(severity).alias("severity"), met[i].alias("raised")))
+        for i, (name, severity, column, _, _) in enumerate(alert_rules)]
+    rows = current_readings(judged).select(*READING_KEY, F.inline(F.array_compact(F.array(*states))))
+    return rows.select(
+        rules.alert_id(F.col("vehicle_id"), F.col("event_time"), F.col("alert_type")).alias("alert_id"),
+        "vehicle_id", "alert_type", "alert_message", "severity", F.col("event_time").alias("timestamp"), "raised")
+
+
+def mark_resolved(alerts: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Alerts with ``resolved``: an operator closed their vehicle's alerts of
+    their type at or after them. Only the last such action matters."""
+    last = (resolutions.groupBy("vehicle_id", F.lower(F.trim("alert_type")).alias("_type"))
+            .agg(F.max("resolved_at").alias("_closed_at")))
+    return (alerts.drop("resolved").withColumn("_type", F.lower("alert_type"))
+            .join(last, ["vehicle_id", "_type"], "left")
+            .withColumn("resolved", F.coalesce(F.col("_closed_at") >= F.col("timestamp"), F.lit(False)))
+            .drop("_type", "_closed_at"))

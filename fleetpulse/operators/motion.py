@@ -17,7 +17,7 @@ from fleetpulse.functions.geo import has_fix, haversine_km, micro_degrees
 from fleetpulse.functions.time import (bucket_index_start, bucket_start, micros_between, to_micros)
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.selection import newest
-from fleetpulse.operators.sequence import with_previous
+from fleetpulse.operators.sequence import merge_runs, with_previous
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
 _TS = "timezone('UTC', event_time)"
@@ -234,7 +234,7 @@ FROM latest"""
 
 def vehicle_metrics_hourly(readings: DataFrame, max_gap="1 hour") -> DataFrame:
     """Hourly per-vehicle statistics with the distance of segments ending in
-    the hour. Pairing is sliced by the same hour, so the aggregation reuses
+    the hour (a negative speed counts as standing still). Pairing is sliced by the same hour, so the aggregation reuses
     the pairing's partitioning instead of shuffling again."""
     cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
     seq = with_previous(readings.select(*cols), ["speed"], split="1 hour")
@@ -244,7 +244,7 @@ def vehicle_metrics_hourly(readings: DataFrame, max_gap="1 hour") -> DataFrame:
                  F.max("engine_temp").alias("max_engine_temp"),
                  F.avg("fuel_level").alias("avg_fuel_level"),
                  F.min("fuel_level").alias("min_fuel_level"),
-                 F.sum(speed_km(max_gap)).alias("distance_traveled"),
+                 F.sum(F.greatest(speed_km(max_gap), F.lit(0.0))).alias("distance_traveled"),
                  F.count("*").alias("total_records"))
             .select("vehicle_id", bucket_index_start(F.col("_slice"), "1 hour").alias("hour"),
                     "avg_speed", "max_speed", "min_speed", "avg_engine_temp", "max_engine_temp",
@@ -255,7 +255,7 @@ VEHICLE_METRICS_HOURLY_SQL = _SEGMENTS_SQL + f"""
 SELECT vehicle_id, date_trunc('hour', {_TS}) AS hour, avg(speed) AS avg_speed,
        max(speed) AS max_speed, min(speed) AS min_speed, avg(engine_temp) AS avg_engine_temp,
        max(engine_temp) AS max_engine_temp, avg(fuel_level) AS avg_fuel_level,
-       min(fuel_level) AS min_fuel_level, {DISTANCE_SUM_SQL} AS distance_traveled,
+       min(fuel_level) AS min_fuel_level, sum(greatest({_SEGMENT_KM_SQL}, 0.0)) AS distance_traveled,
        count(*) AS total_records
 FROM seg GROUP BY 1, 2"""
 
@@ -263,36 +263,19 @@ FROM seg GROUP BY 1, 2"""
 def vehicle_trips(readings: DataFrame, max_gap="1 hour", split="1 hour") -> DataFrame:
     """Trips: a vehicle's readings split wherever reporting pauses for longer
     than ``max_gap``. One row per trip with its first and last reading time,
-    readings, km and fuel used (segments inside the trip), top and mean speed.
-
-    Readings are assigned to trips inside each (vehicle, slice) and reduced to
-    partial aggregates at once; only those partials -- one per trip piece --
-    cross slice boundaries to learn the start of a trip that began in an
-    earlier slice, so no task holds all readings of one vehicle."""
+    readings, km and fuel used (segments inside the trip), top and mean speed."""
     cols = ["vehicle_id", "event_time", "speed", "fuel_level"]
     seq = with_previous(readings.select(*cols), ["speed", "fuel_level"], split=split)
-    starts_trip = ~within_gap(max_gap)
-    w = (Window.partitionBy("vehicle_id", "_slice").orderBy("event_time")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = seq.select(
-        "vehicle_id", "_slice", "event_time", "speed",
-        F.last(F.when(starts_trip, F.col("event_time")), ignorenulls=True).over(w).alias("_start"),
-        speed_km(max_gap).alias("_km"), fuel_drop(max_gap).alias("_drop"))
-    pieces = (placed.groupBy("vehicle_id", "_slice", "_start")
-              .agg(F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
-                   F.count("*").alias("_n"), F.sum("_km").alias("_km"), F.sum("_drop").alias("_drop"),
-                   F.max("speed").alias("_max"), F.sum("speed").alias("_sum"),
-                   F.count("speed").alias("_cnt")))
-    w_pieces = (Window.partitionBy("vehicle_id").orderBy("_slice", F.asc_nulls_first("_start"))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    anchored = pieces.withColumn("_trip", F.last("_start", ignorenulls=True).over(w_pieces))
-    trips = (anchored.groupBy("vehicle_id", "_trip")
-             .agg(F.max("_last").alias("trip_end"), F.sum("_n").alias("readings"),
-                  F.sum("_km").alias("distance_km"),
-                  F.coalesce(F.sum("_drop"), F.lit(0.0)).alias("fuel_used"),
-                  F.max("_max").alias("max_speed"),
-                  (F.sum("_sum") / F.sum("_cnt")).alias("avg_speed")))
-    return trips.select("vehicle_id", F.col("_trip").alias("trip_start"), "trip_end", "readings",
+    trips = merge_runs(
+        seq, starts=~within_gap(max_gap),
+        pieces=[F.max("event_time").alias("_last"), F.count("*").alias("_n"),
+                F.sum(speed_km(max_gap)).alias("_km"), F.sum(fuel_drop(max_gap)).alias("_drop"),
+                F.max("speed").alias("_max"), F.sum("speed").alias("_sum"), F.count("speed").alias("_cnt")],
+        totals=[F.max("_last").alias("trip_end"), F.sum("_n").alias("readings"),
+                F.sum("_km").alias("distance_km"),
+                F.coalesce(F.sum("_drop"), F.lit(0.0)).alias("fuel_used"),
+                F.max("_max").alias("max_speed"), (F.sum("_sum") / F.sum("_cnt")).alias("avg_speed")])
+    return trips.select("vehicle_id", F.col("run_start").alias("trip_start"), "trip_end", "readings",
                         "distance_km", "fuel_used", "max_speed", "avg_speed")
 
 

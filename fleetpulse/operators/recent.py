@@ -146,7 +146,7 @@ def recent_route(readings: DataFrame, vehicle, n: int = 50) -> DataFrame:
 
 RECENT_ROUTE_SQL = f"""WITH readings AS ({CURRENT_READINGS_SQL})
 SELECT {_TS} AS timestamp, latitude, longitude, speed FROM readings
-WHERE vehicle_id = (SELECT vehicle_id FROM readings GROUP BY vehicle_id
+WHERE vehicle_id = (SELECT vehicle_id FROM vehicle_readings GROUP BY vehicle_id
                     ORDER BY count(*) DESC, vehicle_id LIMIT 1)
 ORDER BY event_time DESC LIMIT 50"""
 

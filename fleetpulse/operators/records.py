@@ -26,12 +26,6 @@ STORED_KEYS = ("vehicle_id", "timestamp", "latitude", "longitude", "speed", "eng
                "fuel_level")
 
 
-def project_readings(readings: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """The stored shape of the telemetry table: key, position and the three
-    measures; type, odometer and voltage are left out."""
-    return readings.select("vehicle_id", F.col(time_col).alias("timestamp"), *STORED_KEYS[2:])
-
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Records with ``_doc``, the VARIANT of a UTF-8 JSON-object value."""
     return decode(records, payload="value")
@@ -94,14 +88,6 @@ def load_telemetry(records: DataFrame) -> DataFrame:
     return last_stored(loaded_rows(records)).select(*STORED_KEYS)
 
 
-def load_report(records: DataFrame) -> DataFrame:
-    """One row: records read, loaded and skipped by the backlog load."""
-    judged = decode_records(records).select(_loadable(F.col("_doc")).alias("_loadable"))
-    return judged.agg(F.count("*").alias("records"),
-                      F.count_if("_loadable").cast("long").alias("loaded"),
-                      F.count_if(~F.col("_loadable")).cast("long").alias("skipped"))
-
-
 _RECORDS_SQL = """WITH r AS (
   SELECT *, TRY(decode(value)) AS txt FROM telemetry_records),
 d AS (

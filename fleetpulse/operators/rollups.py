@@ -16,6 +16,7 @@ from fleetpulse.operators.dashboards import efficiency_expression
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.motion import (_SEGMENTS_SQL, DISTANCE_SUM_SQL, FUEL_USED_SUM_SQL,
                                          fuel_drop, refuel_events, speed_km)
+from fleetpulse.operators.routing import INGEST_DEVICE_MESSAGES_SQL
 from fleetpulse.operators.sequence import with_previous
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
@@ -113,3 +114,13 @@ daily AS (
 SELECT d.vehicle_id, d.report_date, d.readings, d.distance_km, d.fuel_used,
        coalesce(r.refuels, 0) AS refuels, CAST(d.alerts AS BIGINT) AS alerts, d.max_speed
 FROM daily d LEFT JOIN refuels r USING (vehicle_id, report_date)"""
+
+# The daily summary of readings taken from raw device messages.
+MESSAGES_DAILY_SUMMARY_SQL = f"""WITH readings AS (
+  SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM ({INGEST_DEVICE_MESSAGES_SQL}))
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS summary_date,
+       CAST((SELECT count(*) FROM vehicle_registry) AS INTEGER) AS total_vehicles,
+       CAST(count(DISTINCT vehicle_id) AS INTEGER) AS active_vehicles,
+       CAST(sum({_ALERT_MATCHES_SQL}) AS INTEGER) AS total_alerts,
+       avg(speed) AS avg_fleet_speed, avg(fuel_level) AS avg_fleet_fuel
+FROM readings GROUP BY 1"""

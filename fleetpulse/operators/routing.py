@@ -94,11 +94,16 @@ def message_key(doc: Column, topic: Column) -> Column:
     return F.when(key != "", key)
 
 
+def blank_vehicle(doc: Column) -> Column:
+    """The payload's vehicle_id is absent, not a string, or white space only."""
+    vid = J.as_string(doc, "vehicle_id")
+    return vid.isNull() | vid.rlike(r"^\s*$")
+
+
 def reject_reason(doc: Column, utf8: Column, topic: Column) -> Column:
     """The first reason a message is rejected, NULL when it is accepted."""
     stream = route_topic(topic)
-    vid = J.as_string(doc, "vehicle_id")
-    missing_key = vid.isNull() | vid.rlike(r"^\s*$")
+    missing_key = blank_vehicle(doc)
     missing_field = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing_field = missing_field | ~J.is_present(doc, name)
@@ -130,6 +135,12 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         "recv_seq", F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
 
 
+def judged_messages(messages: DataFrame) -> DataFrame:
+    """Messages as received, with their verdict."""
+    return classify(messages).select(*messages.columns, "reject_reason",
+                                     F.col("reject_reason").isNull().alias("accepted"))
+
+
 def quarantine(classified: DataFrame) -> DataFrame:
     """Rejected messages as received, with their reason."""
     return (classified.where(F.col("reject_reason").isNotNull())
@@ -165,14 +176,6 @@ def bridge_route_messages(messages: DataFrame, processed_at: datetime | None = N
         enriched_value(F.col("_text"), F.col("mqtt_topic"), stamp).alias("value"))
 
 
-def bridge_counts(messages: DataFrame) -> DataFrame:
-    """One row: messages received, routed and dropped by the bridge."""
-    routed = decode(messages).withColumn("_route", route_topic(F.col("mqtt_topic")))
-    ok = F.col("_doc").isNotNull() & F.col("_route").isNotNull()
-    return routed.agg(F.count("*").alias("received"), F.count_if(ok).cast("long").alias("routed"),
-                      F.count_if(~ok).cast("long").alias("dropped"))
-
-
 def reading_columns(doc: Column) -> list[Column]:
     """The ten reading fields, each NULL unless its JSON type is right."""
     return [J.as_string(doc, "vehicle_id").alias("vehicle_id"),

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import bucket_index
@@ -33,7 +33,7 @@ from fleetpulse.functions.time import bucket_index
 SLICE_COLUMN = "_slice"
 
 
-def with_previous(df: DataFrame, columns: Sequence[str], key: str = "vehicle_id",
+def with_previous(df: DataFrame, columns: Sequence[str], key: str | Sequence[str] = "vehicle_id",
                   order: str = "event_time", split="1 hour",
                   prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<order>`` and ``prev_<c>`` for each of ``columns``: the values
@@ -42,11 +42,12 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str = "vehicle_id"
     ``order`` must be unique within a key and never NULL. The result keeps the
     slice index in ``_slice`` (the epoch-aligned ``split`` bucket of ``order``).
     """
+    key = [key] if isinstance(key, str) else list(key)
     carried = [order, *columns]
     sliced = df.withColumn(SLICE_COLUMN, bucket_index(order, split))
     base = sliced.columns
 
-    w = Window.partitionBy(key, SLICE_COLUMN).orderBy(order)
+    w = Window.partitionBy(*key, SLICE_COLUMN).orderBy(order)
     flagged = sliced.select(
         *base,
         F.lag(F.lit(1)).over(w).isNull().alias("_first"),
@@ -55,9 +56,28 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str = "vehicle_id"
 
     inside = flagged.where(~F.col("_first")).select(*base, *[f"{prefix}{c}" for c in carried])
 
-    w_edges = Window.partitionBy(key).orderBy(SLICE_COLUMN, order)
+    w_edges = Window.partitionBy(*key).orderBy(SLICE_COLUMN, order)
     edges = flagged.where(F.col("_first") | F.col("_last")).select(
         *base, "_first", *[F.lag(c).over(w_edges).alias(f"{prefix}{c}") for c in carried])
     firsts = edges.where(F.col("_first")).select(*base, *[f"{prefix}{c}" for c in carried])
 
     return inside.unionByName(firsts)
+
+
+def merge_runs(rows: DataFrame, starts: Column, pieces: Sequence[Column], totals: Sequence[Column],
+               key: Sequence[str] = ("vehicle_id",), order: str = "event_time") -> DataFrame:
+    """One row per run of consecutive rows of a ``key``, with ``run_start``, the
+    ``order`` of the row that opened it (``starts`` holds there).
+
+    ``rows`` carry the slice of ``with_previous``. Each slice is reduced to
+    ``pieces``, one row per run, and only these cross slice edges, where
+    ``totals`` adds them up; so no task holds all rows of one key."""
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*key, SLICE_COLUMN).orderBy(order).rowsBetween(*so_far)
+    opened = F.last(F.when(starts, F.col(order)), ignorenulls=True).over(w)
+    per_slice = (rows.withColumn("run_start", opened)
+                 .groupBy(*key, SLICE_COLUMN, "run_start").agg(*pieces))
+    w_key = (Window.partitionBy(*key).orderBy(SLICE_COLUMN, F.asc_nulls_first("run_start"))
+             .rowsBetween(*so_far))
+    return (per_slice.withColumn("run_start", F.last("run_start", ignorenulls=True).over(w_key))
+            .groupBy(*key, "run_start").agg(*totals))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import alerts, motion, quality, registry, rollups
+from fleetpulse.operators import alerts, areas, device_reports, motion, quality, registry, rollups, temperature
 from fleetpulse.plans.common import readings
-from fleetpulse.session import materialize, use_utc
-from fleetpulse.sources.tables import read_readings, read_registry, read_resolutions
+from fleetpulse.session import materialize, use_utc, work_dir
+from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
+                                       read_resolutions)
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,3 +142,34 @@ def ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_active_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.approx_active_vehicles(_log(spark, source_dir))
+
+
+def alert_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return alerts.alert_episodes(readings(spark, source_dir))
+
+
+def geofence_dwell(spark: SparkSession, source_dir: str) -> DataFrame:
+    return areas.geofence_dwell(readings(spark, source_dir), read_areas(spark, source_dir))
+
+
+def device_alert_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    raised = device_reports.device_alerts(read_device_messages(spark, source_dir))
+    return device_reports.device_alert_context(raised, readings(spark, source_dir))
+
+
+def fault_code_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return device_reports.fault_code_history(read_device_messages(spark, source_dir))
+
+
+def payload_field_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    use_utc(spark)
+    return device_reports.payload_field_report(read_device_messages(spark, source_dir))
+
+
+def predict_engine_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn each vehicle's normal engine temperature, store the model, and
+    predict the later readings from it."""
+    path, rows = work_dir(spark, "temperature-model"), readings(spark, source_dir)
+    temperature.learn_temperatures(rows).write.parquet(path)
+    return temperature.predict_temperatures(rows, spark.read.parquet(path))

@@ -7,30 +7,47 @@ checkpoint root and return the table read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import records as rec
 from fleetpulse.operators import routing
 from fleetpulse.operators.dedup import current_readings
-from fleetpulse.operators.incremental import refresh_vehicle_hours
+from fleetpulse.operators.incremental import mark_resolved, refresh_alerts, refresh_vehicle_hours
 from fleetpulse.operators.motion import vehicle_metrics_hourly
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources import store
 from fleetpulse.sources.streams import await_all, stream_table
-from fleetpulse.sources.tables import (READINGS_SCHEMA, read_device_messages, read_readings,
-                                       read_stream_records)
+from fleetpulse.sources.tables import (READINGS_SCHEMA, read_device_messages, read_readings, read_registry,
+                                       read_resolutions, read_stream_records)
+from fleetpulse.streaming import fleet_tables
 from fleetpulse.streaming import ingest as live_ingest
 
+logger = logging.getLogger(__name__)
+
 
 def validate_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every message and store it as received: rejected ones with their
+    reason in the quarantine folder ``accepted=false``, the others beside it."""
     use_utc(spark)
-    return routing.validate_messages(read_device_messages(spark, source_dir))
+    path = work_dir(spark, "judged-messages")
+    judged = routing.judged_messages(read_device_messages(spark, source_dir))
+    judged.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(judged.schema).parquet(path).select("recv_seq", "accepted", "reject_reason")
 
 
 def bridge_route_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the bridge over the available messages, log its counts, and return
+    what it published."""
     use_utc(spark)
-    return routing.bridge_route_messages(read_device_messages(spark, source_dir))
+    base = work_dir(spark, "bridge")
+    query = live_ingest.start_bridge(stream_table(spark, source_dir, "device_messages"), f"{base}/streams",
+                                     f"{base}/checkpoint", trigger=None)
+    await_all(spark, [query])
+    logger.info("bridge: %s", live_ingest.bridge_totals(query))
+    return spark.read.parquet(f"{base}/streams").select("recv_seq", "topic", "key", "message_type", "value")
 
 
 def ingest_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,10 +77,15 @@ def load_telemetry_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_records(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
     """Insert or overwrite the complete readings of ``records`` into the keyed
     telemetry table at ``table``; per key the record stored last wins, so
-    loading the same records again, in any order, changes nothing."""
-    rows = rec.loaded_rows(records)
+    loading the same records again, in any order, changes nothing. The numbers
+    of loaded and skipped records are logged."""
+    received, loaded = Observation(), Observation()
+    count = F.count(F.lit(1)).alias("records")
+    rows = rec.loaded_rows(records.observe(received, count)).observe(loaded, count)
     merged = store.upsert(spark, table, rows, ["vehicle_id", "timestamp"],
                           [F.desc(c) for c in rec.STORE_ORDER])
+    done = loaded.get["records"]
+    logger.info("load: %s", {"loaded": done, "skipped": received.get["records"] - done})
     return merged.select(*rec.STORED_KEYS)
 
 
@@ -143,3 +165,61 @@ def refresh_hourly_table(spark: SparkSession, table: str, log: DataFrame) -> Dat
         changed = refresh_vehicle_hours(log, log.where(F.col("ingest_seq") > F.lit(after_seq)))
         store.append_batch(spark, table, changed, watermark=top)
     return read_hourly_table(spark, table)
+
+
+def populate_fleet_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the device messages into the telemetry, hourly metrics, alerts
+    and daily summary tables, and return the daily summary."""
+    use_utc(spark)
+    base = work_dir(spark, "fleet-tables")
+    query = fleet_tables.start_fleet_tables(
+        stream_table(spark, source_dir, "device_messages"), read_registry(spark, source_dir),
+        f"{base}/tables", f"{base}/checkpoint", trigger=None)
+    await_all(spark, [query])
+    return fleet_tables.read_fleet_table(spark, f"{base}/tables", "daily_summary")
+
+
+def refresh_alerts_table(spark: SparkSession, source_dir: str, after_seq: int | None = None,
+                         after_resolution: int | None = None) -> DataFrame:
+    """Build the alerts table from the readings landed up to ``after_seq`` and
+    the operator actions up to ``after_resolution`` (nine tenths of each by
+    default), then bring it up to date."""
+    use_utc(spark)
+    log, resolutions = read_readings(spark, source_dir), read_resolutions(spark, source_dir)
+    if after_seq is None:
+        after_seq = int((log.agg(F.max("ingest_seq")).first()[0] or 0) * 0.9)
+    if after_resolution is None:
+        after_resolution = int((resolutions.agg(F.max("resolution_id")).first()[0] or 0) * 0.9)
+    table = work_dir(spark, "alerts")
+    update_alerts(spark, table, log.where(F.col("ingest_seq") <= after_seq),
+                  resolutions.where(F.col("resolution_id") <= after_resolution))
+    return update_alerts(spark, table, log, resolutions)
+
+
+def read_alerts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The alerts table, for lookup by vehicle, type and severity."""
+    stored = store.read_keyed(spark, table, ["alert_id"], [F.desc("batch")])
+    return stored.where("raised").select("alert_id", "vehicle_id", "alert_type", "alert_message", "severity",
+                                         "timestamp", "resolved")
+
+
+def update_alerts(spark: SparkSession, table: str, log: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Merge into the alerts table what readings and operator actions beyond the
+    highest ids merged so far change; without any, the table stays as it is."""
+    commit = store.last_commit(spark, table)
+    seq, action = 0, 0
+    if commit is not None:
+        seq = commit["watermark"]
+        action = store.read_batches(spark, table).agg(F.max("resolutions_through")).first()[0] or 0
+    last_seq = log.agg(F.max("ingest_seq")).first()[0] or 0
+    last_action = resolutions.agg(F.max("resolution_id")).first()[0] or 0
+    through = F.lit(last_action).cast("long").alias("resolutions_through")
+    if commit is not None and last_action > action:
+        # Stored alerts that a new action closes.
+        fresh = resolutions.where(F.col("resolution_id") > action)
+        closed = mark_resolved(read_alerts_table(spark, table).where(~F.col("resolved")), fresh).where("resolved")
+        store.append_batch(spark, table, closed.select("*", F.lit(True).alias("raised"), through))
+    if commit is None or last_seq > seq:
+        changed = refresh_alerts(log, log.where(F.col("ingest_seq") > seq) if commit else log)
+        store.append_batch(spark, table, mark_resolved(changed, resolutions).select("*", through), watermark=last_seq)
+    return read_alerts_table(spark, table)

@@ -8,8 +8,7 @@ when a one-row commit record naming that folder is appended to
 row that wins the table's order (for example the record stored last, or the
 newest batch), so a load costs only its own rows instead of rewriting the
 table. A folder written by a failed attempt is never committed, never read and
-never overwritten. ``compact`` folds the batches into one base batch; later
-readers start from it. A commit record can carry a ``watermark`` (for example the
+never overwritten. A commit record can carry a ``watermark`` (for example the
 highest ingest sequence merged) so that an incremental job resumes where the
 last commit left off.
 """
@@ -98,13 +97,6 @@ def upsert(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str],
     return read_keyed(spark, table, key, order, rows.schema)
 
 
-def compact(spark: SparkSession, table: str, key: Sequence[str], order: Sequence[Column | str],
-            schema: T.StructType | None = None) -> int:
-    """Fold all committed batches into one base batch."""
-    merged = read_keyed(spark, table, key, order, schema)
-    return append_batch(spark, table, merged, base=True)
-
-
 def write_compacted(df: DataFrame, path: str, time_col: str = "event_time",
                     date_col: str = "event_date", key_col: str = "vehicle_id") -> None:
     """Lay out readings for lookup by vehicle and time: one folder per UTC

@@ -7,8 +7,6 @@ a file-name filter. Online, the same columns come from Kafka.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +16,7 @@ from fleetpulse.sources.tables import SCHEMAS
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.isdir(path.replace("file://", "").replace("file:", ""))
+    """Asks the file system that Spark itself reads ``path`` from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -87,16 +84,26 @@ def publish_routed(routed: DataFrame, path: str | None = None,
         out.write.mode("append").partitionBy("topic").parquet(path)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query ends; when one fails, stop the others and
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until every query ends; as soon as one fails, stop the others and
     raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running := [query for query in queries if query.isActive]:
+            for query in running:
+                query.awaitTermination(poll_seconds / len(running))
+            _raise_failure(queries)
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        _stop(queries)
+    _raise_failure(queries)
+
+
+def _stop(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
+
+
+def _raise_failure(queries: list[StreamingQuery]) -> None:
     for query in queries:
         error = query.exception()
         if error is not None:
@@ -113,10 +120,5 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery], poll_seconds:
                 if query.awaitTermination(poll_seconds / len(queries)):
                     break
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
-    for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise error
+        _stop(queries)
+    _raise_failure(queries)

@@ -77,12 +77,22 @@ READING_FIELDS = ("vehicle_id", "vehicle_type", "timestamp", "latitude", "longit
 TELEMETRY_COLUMNS = ("vehicle_id", "timestamp", "latitude", "longitude", "speed",
                      "engine_temp", "fuel_level")
 
+# Named areas, outlined by their corners in order.
+AREAS_SCHEMA = T.StructType([
+    T.StructField("area_id", T.LongType()),
+    T.StructField("area_name", T.StringType()),
+    T.StructField("area_kind", T.StringType()),
+    T.StructField("boundary", T.ArrayType(T.StructType([
+        T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]))),
+])
+
 SCHEMAS = {
     "vehicle_readings": READINGS_SCHEMA,
     "device_messages": DEVICE_MESSAGES_SCHEMA,
     "telemetry_records": STREAM_RECORDS_SCHEMA,
     "vehicle_registry": REGISTRY_SCHEMA,
     "alert_resolutions": RESOLUTIONS_SCHEMA,
+    "fleet_areas": AREAS_SCHEMA,
 }
 
 
@@ -116,3 +126,7 @@ def read_device_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_stream_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "telemetry_records")
+
+
+def read_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "fleet_areas")

@@ -16,17 +16,19 @@ from fleetpulse.streaming.common import batch_folder, with_trigger
 
 def start_telemetry_ingest(records: DataFrame, table_path: str, checkpoint_dir: str,
                            quarantine_path: str | None = None, trigger: str | None = "10 seconds",
-                           preview_rows: int | None = 5) -> list[StreamingQuery]:
+                           preview_rows: int | None = 5, table_format: str = "parquet",
+                           table_options: dict[str, str] | None = None) -> list[StreamingQuery]:
     """Parse a stream of telemetry records and append typed readings to the
     table at ``table_path``; records whose value is not a JSON object go to
     ``quarantine_path``; optionally show ``preview_rows`` untruncated rows of
     each micro-batch on the console. One query and checkpoint per sink; run
     them with ``sources.streams.await_any`` so that every sink stops when one
-    of them fails."""
+    of them fails. ``table_format`` and ``table_options`` choose another sink
+    for the table, such as a database connector, which may ignore the path."""
     queries = []
     parsed = rec.parse_stream_records(records)
-    table = (parsed.writeStream.format("parquet").outputMode("append")
-             .option("path", table_path)
+    table = (parsed.writeStream.format(table_format).outputMode("append")
+             .option("path", table_path).options(**(table_options or {}))
              .option("checkpointLocation", f"{checkpoint_dir}/table"))
     queries.append(with_trigger(table, trigger).start())
     if quarantine_path:
@@ -47,16 +49,20 @@ def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def _split_messages(batch: DataFrame, quarantine_path: str, log_path: str, batch_id: int) -> None:
+def split_messages(batch: DataFrame, quarantine_path: str, log_path: str, batch_id: int) -> str:
+    """Write a micro-batch's rejected messages to quarantine and its readings
+    to the log, and return the folder of the readings."""
+    folder = batch_folder(log_path, batch_id)
     classified = routing.classify(batch).persist()
     try:
         routing.quarantine(classified).write.parquet(batch_folder(quarantine_path, batch_id))
         accepted = classified.where(F.col("reject_reason").isNull()
                                     & (F.col("_stream") == routing.TELEMETRY_STREAM))
         (accepted.select("recv_seq", "received_at", *routing.reading_columns(F.col("_doc")))
-         .write.parquet(batch_folder(log_path, batch_id)))
+         .write.parquet(folder))
     finally:
         classified.unpersist()
+    return folder
 
 
 def start_message_ingest(messages: DataFrame, log_path: str, quarantine_path: str,
@@ -68,7 +74,7 @@ def start_message_ingest(messages: DataFrame, log_path: str, quarantine_path: st
     quarantine readers keep one row per message, so nothing is lost or
     repeated."""
     writer = (messages.writeStream
-              .foreachBatch(lambda df, bid: _split_messages(df, quarantine_path, log_path, bid))
+              .foreachBatch(lambda df, bid: split_messages(df, quarantine_path, log_path, bid))
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, trigger).start()
 
@@ -92,8 +98,11 @@ def start_bridge(messages: DataFrame, sink_path: str, checkpoint_dir: str,
                  trigger: str | None = "10 seconds", kafka_servers: str | None = None) -> StreamingQuery:
     """Route a message stream continuously. With ``kafka_servers`` each value
     is published to its topic keyed by vehicle; otherwise the routed records
-    are written to ``sink_path`` in one folder per topic."""
-    routed = routing.bridge_route_messages(messages)
+    are written to ``sink_path`` in one folder per topic. Each progress report
+    of the query counts the messages ``received`` and ``routed``."""
+    received = messages.observe("received", F.count(F.lit(1)).alias("messages"))
+    routed = (routing.bridge_route_messages(received)
+              .observe("routed", F.count(F.lit(1)).alias("messages")))
     if kafka_servers:
         out = (routed.select("topic", F.col("key").cast("binary").alias("key"),
                              F.col("value").cast("binary").alias("value"))
@@ -103,3 +112,13 @@ def start_bridge(messages: DataFrame, sink_path: str, checkpoint_dir: str,
         out = (routed.writeStream.format("parquet").partitionBy("topic")
                .option("path", sink_path).option("checkpointLocation", checkpoint_dir))
     return with_trigger(out, trigger).start()
+
+
+def bridge_totals(query: StreamingQuery) -> dict[str, int]:
+    """Messages received, routed and dropped over the query's recent micro-batches."""
+    seen = {"received": 0, "routed": 0}
+    for progress in query.recentProgress:
+        for name in seen:
+            if name in progress.observedMetrics:
+                seen[name] += progress.observedMetrics[name]["messages"]
+    return {**seen, "dropped": seen["received"] - seen["routed"]}

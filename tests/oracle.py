@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("vehicle_readings", "device_messages", "telemetry_records",
-          "vehicle_registry", "alert_resolutions")
+          "vehicle_registry", "alert_resolutions", "fleet_areas")
 
 
 def duckdb_rows(source_dir: str, sql: str):

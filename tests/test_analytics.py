@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetpulse.operators import alerts, motion, quality, registry, rollups
+from fleetpulse.operators import alerts, areas, device_reports, motion, quality, registry, rollups
 from fleetpulse.plans import analytics as jobs
 from tests.oracle import assert_same_rows
 
@@ -37,6 +37,11 @@ CASES = [
     (jobs.late_arrival_report, quality.LATE_ARRIVAL_REPORT_SQL, False),
     (jobs.ingest_quality_report, quality.INGEST_QUALITY_REPORT_SQL, False),
     (jobs.ingest_lag, quality.INGEST_LAG_SQL, False),
+    (jobs.alert_episodes, alerts.ALERT_EPISODES_SQL, False),
+    (jobs.geofence_dwell, areas.GEOFENCE_DWELL_SQL, False),
+    (jobs.device_alert_context, device_reports.DEVICE_ALERT_CONTEXT_SQL, False),
+    (jobs.fault_code_history, device_reports.FAULT_CODE_HISTORY_SQL, False),
+    (jobs.payload_field_report, device_reports.PAYLOAD_FIELD_REPORT_SQL, False),
 ]
 
 

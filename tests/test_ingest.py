@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import records, routing
+from fleetpulse.operators.alerts import ALERTS_TABLE_SQL
 from fleetpulse.operators.motion import VEHICLE_METRICS_HOURLY_SQL
+from fleetpulse.operators.rollups import MESSAGES_DAILY_SUMMARY_SQL
 from fleetpulse.plans import ingest as jobs
 from fleetpulse.sources import store
 from fleetpulse.sources.tables import read_device_messages, read_stream_records
@@ -24,6 +26,8 @@ CASES = [
     (jobs.compact_telemetry_table, jobs.COMPACTED_READINGS_SQL),
     (jobs.archive_readings_jsonl, jobs.ARCHIVED_READINGS_SQL),
     (jobs.refresh_hourly_metrics, VEHICLE_METRICS_HOURLY_SQL),
+    (jobs.refresh_alerts_table, ALERTS_TABLE_SQL),
+    (jobs.populate_fleet_tables, MESSAGES_DAILY_SUMMARY_SQL),
 ]
 
 
@@ -160,11 +164,6 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir, scratch):
     again = jobs.upsert_records(spark, f"{scratch}/t2", recs)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
     assert store.last_commit(spark, f"{scratch}/t2")["batch"] == 3
-    store.compact(spark, f"{scratch}/t2", ["vehicle_id", "timestamp"],
-                  [F.desc(c) for c in records.STORE_ORDER])
-    compacted = store.read_keyed(spark, f"{scratch}/t2", ["vehicle_id", "timestamp"],
-                                 [F.desc(c) for c in records.STORE_ORDER])
-    assert sorted(map(tuple, compacted.select(*records.STORED_KEYS).collect()), key=repr) == expected
 
 
 def test_refresh_twice_changes_nothing(spark, data_dir):
@@ -188,16 +187,24 @@ def test_compacted_reads_prune_dates(spark, data_dir, capsys):
     assert {r.event_date.isoformat() for r in ranged.select("event_date").distinct().collect()} == {"2026-03-03"}
 
 
-def test_bridge_counts_add_up(spark, data_dir):
+def test_rejected_messages_are_quarantined(spark, data_dir):
+    out = jobs.validate_messages(spark, f"{data_dir}/sf0.01")
+    path = out.inputFiles()[0].split("/accepted=")[0]
     messages = read_device_messages(spark, f"{data_dir}/sf0.01")
-    counts = routing.bridge_counts(messages).first()
-    assert counts.received == messages.count()
-    assert counts.routed + counts.dropped == counts.received
-    assert counts.routed == routing.bridge_route_messages(messages).count()
+    stored = spark.read.parquet(path)
+    assert stored.where("NOT accepted AND reject_reason IS NULL OR accepted AND reject_reason IS NOT NULL").count() == 0
+    assert stored.select(messages.columns).exceptAll(messages).count() == 0
+    assert stored.count() == messages.count()
 
 
-def test_load_report_counts(spark, data_dir):
-    recs = read_stream_records(spark, f"{data_dir}/sf0.01")
-    report = records.load_report(recs).first()
-    assert report.records == recs.count() == report.loaded + report.skipped
-    assert report.loaded == records.loaded_rows(recs).count()
+def test_counts_are_logged(spark, data_dir, caplog):
+    source = f"{data_dir}/sf0.01"
+    with caplog.at_level("INFO", logger="fleetpulse"):
+        routed = jobs.bridge_route_messages(spark, source).count()
+        jobs.load_telemetry_upsert(spark, source)
+    received = read_device_messages(spark, source).count()
+    loaded = records.loaded_rows(read_stream_records(spark, source)).count()
+    skipped = read_stream_records(spark, source).count() - loaded
+    assert [r.args for r in caplog.records if r.name.startswith("fleetpulse")] == [
+        {"received": received, "routed": routed, "dropped": received - routed},
+        {"loaded": loaded, "skipped": skipped}]
