@@ -25,6 +25,7 @@ from fleetpulse.functions import rules
 from fleetpulse.functions.time import bucket_index
 from fleetpulse.operators.dedup import READING_KEY, current_readings
 from fleetpulse.operators.motion import vehicle_metrics_hourly
+from fleetpulse.operators.sequence import sliced_readings
 
 HOUR = "1 hour"
 
@@ -60,7 +61,7 @@ def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
     scoped_log = log.join(context, on=[log["vehicle_id"] == context["_vehicle"],
                                        bucket_index(log["event_time"], HOUR) == context["_hour"]],
                           how="left_semi")
-    recomputed = vehicle_metrics_hourly(current_readings(scoped_log))
+    recomputed = vehicle_metrics_hourly(sliced_readings(scoped_log))
     return (recomputed.withColumn("_hour", bucket_index("hour", HOUR))
             .join(affected, on=["vehicle_id", "_hour"], how="left_semi").drop("_hour"))
 

@@ -17,7 +17,7 @@ from fleetpulse.functions.geo import has_fix, haversine_km, micro_degrees
 from fleetpulse.functions.time import (bucket_index_start, bucket_start, micros_between, to_micros)
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.selection import newest
-from fleetpulse.operators.sequence import merge_runs, with_previous
+from fleetpulse.operators.sequence import merge_runs, select_sliced, with_previous
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
 _TS = "timezone('UTC', event_time)"
@@ -61,11 +61,11 @@ def segment_distance(readings: DataFrame, method: str = "speed", max_gap="1 hour
     """Per reading, km travelled since the vehicle's previous reading; never
     negative (a negative speed reading counts as standing still)."""
     if method == "speed":
-        seq = with_previous(readings.select("vehicle_id", "event_time", "speed"), ["speed"],
+        seq = with_previous(select_sliced(readings, "vehicle_id", "event_time", "speed"), ["speed"],
                             split=split)
         km = F.greatest(speed_km(max_gap), F.lit(0.0))
     elif method == "gps":
-        seq = with_previous(readings.select("vehicle_id", "event_time", "latitude", "longitude"),
+        seq = with_previous(select_sliced(readings, "vehicle_id", "event_time", "latitude", "longitude"),
                             ["latitude", "longitude"], split=split)
         km = gps_km(max_gap)
     else:
@@ -94,7 +94,7 @@ def fuel_consumption(readings: DataFrame, bucket="1 day", max_gap="1 hour",
                      split="1 hour") -> DataFrame:
     """Fuel used (drops only, refuels ignored) and km per vehicle and bucket,
     over segments no longer than ``max_gap``; and fuel per 100 km."""
-    seq = with_previous(readings.select("vehicle_id", "event_time", "speed", "fuel_level"),
+    seq = with_previous(select_sliced(readings, "vehicle_id", "event_time", "speed", "fuel_level"),
                         ["speed", "fuel_level"], split=split)
     segments = seq.where(within_gap(max_gap)).select(
         "vehicle_id", bucket_start("event_time", bucket).alias("bucket_start"),
@@ -119,8 +119,8 @@ FROM (SELECT vehicle_id, date_trunc('day', {_TS}) AS bucket_start,
 def refuel_events(readings: DataFrame, min_rise: float = 20.0, split="1 hour") -> DataFrame:
     """Rises of at least ``min_rise`` points between consecutive readings with
     a known fuel level."""
-    known = readings.where(F.col("fuel_level").isNotNull()).select(
-        "vehicle_id", "event_time", "fuel_level")
+    known = select_sliced(
+        readings.where(F.col("fuel_level").isNotNull()), "vehicle_id", "event_time", "fuel_level")
     seq = with_previous(known, ["fuel_level"], split=split)
     rise = F.col("fuel_level") - F.col("prev_fuel_level")
     return (seq.where(rise >= F.lit(float(min_rise)))
@@ -143,8 +143,8 @@ def interpolate_positions(readings: DataFrame, step="1 minute", max_gap="1 hour"
     """Each track resampled to the epoch-aligned ``step`` grid: for consecutive
     fixes a, b no more than ``max_gap`` apart, every grid time a <= g < b gets
     the position linearly between them."""
-    fixes = readings.where(has_fix(F.col("latitude"), F.col("longitude"))).select(
-        "vehicle_id", "event_time", "latitude", "longitude")
+    fixes = select_sliced(
+        readings.where(has_fix(F.col("latitude"), F.col("longitude"))), "vehicle_id", "event_time", "latitude", "longitude")
     seq = with_previous(fixes, ["latitude", "longitude"], split=split).where(within_gap(max_gap))
     step_us = to_micros(step)
     a_us = F.unix_micros("prev_event_time")
@@ -234,10 +234,9 @@ FROM latest"""
 
 def vehicle_metrics_hourly(readings: DataFrame, max_gap="1 hour") -> DataFrame:
     """Hourly per-vehicle statistics with the distance of segments ending in
-    the hour (a negative speed counts as standing still). Pairing is sliced by the same hour, so the aggregation reuses
-    the pairing's partitioning instead of shuffling again."""
+    the hour (a negative speed counts as standing still)."""
     cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
-    seq = with_previous(readings.select(*cols), ["speed"], split="1 hour")
+    seq = with_previous(select_sliced(readings, *cols), ["speed"], split="1 hour")
     return (seq.groupBy("vehicle_id", "_slice")
             .agg(F.avg("speed").alias("avg_speed"), F.max("speed").alias("max_speed"),
                  F.min("speed").alias("min_speed"), F.avg("engine_temp").alias("avg_engine_temp"),
@@ -265,7 +264,7 @@ def vehicle_trips(readings: DataFrame, max_gap="1 hour", split="1 hour") -> Data
     than ``max_gap``. One row per trip with its first and last reading time,
     readings, km and fuel used (segments inside the trip), top and mean speed."""
     cols = ["vehicle_id", "event_time", "speed", "fuel_level"]
-    seq = with_previous(readings.select(*cols), ["speed", "fuel_level"], split=split)
+    seq = with_previous(select_sliced(readings, *cols), ["speed", "fuel_level"], split=split)
     trips = merge_runs(
         seq, starts=~within_gap(max_gap),
         pieces=[F.max("event_time").alias("_last"), F.count("*").alias("_n"),
@@ -295,7 +294,7 @@ def odometer_anomalies(readings: DataFrame, max_speed_kmh: float = 200.0, tolera
     """Odometer readings that run backwards or advance further than
     ``max_speed_kmh`` allows over the time since the vehicle's previous
     reading with an odometer (plus ``tolerance_km`` for whole-km rounding)."""
-    known = readings.where(F.col("odometer").isNotNull()).select("vehicle_id", "event_time", "odometer")
+    known = select_sliced(readings.where(F.col("odometer").isNotNull()), "vehicle_id", "event_time", "odometer")
     seq = with_previous(known, ["odometer"], split=split)
     delta = (F.col("odometer") - F.col("prev_odometer")).cast("long")
     hours = gap_micros() / F.lit(float(_HOUR_US))

@@ -19,6 +19,9 @@ vehicle *and* a time slice (default one hour):
 Both branches keep every input column, so Spark runs the shuffle that feeds
 the slice window once and reuses it. Rows per task are bounded by one
 vehicle's readings in one slice, plus two rows per slice in step 2.
+
+``sliced_readings`` deduplicates the landed log in the same partitions and
+order, so a movement report shuffles the log once for both steps.
 """
 
 from __future__ import annotations
@@ -29,10 +32,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.time import bucket_index
+from fleetpulse.operators.dedup import keep_last
 
 SLICE_COLUMN = "_slice"
 
 
+def sliced_readings(log: DataFrame) -> DataFrame:
+    """The telemetry table over a landed log, dealt out by vehicle and hour,
+    with the hour in ``_slice``."""
+    sliced = log.withColumn(SLICE_COLUMN, bucket_index("event_time", "1 hour"))
+    return keep_last(sliced.repartition("vehicle_id", SLICE_COLUMN), ["vehicle_id", SLICE_COLUMN, "event_time"],
+                     [F.desc("ingest_seq")])
+
+
+def select_sliced(readings: DataFrame, *columns: str) -> DataFrame:
+    """These columns, and the slice of readings that have one."""
+    return readings.select(*columns, *[c for c in readings.columns if c == SLICE_COLUMN])
+
+
 def with_previous(df: DataFrame, columns: Sequence[str], key: str | Sequence[str] = "vehicle_id",
                   order: str = "event_time", split="1 hour",
                   prefix: str = "prev_") -> DataFrame:
@@ -40,11 +57,12 @@ def with_previous(df: DataFrame, columns: Sequence[str], key: str | Sequence[str
     of the previous row of the same ``key`` by ``order`` (NULL for the first).
 
     ``order`` must be unique within a key and never NULL. The result keeps the
-    slice index in ``_slice`` (the epoch-aligned ``split`` bucket of ``order``).
+    slice index in ``_slice`` (the epoch-aligned ``split`` bucket of ``order``);
+    rows from ``sliced_readings`` keep the one they have.
     """
     key = [key] if isinstance(key, str) else list(key)
     carried = [order, *columns]
-    sliced = df.withColumn(SLICE_COLUMN, bucket_index(order, split))
+    sliced = df if SLICE_COLUMN in df.columns else df.withColumn(SLICE_COLUMN, bucket_index(order, split))
     base = sliced.columns
 
     w = Window.partitionBy(*key, SLICE_COLUMN).orderBy(order)

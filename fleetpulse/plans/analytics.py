@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import alerts, areas, device_reports, motion, quality, registry, rollups, temperature
-from fleetpulse.plans.common import readings
+from fleetpulse.plans.common import readings, readings_in_sequence
 from fleetpulse.session import materialize, use_utc, work_dir
 from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
                                        read_resolutions)
@@ -17,31 +17,31 @@ def _log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vehicle_metrics_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.vehicle_metrics_hourly(readings(spark, source_dir))
+    return motion.vehicle_metrics_hourly(readings_in_sequence(spark, source_dir))
 
 
 def segment_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.segment_distance(readings(spark, source_dir))
+    return motion.segment_distance(readings_in_sequence(spark, source_dir))
 
 
 def fuel_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.fuel_consumption(readings(spark, source_dir))
+    return motion.fuel_consumption(readings_in_sequence(spark, source_dir))
 
 
 def refuel_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.refuel_events(readings(spark, source_dir))
+    return motion.refuel_events(readings_in_sequence(spark, source_dir))
 
 
 def interpolate_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.interpolate_positions(readings(spark, source_dir))
+    return motion.interpolate_positions(readings_in_sequence(spark, source_dir))
 
 
 def vehicle_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.vehicle_trips(readings(spark, source_dir))
+    return motion.vehicle_trips(readings_in_sequence(spark, source_dir))
 
 
 def odometer_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return motion.odometer_anomalies(readings(spark, source_dir))
+    return motion.odometer_anomalies(readings_in_sequence(spark, source_dir))
 
 
 def location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

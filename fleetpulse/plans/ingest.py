@@ -17,6 +17,7 @@ from fleetpulse.operators import routing
 from fleetpulse.operators.dedup import current_readings
 from fleetpulse.operators.incremental import mark_resolved, refresh_alerts, refresh_vehicle_hours
 from fleetpulse.operators.motion import vehicle_metrics_hourly
+from fleetpulse.operators.sequence import sliced_readings
 from fleetpulse.session import use_utc, work_dir
 from fleetpulse.sources import store
 from fleetpulse.sources.streams import await_all, stream_table
@@ -144,7 +145,7 @@ def refresh_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     top = log.agg(F.max("ingest_seq")).first()[0] or 0
     after_seq = int(top * 0.9)
     table = work_dir(spark, "hourly-metrics")
-    base = vehicle_metrics_hourly(current_readings(log.where(F.col("ingest_seq") <= after_seq)))
+    base = vehicle_metrics_hourly(sliced_readings(log.where(F.col("ingest_seq") <= after_seq)))
     store.append_batch(spark, table, base, watermark=after_seq, base=True)
     return refresh_hourly_table(spark, table, log)
 

@@ -16,6 +16,8 @@ from fleetpulse.functions.time import interval_text
 from fleetpulse.operators.dedup import keep_last
 from fleetpulse.streaming.common import batch_writer, with_trigger
 
+#: A window's vehicles are counted in so many parts, each a state row of its own.
+FLEET_PARTS = 64
 STATUS_COLUMNS = ("latitude", "longitude", "speed", "engine_temp", "fuel_level")
 
 
@@ -74,13 +76,16 @@ def start_active_vehicles(readings: DataFrame, table_path: str, checkpoint_dir:
                           size="10 minutes", slide="5 minutes", trigger: str | None = "10 seconds",
                           late_limit=None) -> StreamingQuery:
     """Distinct reporting vehicles per sliding window, updated as rows land.
+    Each window's vehicles are dealt over ``FLEET_PARTS`` parts by hash, so no
+    state row holds the whole fleet; the counts are added up on read.
     Without ``late_limit`` every row counts however late (window state is
     kept); with it, windows older than the watermark are dropped from state."""
     src = readings if late_limit is None else readings.withWatermark("event_time", interval_text(late_limit))
-    counts = (src.groupBy(F.window("event_time", interval_text(size), interval_text(slide)))
+    part = F.pmod(F.xxhash64("vehicle_id"), F.lit(FLEET_PARTS)).cast("int").alias("part")
+    counts = (src.groupBy(F.window("event_time", interval_text(size), interval_text(slide)), part)
               .agg(F.size(F.collect_set("vehicle_id")).cast("long").alias("active_vehicles")))
     flat = counts.select(F.col("window.start").alias("window_start"),
-                         F.col("window.end").alias("window_end"), "active_vehicles")
+                         F.col("window.end").alias("window_end"), "part", "active_vehicles")
     writer = (flat.writeStream.outputMode("update")
               .foreachBatch(batch_writer(table_path))
               .option("checkpointLocation", checkpoint_dir))
@@ -88,10 +93,10 @@ def start_active_vehicles(readings: DataFrame, table_path: str, checkpoint_dir:
 
 
 def read_active_vehicles(spark: SparkSession, table_path: str) -> DataFrame:
-    """Window counts: the last published count of each window."""
+    """Window counts: the last published counts of each window's parts, added up."""
     updates = spark.read.parquet(table_path)
-    return (keep_last(updates, ["window_start"], [F.desc("batch_id"), F.asc("attempt")])
-            .select("window_start", "window_end", "active_vehicles"))
+    return (keep_last(updates, ["window_start", "part"], [F.desc("batch_id"), F.asc("attempt")])
+            .groupBy("window_start", "window_end").agg(F.sum("active_vehicles").alias("active_vehicles")))
 
 
 # Final results of the live views in DuckDB SQL over the landed log.

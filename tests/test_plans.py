@@ -46,6 +46,15 @@ def test_no_python_per_row(spark, data_dir, capsys, job):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("job", [analytics.vehicle_metrics_hourly, analytics.segment_distance, analytics.refuel_events])
+def test_deduplication_and_pairing_share_one_shuffle(spark, data_dir, capsys, job):
+    """In each branch the log is dealt out once; only slice edges are dealt again, by vehicle alone."""
+    plan = plan_text(job(spark, f"{data_dir}/sf0.01"), capsys)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\), REPARTITION_BY_COL", plan)
+    assert len(keys) == 2 and all("_slice" in k for k in keys)
+    assert not re.search(r"hashpartitioning\([^)]*event_time", plan)
+
+
 def test_pairing_reuses_its_shuffle(spark, data_dir, capsys):
     df = analytics.vehicle_metrics_hourly(spark, f"{data_dir}/sf0.01")
     df.collect()
