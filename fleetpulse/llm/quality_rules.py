@@ -2,8 +2,9 @@
 
 Fixed cutoffs reject good tables, code or poetry and pass junk where everything
 is short. Here a quantile sketch of every measure is built per language and
-source (sketches of parts merge into the sketch of the whole), and a document
-fails if a measure lies far above what is usual in its own group.
+source, and a document fails if a measure lies far above what is usual in its
+own group. The sketches merge into one per language and one of the whole corpus,
+which judge small groups and hold back groups that are mostly junk.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ from fleetpulse.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
 REPEAT_WIDTH = 8
-#: Measures per document, and how far apart a group's quartiles are taken to be at least.
+#: Groups and languages of fewer documents have no limits of their own.
+LEAST_DOCUMENTS = 20
+#: Measures per document; how far a group's median and lower quartile are taken to be apart at least; and by how much the
+#: limit of a source may exceed its language's, and that of a language the corpus's. Word length is a language's own matter.
 MEASURES = {
-    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.01),
-    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.03),
-    "word_length": ("word_chars / greatest(n_words, 1)", 0.5),
-    "dup_line_share": ("n_dup_lines / greatest(n_words, 1)", 0.01),
+    "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.005, 0.2, 0.2),
+    "capital_share": ("n_capitals / greatest(word_chars, 1)", 0.005, 0.2, 0.2),
+    "word_length": ("word_chars / greatest(n_words, 1)", 0.25, 3.0, float("inf")),
+    "dup_line_share": ("n_dup_lines / greatest(n_words, 1)", 0.005, 0.1, 0.1),
 }
 
 
@@ -79,32 +83,62 @@ def text_counts(text: str | Column) -> Column:
     return F.arrow_udf(_counts, "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">")(text)
 
 
-def apply_rules(documents: DataFrame, reach: float = 8.0, sketch_size: int = 400) -> DataFrame:
+def _own_limits(sketches: DataFrame, keys: list[str], reach: float, level: str) -> DataFrame:
+    """The keys, and per measure the limit that each row's sketch sets by itself; null for too few documents."""
+    def limit(name: str, least: float) -> Column:
+        median, quartile = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, 0.25))
+        return median + reach * F.greatest(F.lit(least), median - quartile)
+
+    enough = F.lit(True) if level == "corpus" else F.kll_sketch_get_n_double("symbol_share") >= LEAST_DOCUMENTS
+    return sketches.select(*keys, *[F.when(enough, limit(name, least)).alias(f"{name}_{level}")
+                                    for name, (_, least, _, _) in MEASURES.items()])
+
+
+def group_limits(rows: DataFrame, reach: float, sketch_size: int) -> DataFrame:
+    """Per group of ``rows``, the largest value of each measure that passes, as ``<measure>_limit``."""
+    language = ["_lang", "_no_lang"]
+    group = [*language, "_source", "_no_source"]
+    # Grouped by a struct, so that the join gets exchanges of its own, which can be split at a hot source.
+    sketches = materialize(rows.groupBy(F.struct(*group).alias("_group")).agg(
+        *[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in MEASURES]).select("_group.*", *MEASURES))
+    merged = [F.kll_merge_agg_double(name, F.lit(sketch_size)).alias(name) for name in MEASURES]
+    languages = _own_limits(sketches.groupBy(*language).agg(*merged), language, reach, "language")
+    # With a key, an empty table has no sketch instead of an empty one.
+    corpus = _own_limits(sketches.groupBy(F.lit(0).alias("_all")).agg(*merged), [], reach, "corpus")
+
+    def limit(name: str, of_source: float, of_language: float) -> Column:
+        wider = F.col(f"{name}_corpus")
+        for level, excess in (("language", of_language), ("source", of_source)):
+            own = F.col(f"{name}_{level}")
+            wider = F.when(own.isNull(), wider).otherwise(F.least(own, wider + excess))
+        return wider.alias(f"{name}_limit")
+
+    return (_own_limits(sketches, group, reach, "source").join(languages, language).crossJoin(F.broadcast(corpus))
+            .select(*group, *[limit(name, *excess) for name, (_, _, *excess) in MEASURES.items()]))
+
+
+def apply_rules(documents: DataFrame, reach: float = 6.0, sketch_size: int = 400) -> DataFrame:
     """Counts, ``base_failed`` and ``kept`` of every document.
 
     ``base_failed`` holds for fewer than 20 words and for texts of which over
     30 in 100 words are repeated. Of the rest, a document is kept unless one of
-    ``MEASURES`` exceeds its group's upper quartile by more than ``reach``
-    times the distance between the quartiles. Documents of one language and
-    source form a group; null is a value like any other.
+    ``MEASURES`` exceeds its group's median by more than ``reach`` times the
+    distance from the lower quartile to the median; junk moves neither much
+    until it is half of the group. A group's limit exceeds that of its language
+    by a bounded amount only, so a source full of strong junk does not pass,
+    and groups under ``LEAST_DOCUMENTS`` take the language's limit. Documents
+    of one language and source form a group; null is a value like any other.
     """
     rows = materialize(documents.select("doc_id", "lang", "source", text_counts("text").alias("counts"))
                        .select("doc_id", "lang", "source", "counts.*"))
-    rows = rows.withColumns({name: F.expr(formula) for name, (formula, _) in MEASURES.items()})
+    rows = rows.withColumns({name: F.expr(formula) for name, (formula, *_) in MEASURES.items()})
     group = [F.coalesce(c, F.lit("")).alias(f"_{c}") for c in ("lang", "source")] + [
         F.col(c).isNull().alias(f"_no_{c}") for c in ("lang", "source")]
     keys = ["_lang", "_source", "_no_lang", "_no_source"]
     rows = rows.select("*", *group)
-    # Grouped by a struct, so that the join gets exchanges of its own, which can be split at a hot source.
-    sketches = rows.groupBy(F.struct(*keys).alias("_group")).agg(*[F.kll_sketch_agg_double(name, F.lit(sketch_size)).alias(name) for name in MEASURES])
-    limits = sketches.select("_group.*", *[
-        (F.kll_sketch_get_quantile_double(name, F.lit(0.75)) + reach * F.greatest(
-            F.lit(least), F.kll_sketch_get_quantile_double(name, F.lit(0.75))
-            - F.kll_sketch_get_quantile_double(name, F.lit(0.25)))).alias(f"{name}_limit")
-        for name, (_, least) in MEASURES.items()])
     usual = F.lit(True)
     for name in MEASURES:
         usual = usual & (F.col(name) <= F.col(f"{name}_limit"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (rows.join(limits, keys).withColumn("base_failed", failed)
+    return (rows.join(group_limits(rows, reach, sketch_size), keys).withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & usual).drop(*keys))

@@ -46,3 +46,17 @@ def test_counts_and_verdicts(spark):
     assert not kept[2000] and not kept[2003] and not kept[2001]
     assert all(kept[i] for i in range(1000, 1050))
     assert quality_rules.apply_rules(documents.limit(0)).collect() == []
+
+
+def test_junk_does_not_set_its_own_limit(spark):
+    """Made-up sources: a third of one is copies of a junk page, one is nothing else, and one has a single document."""
+    ship_package(spark)
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcde", k=draw.randint(2, 8))) for _ in range(300)]
+    prose = lambda: " ".join(draw.choices(vocabulary, k=80))
+    junk = prose().replace(" ", "$$$ ")
+    rows = [(i, prose(), "en", "hot") for i in range(200)] + [(1000 + i, junk, "en", "hot") for i in range(100)]
+    rows += [(2000 + i, junk, "en", "junk only") for i in range(30)] + [(3000, junk, "en", "single"), (3001, junk, "xx", "single")]
+    rows += [(4000, prose(), "en", "another"), (4001, prose(), "xx", "another")]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r["doc_id"] for r in found if r["kept"]} == {*range(200), 4000, 4001}
