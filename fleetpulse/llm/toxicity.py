@@ -84,31 +84,78 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
+def telling_pairs(at: np.ndarray, owners: np.ndarray, labels: np.ndarray, n_terms: int, seen: np.ndarray, toxic: np.ndarray,
+                  min_evidence: float, width: int = 512) -> np.ndarray:
+    """Whether each term has a partner beside which labels differ from what both terms say alone.
+
+    Two terms without an interaction add up their log odds. The evidence
+    against that is the log likelihood ratio of the labels of the texts that
+    hold both. Terms in too few toxic texts to reach ``min_evidence`` beside a
+    neutral partner are left out. Texts that hold both are counted by
+    multiplying blocks of ``width`` terms, so memory stays small.
+    """
+    found, share = np.zeros(n_terms, bool), np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
+    base = np.float32(np.log(share / (1 - share)))
+    able = np.flatnonzero(toxic >= min_evidence / -np.log(share))
+    odds = (np.log((toxic[able] + share) / (seen[able] - toxic[able] + 1 - share)) - base).astype(np.float32)
+    place = np.full(n_terms, -1)
+    place[able] = np.arange(len(able))
+    texts = np.argsort(np.argsort(-labels, kind="stable"))[owners]  # toxic texts first
+    n_toxic, column = int(labels.sum()), place[at]
+    order = np.argsort(column, kind="stable")
+    column, texts = column[order], texts[order]
+
+    def block(start: int) -> np.ndarray:
+        a, b = np.searchsorted(column, [start, min(start + width, len(able))])
+        held = np.zeros((len(labels), min(width, len(able) - start)), np.float32)
+        held[texts[a:b], column[a:b] - start] = 1
+        return held
+
+    for i in range(0, len(able), width):
+        left = block(i)
+        for j in range(i, len(able), width):
+            right = left if i == j else block(j)
+            hits = left[:n_toxic].T @ right[:n_toxic]
+            both = hits + left[n_toxic:].T @ right[n_toxic:]
+            expected = np.clip(sigmoid(odds[i:i + width, None] + odds[None, j:j + width] + base), 1e-6, 1 - 1e-6)
+            rate = np.clip(hits / np.maximum(both, 1), 1e-6, 1 - 1e-6)
+            evidence = hits * np.log(rate / expected) + (both - hits) * np.log((1 - rate) / (1 - expected))
+            telling = evidence >= min_evidence
+            if i == j:
+                np.fill_diagonal(telling, False)
+            found[able[i:i + width][telling.any(1)]] = True
+            found[able[j:j + width][telling.any(0)]] = True
+    return found
+
+
 def telling_terms(texts_terms: list[np.ndarray], labels: np.ndarray, min_texts: int, min_share: float,
-                  min_deviation: float) -> np.ndarray:
+                  min_deviation: float, min_evidence: float) -> np.ndarray:
     """Terms worth a weight, in order.
 
-    These are the common ones, in ``min_share`` of the texts or more, and rarer
+    These are the common ones, in ``min_share`` of the texts or more; rarer
     ones in at least ``min_texts`` texts whose labels are further from the mean
-    label than chance explains (``min_deviation`` standard deviations). The
-    rest, mostly names and misspellings, would only let the machine learn its
-    examples by heart.
+    label than chance explains (``min_deviation`` standard deviations); and
+    those that tell something beside another term, however neutral they are
+    alone. The rest, mostly names and misspellings, would only let the machine
+    learn its examples by heart.
     """
     flat = np.concatenate([*texts_terms, np.empty(0, np.int64)]).astype(np.int64)
     terms, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
-    toxic = np.bincount(at, np.repeat(labels, [len(x) for x in texts_terms]), len(terms))
+    owners = np.repeat(np.arange(len(labels)), [len(x) for x in texts_terms])
+    toxic = np.bincount(at, labels[owners], len(terms))
     share = labels.mean() if len(labels) else 0.5
     deviation = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    return terms[(seen >= min_share * len(labels)) | (seen >= min_texts) & (deviation >= min_deviation)]
+    return terms[(seen >= min_share * len(labels)) | (seen >= min_texts) & (deviation >= min_deviation)
+                 | telling_pairs(at, owners, labels, len(terms), seen, toxic, min_evidence)]
 
 
 def fit(texts_terms: list[np.ndarray], labels: np.ndarray, min_texts: int = 3, min_share: float = 0.1,
-        min_deviation: float = 5.0, rank: int = 4, steps: int = 3000, rate: float = 0.4, penalty: float = 5e-4,
-        seed: int = 7) -> FactorizationMachine:
+        min_deviation: float = 5.0, min_evidence: float = 20.0, rank: int = 4, steps: int = 3000, rate: float = 0.4,
+        penalty: float = 5e-4, seed: int = 7) -> FactorizationMachine:
     """Minimise the log loss over the telling terms and their pairs, with
     ``steps`` adaptive gradient steps, each over about 64 texts."""
     random = np.random.default_rng(seed)
-    terms = telling_terms(texts_terms, labels, min_texts, min_share, min_deviation)
+    terms = telling_terms(texts_terms, labels, min_texts, min_share, min_deviation, min_evidence)
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     model = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), rank)))
     places = [p[p >= 0] for p in map(model.known, texts_terms)]

@@ -71,3 +71,24 @@ def test_pairs_of_terms_count():
     places = [model.known(t) for t in texts[2000:]]
     margins = model.margins(np.repeat(np.arange(1000), [len(p) for p in places]), np.concatenate(places), 1000)
     assert ((margins > 0) == labels[2000:]).mean() > 0.95
+
+
+def test_rare_terms_that_are_neutral_alone_count_in_pairs():
+    """Two mentions (1, 2) and two ambiguous words (3, 4), each in under 5% of the texts, are toxic only as 1 with 3 and 2
+    with 4. Each is in toxic texts as often as any word, since an insult (5) makes other texts toxic."""
+    draw = np.random.default_rng(5)
+    texts, labels, paired = [], [], []
+    for kind in draw.choice(4, 9000, p=[0.06, 0.06, 0.3, 0.58]):
+        mention, word = draw.integers(1, 3), draw.integers(3, 5)
+        terms = ([mention, word], [draw.integers(1, 5)], [5], [])[kind]
+        texts.append(np.unique(np.r_[terms, 10 + (draw.pareto(0.7, 20) * 5).astype(int) % 3000]).astype(np.int64))
+        labels.append(float(kind == 2 or kind == 0 and word - mention == 2))
+        paired.append(kind < 2)
+    labels, paired = np.array(labels), np.array(paired)[6000:]
+    for term in range(1, 5):
+        has = np.array([term in t for t in texts])
+        assert has.mean() < 0.05 and abs(labels[has].mean() - labels.mean()) < 0.1
+    model = toxicity.fit(texts[:6000], labels[:6000])
+    places = [p[p >= 0] for p in map(model.known, texts[6000:])]
+    margins = model.margins(np.repeat(np.arange(3000), [len(p) for p in places]), np.concatenate(places), 3000)
+    assert ((margins > 0) == labels[6000:])[paired].mean() > 0.95
