@@ -3,8 +3,8 @@
 Ordinarily the best-scored merge is always applied, and a word always splits the
 same way. With dropout, some merges are skipped, so the same word appears in
 several segmentations, and models trained on it learn its parts too. Whether a
-merge is skipped follows from a hash keyed by a seed, so a rerun gives the same
-pieces. Every segmentation decodes to the same text.
+merge is skipped follows from a hash of a seed, the text and the word's place in
+it: each occurrence draws anew, and a rerun gives the same pieces. Every segmentation decodes to the same text.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import pieces
+from fleetpulse.llm.words import hash_strings, pieces
 
 SPACE = "▁"
 #: A space starts a new segment, and no piece reaches across its start.
@@ -120,12 +120,14 @@ class Subwords:
             propose(left)
         return [s for s in symbols if s >= 0]
 
-    def merge_all(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def merge_all(self, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float,
+                  applied: list[tuple[np.ndarray, ...]] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Merge many segments at once; equal to ``agenda`` on each.
 
         A candidate's turn is its rank and place. Each step applies the first
         candidate of every segment, and proposes merges with what it made.
-        Returns the symbols, and how many each segment has.
+        Returns the symbols, and how many each segment has. ``applied`` collects
+        the merges: their segments, the pieces made, and where these start.
         """
         owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         starts = (np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)).astype(np.int32)
@@ -154,6 +156,8 @@ class Subwords:
             done_owners.append(owners[~active])
             at = np.flatnonzero(active & (turns == np.repeat(best, sizes)))
             symbols[at] = self.by_rank[turns[at] >> 24]
+            if applied is not None:
+                applied.append((owners[at], symbols[at], starts[at]))
             active[at + 1] = False
             at = (np.cumsum(active) - 1)[at]
             symbols, owners, starts, turns = (x[active] for x in (symbols, owners, starts, turns))
@@ -165,33 +169,64 @@ class Subwords:
         order = np.argsort(of, kind="stable")
         return np.concatenate([*done_symbols, np.empty(0, np.int32)])[order].astype(np.int64), np.bincount(of, minlength=len(lengths))
 
-    def encode(self, texts: list[str | None], dropout: float, seed: int, variants: int) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all texts, and the number of ids of each text."""
+    def encode(self, texts: list[str | None], dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all texts, and the number of ids of each text.
+
+        Each different segment is merged once without dropout. That result
+        serves all occurrences that skip none of its merges; the others are
+        merged one by one.
+        """
         found = [SEGMENT.findall(" " + text) if text else [] for text in texts]
         counts = np.array([len(f) for f in found], np.int64)
         segments = pa.array([s for f in found for s in f], pa.string()).dictionary_encode()
-        # Occurrences take turns through the variants, so each segment is merged once per variant.
-        turn = np.arange(len(segments)) - np.repeat(np.cumsum(counts) - counts, counts)
-        turn = (turn + np.repeat([len(t or "") for t in texts], counts)) % variants
-        wanted, use = np.unique(segments.indices.to_numpy().astype(np.int64) * variants + turn, return_inverse=True)
-        names = segments.dictionary.to_pylist()
+        use, names = segments.indices.to_numpy().astype(np.int64), segments.dictionary.to_pylist()
         letters = self.characters[np.frombuffer("".join(names).encode("utf-32-le"), "<u4")]
         lengths = np.array([len(n) for n in names], np.int64)
-        which, keys = wanted // variants, _mixed(np.uint64(seed) + (wanted % variants).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        starts, sizes = (np.cumsum(lengths) - lengths)[which], lengths[which]
-        short = sizes <= LONG
-        symbols, merged_sizes = self.merge_all(runs(letters, starts[short], sizes[short]), sizes[short], keys[short], dropout)
-        long = [self.agenda(letters[s:s + n].tolist(), int(k), dropout) for s, n, k in zip(starts[~short], sizes[~short], keys[~short])]
-        at = np.empty(len(wanted), np.int64)
-        sizes = np.empty(len(wanted), np.int64)
-        at[short], sizes[short] = np.cumsum(merged_sizes) - merged_sizes, merged_sizes
-        sizes[~short] = [len(x) for x in long]
-        at[~short] = len(symbols) + np.cumsum(sizes[~short]) - sizes[~short]
-        symbols = np.concatenate([symbols, *[np.array(x, np.int64) for x in long]])
-        ids = runs(symbols, at[use], sizes[use])
-        owners = np.repeat(np.arange(len(texts)), np.bincount(np.repeat(np.arange(len(texts)), counts), sizes[use], len(texts)).astype(np.int64))
+        starts, short = np.cumsum(lengths) - lengths, lengths <= LONG
+        applied: list[tuple[np.ndarray, ...]] = []
+        plain = np.flatnonzero(short if dropout else lengths)
+        symbols, sizes = self._merged(letters, starts[plain], lengths[plain], np.zeros(len(plain), np.uint64), 0.0, applied)
+        at = np.zeros(len(names), np.int64)
+        at[plain] = np.arange(len(plain))
+        at = at[use]
+        if dropout and len(use):
+            place = np.arange(len(use)) - np.repeat(np.cumsum(counts) - counts, counts)
+            of_text = hash_strings(pa.array([t or "" for t in texts], pa.string())).astype(np.uint64)
+            keys = _mixed(np.repeat(_mixed(of_text + np.uint64(seed)), counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            again = np.flatnonzero(~short[use] | self._skips_any(applied, len(plain), at, keys, dropout))
+            more, more_sizes = self._merged(letters, starts[use[again]], lengths[use[again]], keys[again], dropout)
+            at[again] = len(sizes) + np.arange(len(again))
+            symbols, sizes = np.concatenate([symbols, more]), np.concatenate([sizes, more_sizes])
+        ids = runs(symbols, (np.cumsum(sizes) - sizes)[at], sizes[at])
+        owners = np.repeat(np.repeat(np.arange(len(texts)), counts), sizes[at])
         return self._with_bytes(ids, owners, len(texts))
 
+    def _merged(self, letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float,
+                applied: list[tuple[np.ndarray, ...]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the segments at these places of ``letters``, long ones with the agenda; as ``merge_all``."""
+        short = lengths <= LONG
+        # Without long segments, the numbers in ``applied`` are those of the segments.
+        symbols, merged = self.merge_all(runs(letters, starts[short], lengths[short]), lengths[short], keys[short], dropout, applied)
+        if short.all():
+            return symbols, merged
+        long = [self.agenda(letters[s:s + n].tolist(), int(k), dropout) for s, n, k in zip(starts[~short], lengths[~short], keys[~short])]
+        sizes, begin = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        sizes[short], sizes[~short] = merged, [len(x) for x in long]
+        begin[short] = np.cumsum(merged) - merged
+        begin[~short] = len(symbols) + np.cumsum(sizes[~short]) - sizes[~short]
+        return runs(np.concatenate([symbols, *[np.array(x, np.int64) for x in long]]), begin, sizes), sizes
+
+    def _skips_any(self, applied: list[tuple[np.ndarray, ...]], n_segments: int, at: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+        """Whether each occurrence, of segment ``at`` and with its own key, skips one of the segment's merges."""
+        if not applied:
+            return np.zeros(len(at), bool)
+        segments, merged, starts = (np.concatenate(x) for x in zip(*applied))
+        order = np.argsort(segments, kind="stable")
+        times = np.bincount(segments, minlength=n_segments)
+        first, times = (np.cumsum(times) - times)[at], times[at]
+        skipped = self.skipped(runs(merged[order], first, times), runs(starts[order], first, times), np.repeat(keys, times), dropout)
+        return np.bincount(np.repeat(np.arange(len(at)), times)[skipped], minlength=len(at)) > 0
+
     def _with_bytes(self, ids: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by the ids of their UTF-8 bytes."""
         odd = ids >= self.size
@@ -224,17 +259,16 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 17, variants: int = 4) -> Column:
+def encode(text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 17) -> Column:
     """Piece ids of a text as ``array<int>``, each candidate merge skipped with probability ``dropout``.
 
-    A segment (a word with the spaces before it) has up to ``variants``
-    different segmentations, which its occurrences take in turns. Without
+    Every occurrence of a word draws anew; equal texts have equal ids. Without
     dropout the ids are those of the model. Null and empty texts have no ids.
     """
     def of(texts: pa.Array) -> pa.Array:
         subwords, parts = _loaded(model), []
         for start, stop in pieces(texts):
-            ids, counts = subwords.encode(texts[start:stop].to_pylist(), dropout, seed, variants)
+            ids, counts = subwords.encode(texts[start:stop].to_pylist(), dropout, seed)
             parts.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 

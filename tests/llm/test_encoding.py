@@ -20,7 +20,7 @@ def model() -> bytes:
 
 
 def test_without_dropout_the_ids_are_the_models(model):
-    ids, counts = subwords.Subwords(model).encode(TEXTS, 0.0, 1, 4)
+    ids, counts = subwords.Subwords(model).encode(TEXTS, 0.0, 1)
     expected = sentencepiece.SentencePieceProcessor(model_proto=model).encode(TEXTS)
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
@@ -51,3 +51,18 @@ def test_empty_table(spark, model):
     ship_package(spark)
     empty = spark.createDataFrame([], "text string")
     assert empty.select(subwords.decode(subwords.encode(F.col("text"), model), model)).collect() == []
+
+
+def test_each_occurrence_draws_anew(model, monkeypatch):
+    """A frequent word has many segmentations, and sharing results changes none of them."""
+    words, texts = subwords.Subwords(model), [f"{i}" + " internationalization" * 200 for i in range(20)] + TEXTS
+    ids, counts = words.encode(texts, 0.1, 1)
+    found = []
+    for piece in (words.bytes[i] for i in ids[:counts[:20].sum()]):
+        if piece.startswith(b" "):
+            found.append([])
+        found[-1].append(piece)
+    assert len(set(map(tuple, found))) > 50
+    monkeypatch.setattr(words, "_skips_any", lambda applied, n_segments, at, keys, dropout: np.ones(len(at), bool))
+    alone, _ = words.encode(texts, 0.1, 1)
+    assert ids.tolist() == alone.tolist()
