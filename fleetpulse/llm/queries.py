@@ -25,11 +25,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's piece ids under merge dropout, their number, and whether they decode to its text."""
-    model = subwords.read_model()
-    encoded = (_table(spark, source_dir, "documents").select("doc_id", "text")
-               .withColumn("piece_ids", subwords.encode("text", model)))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"),
-                          (subwords.decode("piece_ids", model) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    encoded = (_table(spark, source_dir, "documents")
+               .select("doc_id", subwords.encode_checked("text", subwords.read_model()).alias("encoded")))
+    return encoded.select("doc_id", "encoded.piece_ids", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.lossless")
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,7 @@ SEGMENT = re.compile(" +[^ ]*")
 #: Longer segments are merged one by one, with an agenda.
 LONG = 64
 NONE = np.int64(1) << np.int64(62)
+MASK = (1 << 64) - 1
 
 
 def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -93,6 +95,19 @@ class Subwords:
         mixed = _mixed(_mixed(keys + merged.astype(np.uint64)) + starts.astype(np.uint64))
         return mixed < np.uint64(min(dropout, 1) * (2.0 ** 64 - 2 ** 12))
 
+    @staticmethod
+    def skips(merged: int, start: int, key: int, dropout: float) -> bool:
+        """``skipped`` for one merge, in plain integers."""
+        if not dropout:
+            return False
+        x = key + merged
+        for more in (start, 0):
+            x &= MASK
+            x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 & MASK
+            x = (x ^ x >> 27) * 0x94D049BB133111EB & MASK
+            x = (x ^ x >> 31) + more
+        return x < int(min(dropout, 1) * (2.0 ** 64 - 2 ** 12))
+
     def agenda(self, symbols: list[int], key: int, dropout: float) -> list[int]:
         """Merge one segment: candidates wait in order of score, then place."""
         symbols, after, before = list(symbols), list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
@@ -111,7 +126,7 @@ class Subwords:
             right = after[left]
             if symbols[left] != first or right >= len(symbols) or symbols[right] != second:
                 continue  # one of the two has merged with another symbol
-            if self.skipped(np.array([merged]), np.array([left]), np.array([key], np.uint64), dropout)[0]:
+            if self.skips(merged, left, key, dropout):
                 continue
             symbols[left], symbols[right], after[left] = merged, -1, after[right]
             if after[right] < len(symbols):
@@ -259,6 +274,17 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encoded(texts: pa.Array, model: bytes, dropout: float, seed: int) -> Iterator[tuple[list[str | None], np.ndarray, np.ndarray]]:
+    """A few texts at a time, with their piece ids and the number of ids of each."""
+    for start, stop in pieces(texts):
+        part = texts[start:stop].to_pylist()
+        yield part, *_loaded(model).encode(part, dropout, seed)
+
+
+def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids, pa.int32()))
+
+
 def encode(text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 17) -> Column:
     """Piece ids of a text as ``array<int>``, each candidate merge skipped with probability ``dropout``.
 
@@ -266,15 +292,30 @@ def encode(text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 1
     dropout the ids are those of the model. Null and empty texts have no ids.
     """
     def of(texts: pa.Array) -> pa.Array:
-        subwords, parts = _loaded(model), []
-        for start, stop in pieces(texts):
-            ids, counts = subwords.encode(texts[start:stop].to_pylist(), dropout, seed)
-            parts.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(ids, pa.int32())))
+        parts = [_lists(ids, counts) for _, ids, counts in _encoded(texts, model, dropout, seed)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(of, "array<int>")(text)
 
 
+def encode_checked(text: str | Column, model: bytes, dropout: float = 0.1, seed: int = 17) -> Column:
+    """``encode`` and decode at once: a struct of ``piece_ids`` and ``lossless``,
+    whether the ids decode to the text (to the empty one, for null).
+
+    Decoding a column that ``encode`` made, in the same query, would encode
+    every text a second time.
+    """
+    def of(texts: pa.Array) -> pa.Array:
+        parts = []
+        for part, ids, counts in _encoded(texts, model, dropout, seed):
+            decoded = _loaded(model).decode(ids, counts)
+            lossless = [found == (sent or "") for found, sent in zip(decoded, part)]
+            parts.append(pa.StructArray.from_arrays([_lists(ids, counts), pa.array(lossless, pa.bool_())], ["piece_ids", "lossless"]))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("piece_ids", pa.list_(pa.int32())), ("lossless", pa.bool_())]))
+
+    return F.arrow_udf(of, "struct<piece_ids: array<int>, lossless: boolean>")(text)
+
+
 def decode(ids: str | Column, model: bytes) -> Column:
     """The text that was encoded; empty for null and for no ids."""
     def of(lists: pa.Array) -> pa.Array:

@@ -66,3 +66,21 @@ def test_each_occurrence_draws_anew(model, monkeypatch):
     monkeypatch.setattr(words, "_skips_any", lambda applied, n_segments, at, keys, dropout: np.ones(len(at), bool))
     alone, _ = words.encode(texts, 0.1, 1)
     assert ids.tolist() == alone.tolist()
+
+
+def test_checked_encoding_is_the_same_and_encodes_once(spark, model):
+    ship_package(spark)
+    texts = spark.createDataFrame([(t,) for t in [*TEXTS, None]], "text string")
+    checked = texts.select("text", subwords.encode_checked("text", model, dropout=0.3).alias("c")).select("text", "c.piece_ids", "c.lossless")
+    assert checked._jdf.queryExecution().executedPlan().toString().count("of(text") == 1
+    plain = texts.select("text", subwords.encode("text", model, dropout=0.3).alias("ids")).collect()
+    rows = checked.collect()
+    assert [(r["text"], r["piece_ids"]) for r in rows] == [tuple(r) for r in plain] and all(r["lossless"] for r in rows)
+
+
+def test_one_merge_is_skipped_alike_alone_and_among_many(model):
+    words, draw = subwords.Subwords(model), np.random.default_rng(3)
+    merged, starts, keys = draw.integers(0, 32_000, 500), draw.integers(0, 10 ** 6, 500), draw.integers(0, 2 ** 63, 500).astype(np.uint64) * np.uint64(2)
+    together = words.skipped(merged, starts, keys, 0.3)
+    assert together.tolist() == [words.skips(int(m), int(s), int(k), 0.3) for m, s, k in zip(merged, starts, keys)]
+    assert 0.2 < together.mean() < 0.4
