@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (mixing, neighbours, quality, quality_rules, repeats, sharding, simhash, subwords, toxicity,
+from fleetpulse.llm import (mixing, neighbours, periodic_runs as periodic, quality, quality_rules, repeats, sharding, simhash, subwords, toxicity,
                             url_rules)
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import ship_package
@@ -93,3 +93,18 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: how many, the one with most periods, and digests of all and of the rest."""
+    ship_package(documents.sparkSession)
+    found = documents.select("doc_id", periodic.collapse_runs("text").alias("f")).select("doc_id", "f.runs", "f.collapsed")
+    # Lengths and periods are far below 2 ** 26, so different ratios differ as doubles too.
+    strongest = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("ratio"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("strongest", strongest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("strongest.start")).alias("start"),
+                    F.col("strongest.length").alias("length"), (-F.col("strongest.period")).alias("period"),
+                    F.expr("(1000 * strongest.length) div -strongest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
