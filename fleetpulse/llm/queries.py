@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import (mixing, neighbours, periodic_runs as periodic, quality, quality_rules, repeats, sharding, simhash, subwords, toxicity,
-                            url_rules)
+                            url_rules, vector_groups)
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import ship_package
 
@@ -95,6 +95,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's number of near-copies and group of them."""
+    return vector_groups.group_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)
+
+
 def periodic_runs(documents: DataFrame) -> DataFrame:
     """Every document's runs of repeated words: how many, the one with most periods, and digests of all and of the rest."""
     ship_package(documents.sparkSession)
