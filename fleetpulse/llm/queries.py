@@ -2,7 +2,8 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
 ``labels`` (``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``,
-``url``) and ``embeddings`` (``vec_id``, ``embedding``).
+``url``), ``embeddings`` (``vec_id``, ``embedding``) and ``benchmark``
+(``item_id``, ``text``).
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetpulse.llm import (mixing, neighbours, periodic_runs as periodic, quality, quality_rules, repeats, sharding, simhash, subwords, toxicity,
-                            url_rules, vector_groups)
+from fleetpulse.llm import (lexical_search, mixing, neighbours, periodic_runs as periodic, quality, quality_rules, repeats,
+                            sharding, simhash, subwords, toxicity, url_rules, vector_groups)
 from fleetpulse.llm.labelled import held_out
 from fleetpulse.session import ship_package
 
@@ -95,6 +96,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, by its words."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), k=10)
+
+
 def near_vector_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every vector's number of near-copies and group of them."""
     return vector_groups.group_vectors(_table(spark, source_dir, "embeddings"), threshold=0.9)

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.words import hash_strings, pieces
+from fleetpulse.llm.words import hash_strings, pieces, runs
 
 SPACE = "▁"
 #: A space starts a new segment, and no piece reaches across its start.
@@ -32,12 +32,6 @@ NONE = np.int64(1) << np.int64(62)
 MASK = (1 << 64) - 1
 
 
-def runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``values[s:s + n]`` for each start and length, one after another."""
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
