@@ -142,6 +142,24 @@ def approx_active_vehicles(log: DataFrame, relative_error: float = 0.01) -> Data
             .agg(F.approx_count_distinct("vehicle_id", rsd=relative_error).alias("vehicles_estimate")))
 
 
+def hourly_vehicle_sketches(log: DataFrame, log2_size: int = 13) -> DataFrame:
+    """Per UTC hour with readings: a HyperLogLog sketch of its vehicles, a few
+    kilobytes whatever the fleet's size. Sketches of the same hour may be
+    stored in any number of pieces, and repeated readings change nothing."""
+    return (log.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+            .agg(F.hll_sketch_agg("vehicle_id", F.lit(log2_size)).alias("vehicles")))
+
+
+def rolling_active_vehicles(sketches: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Estimated distinct vehicles in the ``window_hours`` that end with each
+    stored hour, from merged sketches alone. The error is about 1%."""
+    stored = sketches.groupBy("hour").agg(F.hll_union_agg("vehicles").alias("vehicles"))
+    reached = F.sequence("hour", F.col("hour") + F.make_dt_interval(hours=F.lit(window_hours - 1)), F.expr("interval 1 hour"))
+    return (stored.select(F.explode(reached).alias("hour"), "vehicles")
+            .groupBy("hour").agg(F.hll_sketch_estimate(F.hll_union_agg("vehicles")).alias("vehicles_estimate"))
+            .join(stored.select("hour"), "hour", "left_semi"))
+
+
 def running_totals(df: DataFrame, order_col: str, value_cols, outer_size: int = 8640) -> DataFrame:
     """Running sums of ``value_cols`` over the ascending ``order_col`` (a
     unique long index such as a bucket number), in two levels: sums within

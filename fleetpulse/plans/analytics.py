@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import alerts, areas, device_reports, motion, quality, registry, rollups, temperature
+from fleetpulse.operators import (alerts, areas, charts, device_reports, motion, quality, registry, rollups, temperature,
+                                  upkeep)
 from fleetpulse.plans.common import readings, readings_in_sequence
 from fleetpulse.session import materialize, use_utc, work_dir
 from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
@@ -173,3 +174,26 @@ def predict_engine_temperature(spark: SparkSession, source_dir: str) -> DataFram
     path, rows = work_dir(spark, "temperature-model"), readings(spark, source_dir)
     temperature.learn_temperatures(rows).write.parquet(path)
     return temperature.predict_temperatures(rows, spark.read.parquet(path))
+
+
+def excess_fuel_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.excess_fuel_report(readings_in_sequence(spark, source_dir), read_registry(spark, source_dir))
+
+
+def engine_temperature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.engine_temperature_drift(readings_in_sequence(spark, source_dir), read_registry(spark, source_dir))
+
+
+def service_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return upkeep.service_forecast(readings_in_sequence(spark, source_dir))
+
+
+def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return charts.chart_series(readings(spark, source_dir))
+
+
+def rolling_active_vehicles(spark: SparkSession, source_dir: str, window_hours: int = 24) -> DataFrame:
+    """Store each hour's sketch of its vehicles, and count over any range of hours from these alone."""
+    path = work_dir(spark, "vehicle-sketches")
+    quality.hourly_vehicle_sketches(_log(spark, source_dir)).write.parquet(path)
+    return quality.rolling_active_vehicles(spark.read.parquet(path), window_hours)
