@@ -16,18 +16,22 @@ again. An alert that a correction takes back leaves a row that withdraws it.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import rules
-from fleetpulse.functions.time import bucket_index
+from fleetpulse.functions.time import as_instant, bucket_index, to_micros
 from fleetpulse.operators.dedup import READING_KEY, current_readings
 from fleetpulse.operators.motion import vehicle_metrics_hourly
 from fleetpulse.operators.sequence import sliced_readings
 
 HOUR = "1 hour"
+#: Partition column of logs that are stored by date.
+STORED_DATE = "event_date"
 
 
 def affected_hours(new: DataFrame) -> DataFrame:
@@ -38,11 +42,24 @@ def affected_hours(new: DataFrame) -> DataFrame:
 
 
 def _near(log: DataFrame, new: DataFrame, reach: timedelta) -> DataFrame:
-    """The rows of the log whose event time is within ``reach`` of those of ``new``."""
-    span = new.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
-    if span["lo"] is None:
-        return log.where(F.lit(False))
-    return log.where(F.col("event_time").between(F.lit(span["lo"] - reach), F.lit(span["hi"] + reach)))
+    """The rows of the log on the dates that lie within ``reach`` of a row of ``new``.
+
+    Some rows land days late. So the dates are listed one by one, there being
+    few, instead of reading all between the first and the last. A log stored by
+    ``event_date`` opens no other folders; in others, Parquet skips blocks."""
+    first, last = (F.to_date(F.timestamp_micros(F.unix_micros("event_time") + F.lit(sign * to_micros(reach)))) for sign in (-1, 1))
+    dates = sorted(row["day"] for row in new.select(F.explode(F.array(first, last)).alias("day")).distinct().collect())
+    if STORED_DATE in log.columns:
+        return log.where(F.col(STORED_DATE).isin(dates))
+    midnight = lambda day: as_instant(datetime(day.year, day.month, day.day))
+    spans: list[list[datetime]] = []
+    for day in dates:
+        if spans and spans[-1][1] == midnight(day):
+            spans[-1][1] += timedelta(days=1)
+        else:
+            spans.append([midnight(day), midnight(day) + timedelta(days=1)])
+    wanted = [(F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)) for start, end in spans]
+    return log.where(reduce(or_, wanted, F.lit(False)))
 
 
 def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
@@ -51,9 +68,7 @@ def refresh_vehicle_hours(log: DataFrame, new: DataFrame) -> DataFrame:
     hour that has no readings yields no row and had none).
 
     Only readings within two hours of a newly landed reading can matter, so
-    the log is first bounded to that event-time range (one small action);
-    the bound reaches the Parquet scan, which skips row groups of older
-    history."""
+    no more than their dates are read."""
     log = _near(log, new, timedelta(hours=2))
     affected = affected_hours(new)
     context = (affected.select(F.col("vehicle_id").alias("_vehicle"), F.explode(F.array(F.col("_hour"), F.col("_hour") - 1))

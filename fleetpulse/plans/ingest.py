@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators import records as rec
 from fleetpulse.operators import routing
-from fleetpulse.operators.dedup import current_readings
+from fleetpulse.operators.dedup import current_readings, keep_last
 from fleetpulse.operators.incremental import mark_resolved, refresh_alerts, refresh_vehicle_hours
 from fleetpulse.operators.motion import vehicle_metrics_hourly
 from fleetpulse.operators.sequence import sliced_readings
@@ -83,8 +83,7 @@ def upsert_records(spark: SparkSession, table: str, records: DataFrame) -> DataF
     received, loaded = Observation(), Observation()
     count = F.count(F.lit(1)).alias("records")
     rows = rec.loaded_rows(records.observe(received, count)).observe(loaded, count)
-    merged = store.upsert(spark, table, rows, ["vehicle_id", "timestamp"],
-                          [F.desc(c) for c in rec.STORE_ORDER])
+    merged = store.upsert(table, rows, ["vehicle_id", "timestamp"], [F.desc(c) for c in rec.STORE_ORDER])
     done = loaded.get["records"]
     logger.info("load: %s", {"loaded": done, "skipped": received.get["records"] - done})
     return merged.select(*rec.STORED_KEYS)
@@ -134,38 +133,30 @@ def archive_readings_jsonl(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_jsonl(spark, path, READINGS_SCHEMA)
 
 
-HOURLY_KEY = ["vehicle_id", "hour"]
-
-
-def refresh_hourly_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the hourly table from the readings landed up to nine tenths of
-    the highest sequence, then bring it up to date incrementally."""
+def refresh_hourly_metrics(spark: SparkSession, source_dir: str, after_seq: int | None = None) -> DataFrame:
+    """Build the hourly table from the readings landed up to ``after_seq``
+    (nine tenths of them by default), then bring it up to date."""
     use_utc(spark)
     log = read_readings(spark, source_dir)
-    top = log.agg(F.max("ingest_seq")).first()[0] or 0
-    after_seq = int(top * 0.9)
+    if after_seq is None:
+        after_seq = int((log.agg(F.max("ingest_seq")).first()[0] or 0) * 0.9)
     table = work_dir(spark, "hourly-metrics")
-    base = vehicle_metrics_hourly(sliced_readings(log.where(F.col("ingest_seq") <= after_seq)))
-    store.append_batch(spark, table, base, watermark=after_seq, base=True)
-    return refresh_hourly_table(spark, table, log)
-
+    update_hourly_table(spark, table, log.where(F.col("ingest_seq") <= after_seq))
+    return update_hourly_table(spark, table, log)
 
-def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
-    """The hourly table: per vehicle-hour the row of the newest batch."""
-    return store.read_keyed(spark, table, HOURLY_KEY, [F.desc("batch")])
 
-
-def refresh_hourly_table(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
-    """Recompute the vehicle-hours that rows landed after the table's recorded
-    sequence can change, append them as a batch that overrides the stored
-    rows, and record the highest sequence merged."""
-    commit = store.last_commit(spark, table)
-    after_seq = commit["watermark"]
-    top = log.agg(F.max("ingest_seq")).first()[0]
-    if top is not None and top > after_seq:
-        changed = refresh_vehicle_hours(log, log.where(F.col("ingest_seq") > F.lit(after_seq)))
-        store.append_batch(spark, table, changed, watermark=top)
-    return read_hourly_table(spark, table)
+def update_hourly_table(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Merge into the hourly table what readings beyond the highest sequence
+    merged so far change; without any, nothing is written. Each row carries the
+    sequence it was computed from, and the newest row of a vehicle-hour counts."""
+    done = store.merged_through(spark, f"{table}/merged", "readings")
+    top = log.agg(F.max("ingest_seq")).first()[0] or 0
+    if done is None or top > done[0]:
+        changed = (vehicle_metrics_hourly(sliced_readings(log)) if done is None
+                   else refresh_vehicle_hours(log, log.where(F.col("ingest_seq") > F.lit(done[0]))))
+        changed.withColumn("through", F.lit(top).cast("long")).write.mode("append").parquet(f"{table}/data")
+        store.note_merged(spark, f"{table}/merged", readings=top)
+    return keep_last(spark.read.parquet(f"{table}/data"), ["vehicle_id", "hour"], [F.desc("through")]).drop("through")
 
 
 def populate_fleet_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,28 +190,31 @@ def refresh_alerts_table(spark: SparkSession, source_dir: str, after_seq: int |
 
 def read_alerts_table(spark: SparkSession, table: str) -> DataFrame:
     """The alerts table, for lookup by vehicle, type and severity."""
-    stored = store.read_keyed(spark, table, ["alert_id"], [F.desc("batch")])
-    return stored.where("raised").select("alert_id", "vehicle_id", "alert_type", "alert_message", "severity",
-                                         "timestamp", "resolved")
+    newest = keep_last(spark.read.parquet(f"{table}/data"), ["alert_id"], [F.desc("readings_through"), F.desc("actions_through")])
+    return newest.where("raised").select("alert_id", "vehicle_id", "alert_type", "alert_message", "severity", "timestamp", "resolved")
 
 
 def update_alerts(spark: SparkSession, table: str, log: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Merge into the alerts table what readings and operator actions beyond the
-    highest ids merged so far change; without any, the table stays as it is."""
-    commit = store.last_commit(spark, table)
-    seq, action = 0, 0
-    if commit is not None:
-        seq = commit["watermark"]
-        action = store.read_batches(spark, table).agg(F.max("resolutions_through")).first()[0] or 0
-    last_seq = log.agg(F.max("ingest_seq")).first()[0] or 0
-    last_action = resolutions.agg(F.max("resolution_id")).first()[0] or 0
-    through = F.lit(last_action).cast("long").alias("resolutions_through")
-    if commit is not None and last_action > action:
+    highest ids merged so far change; without any, nothing is written. The ids
+    are noted even if the actions close no alert."""
+    done = store.merged_through(spark, f"{table}/merged", "readings", "actions")
+    seq, action = done or (0, 0)
+    last_seq = max(seq, log.agg(F.max("ingest_seq")).first()[0] or 0)
+    last_action = max(action, resolutions.agg(F.max("resolution_id")).first()[0] or 0)
+
+    def add(rows: DataFrame, readings_through: int) -> None:
+        (rows.withColumn("readings_through", F.lit(readings_through).cast("long"))
+         .withColumn("actions_through", F.lit(last_action).cast("long")).write.mode("append").parquet(f"{table}/data"))
+
+    if done and last_action > action:
         # Stored alerts that a new action closes.
         fresh = resolutions.where(F.col("resolution_id") > action)
         closed = mark_resolved(read_alerts_table(spark, table).where(~F.col("resolved")), fresh).where("resolved")
-        store.append_batch(spark, table, closed.select("*", F.lit(True).alias("raised"), through))
-    if commit is None or last_seq > seq:
-        changed = refresh_alerts(log, log.where(F.col("ingest_seq") > seq) if commit else log)
-        store.append_batch(spark, table, mark_resolved(changed, resolutions).select("*", through), watermark=last_seq)
+        add(closed.withColumn("raised", F.lit(True)), seq)
+    if not done or last_seq > seq:
+        changed = refresh_alerts(log, log.where(F.col("ingest_seq") > seq) if done else log)
+        add(mark_resolved(changed, resolutions), last_seq)
+    if (last_seq, last_action) != done:
+        store.note_merged(spark, f"{table}/merged", readings=last_seq, actions=last_action)
     return read_alerts_table(spark, table)

@@ -1,21 +1,14 @@
-"""Stored tables on plain Parquet: keyed tables, compacted layout, archives.
-
-A keyed table (the telemetry table, the hourly metrics table) is a log of
-batches, as a log-structured store keeps it: every load or refresh writes its
-rows to a new folder, ``<table>/data/<id>``, and the batch becomes visible only
-when a one-row commit record naming that folder is appended to
-``<table>/_commits``. Readers take the committed batches and keep, per key, the
-row that wins the table's order (for example the record stored last, or the
-newest batch), so a load costs only its own rows instead of rewriting the
-table. A folder written by a failed attempt is never committed, never read and
-never overwritten. A commit record can carry a ``watermark`` (for example the
-highest ingest sequence merged) so that an incremental job resumes where the
-last commit left off.
+"""Stored tables on plain Parquet: keyed tables, layouts for lookup, archives.
+
+A load appends its rows to the table's folder, and readers keep one row per key,
+the one stored last; so a load costs only its own rows, and loading the same
+rows again changes nothing. Incremental jobs note how far they have merged their
+input in a small table beside it, after the rows are written: a job that stops
+in between merges the same input again.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,75 +19,26 @@ from pyspark.sql.utils import AnalysisException
 from fleetpulse.functions.time import as_instant
 from fleetpulse.operators.dedup import keep_last
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("watermark", T.LongType()),
-    T.StructField("base", T.LongType()),
-    T.StructField("folder", T.StringType()),
-])
 
+def upsert(table: str, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Append ``rows`` to ``table`` and return it, where per ``key`` the first
+    row by ``order`` counts (give descending columns for "last write wins")."""
+    rows.write.mode("append").parquet(table)
+    return keep_last(rows.sparkSession.read.schema(rows.schema).parquet(table), key, order)
 
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table}/_commits")
-    except AnalysisException:
-        return None
 
+def note_merged(spark: SparkSession, path: str, **through: int) -> None:
+    """Note the highest ids that a job has merged."""
+    spark.createDataFrame([tuple(through.values())], ", ".join(f"{name} long" for name in through)).coalesce(1).write.mode("append").parquet(path)
 
-def last_commit(spark: SparkSession, table: str):
-    """The newest commit record (batch, watermark, base, folder), or None."""
-    commits = _commits(spark, table)
-    if commits is None:
-        return None
-    return commits.orderBy(F.desc("batch")).limit(1).first()
-
-
-def append_batch(spark: SparkSession, table: str, rows: DataFrame, watermark: int | None = None,
-                 base: bool = False) -> int:
-    """Write ``rows`` as the next batch of ``table`` and commit it. With
-    ``base`` the batch replaces all earlier ones for readers."""
-    commit = last_commit(spark, table)
-    batch = 1 if commit is None else commit["batch"] + 1
-    first = batch if base or commit is None else commit["base"]
-    if watermark is None and commit is not None:
-        watermark = commit["watermark"]
-    folder = uuid.uuid4().hex
-    rows.withColumn("batch", F.lit(batch).cast("long")).write.parquet(f"{table}/data/{folder}")
-    record = spark.createDataFrame([(batch, watermark, first, folder)], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(f"{table}/_commits")
-    return batch
-
-
-def read_batches(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """All committed batches since the last base, with their ``batch`` number.
-    The folders come from the commit records (one per batch since the base)."""
-    commit = last_commit(spark, table)
-    if commit is None:
-        return None
-    folders = [r["folder"] for r in _commits(spark, table)
-               .where(F.col("batch") >= commit["base"]).select("folder").collect()]
-    reader = spark.read if schema is None else spark.read.schema(
-        T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
-    return reader.parquet(*[f"{table}/data/{f}" for f in folders])
-
-
-def read_keyed(spark: SparkSession, table: str, key: Sequence[str],
-               order: Sequence[Column | str], schema: T.StructType | None = None) -> DataFrame | None:
-    """The keyed table: per key the first committed row by ``order`` (give
-    descending columns for "last write wins"; ``batch`` is available)."""
-    stored = read_batches(spark, table, schema)
-    if stored is None:
-        return None
-    return keep_last(stored, key, order).drop("batch")
 
-
-def upsert(spark: SparkSession, table: str, rows: DataFrame, key: Sequence[str],
-           order: Sequence[Column | str], watermark: int | None = None) -> DataFrame:
-    """Insert or overwrite ``rows`` by ``key``: append them as a batch and
-    return the table, where per key the first row by ``order`` wins. Loading
-    the same rows again, in any order, gives the same table."""
-    append_batch(spark, table, rows, watermark)
-    return read_keyed(spark, table, key, order, rows.schema)
+def merged_through(spark: SparkSession, path: str, *names: str) -> tuple[int, ...] | None:
+    """The highest ids noted at ``path``; None before the first merge."""
+    try:
+        noted = spark.read.schema(", ".join(f"{name} long" for name in names)).parquet(path)
+    except AnalysisException:
+        return None
+    return tuple(noted.agg(*[F.max(name) for name in names]).first())
 
 
 def write_compacted(df: DataFrame, path: str, time_col: str = "event_time",
@@ -123,6 +67,16 @@ def read_compacted(spark: SparkSession, path: str, start=None, end=None,
     return df
 
 
+def write_alerts(alerts: DataFrame, path: str) -> None:
+    """Lay out alerts for lookup by type, severity, vehicle and time: a folder
+    per severity and type, and in it files that each hold a range of vehicles,
+    oldest alerts first. A Bloom filter of the vehicles lets readers skip the
+    blocks without theirs. ``path`` must not exist yet."""
+    order = ["severity", "alert_type", "vehicle_id", "timestamp"]
+    (alerts.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("severity", "alert_type")
+     .option("parquet.bloom.filter.enabled#vehicle_id", "true").option("parquet.block.size", 16 << 20).parquet(path))
+
+
 def iso_micros_utc(col: Column) -> Column:
     """An instant as ISO-8601 UTC text with microseconds."""
     return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.dedup import current_readings, keep_last
-from fleetpulse.operators.incremental import refresh_alerts, refresh_vehicle_hours
+from fleetpulse.operators.incremental import STORED_DATE, refresh_alerts, refresh_vehicle_hours
 from fleetpulse.operators.rollups import daily_fleet_summary
 from fleetpulse.streaming.common import batch_folder, with_trigger
 from fleetpulse.streaming.ingest import read_message_table, split_messages
@@ -37,8 +37,8 @@ def start_fleet_tables(messages: DataFrame, registry: DataFrame, folder: str, ch
         spark = batch.sparkSession
         new = _landed(spark, split_messages(batch, f"{folder}/quarantine", f"{folder}/telemetry", batch_id))
         log = _landed(spark, f"{folder}/telemetry")
-        dates = new.select(F.to_date("event_time").alias("_date")).distinct()
-        same_dates = log.join(dates, F.to_date(log["event_time"]) == dates["_date"], "left_semi")
+        dates = [row[STORED_DATE] for row in new.select(STORED_DATE).distinct().collect()]
+        same_dates = log.where(F.col(STORED_DATE).isin(dates))
         changed = {"hourly_metrics": refresh_vehicle_hours(log, new), "alerts": refresh_alerts(log, new),
                    "daily_summary": daily_fleet_summary(current_readings(same_dates), registry)}
         for name, rows in changed.items():

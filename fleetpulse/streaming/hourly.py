@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.operators.dedup import keep_last
-from fleetpulse.operators.incremental import refresh_vehicle_hours
+from fleetpulse.operators.incremental import STORED_DATE, refresh_vehicle_hours
 from fleetpulse.streaming.common import batch_folder, with_trigger
 
 COLUMNS = ("ingest_seq", "vehicle_id", "event_time", "speed", "engine_temp", "fuel_level")
@@ -24,9 +24,10 @@ def start_hourly_metrics(readings: DataFrame, log_path: str, table_path: str, ch
     """Maintain the table at ``table_path`` from the readings logged at ``log_path``."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark, folder = batch.sparkSession, batch_folder(log_path, batch_id)
-        batch.write.parquet(folder)
-        log = spark.read.schema(batch.schema).parquet(log_path)
-        changed = refresh_vehicle_hours(log, spark.read.schema(batch.schema).parquet(folder))
+        dated = batch.withColumn(STORED_DATE, F.to_date("event_time"))
+        dated.write.partitionBy(STORED_DATE).parquet(folder)
+        log, new = (spark.read.schema(dated.schema).parquet(path) for path in (log_path, folder))
+        changed = refresh_vehicle_hours(log, new)
         changed.write.parquet(batch_folder(table_path, batch_id))
 
     writer = readings.select(*COLUMNS).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_dir)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.operators import records as rec
 from fleetpulse.operators import routing
 from fleetpulse.operators.dedup import keep_last
+from fleetpulse.operators.incremental import STORED_DATE
 from fleetpulse.sources.streams import kafka_sink_options
 from fleetpulse.streaming.common import batch_folder, with_trigger
 
@@ -51,7 +52,7 @@ def read_telemetry_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def split_messages(batch: DataFrame, quarantine_path: str, log_path: str, batch_id: int) -> str:
     """Write a micro-batch's rejected messages to quarantine and its readings
-    to the log, and return the folder of the readings."""
+    to the log, a folder per date, and return the folder of the readings."""
     folder = batch_folder(log_path, batch_id)
     classified = routing.classify(batch).persist()
     try:
@@ -59,7 +60,7 @@ def split_messages(batch: DataFrame, quarantine_path: str, log_path: str, batch_
         accepted = classified.where(F.col("reject_reason").isNull()
                                     & (F.col("_stream") == routing.TELEMETRY_STREAM))
         (accepted.select("recv_seq", "received_at", *routing.reading_columns(F.col("_doc")))
-         .write.parquet(folder))
+         .withColumn(STORED_DATE, F.to_date("timestamp")).write.partitionBy(STORED_DATE).parquet(folder))
     finally:
         classified.unpersist()
     return folder

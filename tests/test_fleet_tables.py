@@ -11,6 +11,7 @@ from fleetpulse.operators.motion import vehicle_metrics_hourly
 from fleetpulse.operators.rollups import MESSAGES_DAILY_SUMMARY_SQL
 from fleetpulse.operators.routing import ingest_device_messages
 from fleetpulse.plans import ingest as jobs
+from fleetpulse.sources.store import merged_through
 from fleetpulse.sources.streams import await_all, read_file_stream
 from fleetpulse.sources.tables import (DEVICE_MESSAGES_SCHEMA, RESOLUTIONS_SCHEMA, read_device_messages,
                                        read_registry)
@@ -70,3 +71,13 @@ def test_alerts_table_follows_corrections_and_resolutions(spark, scratch):
     expected = [("V", "Low Fuel", False), ("W", "Excessive Speed", True)]
     for _ in range(2):
         assert _rows(jobs.update_alerts(spark, table, log, actions), "vehicle_id", "alert_type", "resolved") == expected
+
+
+def test_an_action_that_closes_nothing_is_noted(spark, scratch):
+    log = readings_df(spark, [{"vehicle_id": "V", "event_time": NOON, "engine_temp": 120}])
+    action = spark.createDataFrame([{"resolution_id": 7, "vehicle_id": "X", "alert_type": "Low Fuel", "resolved_at": NOON}], RESOLUTIONS_SCHEMA)
+    table = f"{scratch}/alerts"
+    jobs.update_alerts(spark, table, log, action.limit(0))
+    files = [sorted(jobs.update_alerts(spark, table, log, action).inputFiles()) for _ in range(2)]
+    assert files[0] == files[1] and merged_through(spark, f"{table}/merged", "readings", "actions")[1] == 7
+    assert spark.read.parquet(f"{table}/merged").count() == 2

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetpulse.operators import records, routing
+from fleetpulse.operators import incremental, records, routing
 from fleetpulse.operators.alerts import ALERTS_TABLE_SQL
 from fleetpulse.operators.motion import VEHICLE_METRICS_HOURLY_SQL
 from fleetpulse.operators.rollups import MESSAGES_DAILY_SUMMARY_SQL
 from fleetpulse.plans import ingest as jobs
 from fleetpulse.sources import store
-from fleetpulse.sources.tables import read_device_messages, read_stream_records
+from fleetpulse.sources.tables import read_device_messages, read_readings, read_stream_records
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -163,7 +163,6 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir, scratch):
     jobs.upsert_records(spark, f"{scratch}/t2", halves[0])
     again = jobs.upsert_records(spark, f"{scratch}/t2", recs)
     assert sorted(map(tuple, again.collect()), key=repr) == expected
-    assert store.last_commit(spark, f"{scratch}/t2")["batch"] == 3
 
 
 def test_refresh_twice_changes_nothing(spark, data_dir):
@@ -171,9 +170,23 @@ def test_refresh_twice_changes_nothing(spark, data_dir):
     first = jobs.refresh_hourly_metrics(spark, source)
     rows = sorted(map(tuple, first.collect()), key=repr)
     table = first.inputFiles()[0].split("/data/")[0].replace("file:", "")
-    from fleetpulse.sources.tables import read_readings
-    again = jobs.refresh_hourly_table(spark, table, read_readings(spark, source))
-    assert sorted(map(tuple, again.collect()), key=repr) == rows
+    again = jobs.update_hourly_table(spark, table, read_readings(spark, source))
+    assert sorted(map(tuple, again.collect()), key=repr) == rows and again.inputFiles() == first.inputFiles()
+
+
+def test_one_late_row_reads_few_dates(spark, scratch):
+    """Readings of 30 days; one that lands 20 days late touches its date and, near midnight, the next."""
+    days = spark.range(30 * 24).select(F.col("id").alias("ingest_seq"), F.lit("A").alias("vehicle_id"), F.lit(1.0).alias("speed"),
+                                       F.expr("timestamp'2026-01-01' + make_dt_interval(0, id)").alias("event_time"))
+    days.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(f"{scratch}/log")
+    log, late = spark.read.parquet(f"{scratch}/log"), days.where("ingest_seq in (239, 719)")
+    for stored in (log, days):
+        near = incremental._near(stored, late, timedelta(hours=2))
+        assert sorted(r[0].day for r in near.select(F.to_date("event_time")).distinct().collect()) == [10, 11, 30]
+    near = incremental._near(log, late, timedelta(hours=2))
+    near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 3 and scan.metrics().apply("numOutputRows").value() == 72
 
 
 def test_compacted_reads_prune_dates(spark, data_dir, capsys):
