@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import (alerts, areas, charts, device_reports, motion, quality, registry, rollups, temperature,
-                                  upkeep)
+from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, quality, registry, rollups,
+                                  temperature, upkeep)
 from fleetpulse.plans.common import readings, readings_in_sequence
 from fleetpulse.session import materialize, use_utc, work_dir
+from fleetpulse.sources.store import write_alerts
 from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
                                        read_resolutions)
 
@@ -197,3 +198,12 @@ def rolling_active_vehicles(spark: SparkSession, source_dir: str, window_hours:
     path = work_dir(spark, "vehicle-sketches")
     quality.hourly_vehicle_sketches(_log(spark, source_dir)).write.parquet(path)
     return quality.rolling_active_vehicles(spark.read.parquet(path), window_hours)
+
+
+def investigate_alerts(spark: SparkSession, source_dir: str, lead="10 minutes", **selection) -> DataFrame:
+    """Store the alerts laid out for lookup, then look some up by ``vehicle_id``,
+    ``alert_type``, ``severity``, ``start`` and ``end`` (all, by default) with
+    what their vehicles did before."""
+    path, rows = work_dir(spark, "alerts-by-type"), readings(spark, source_dir)
+    write_alerts(alerts.generate_alerts(rows), path)
+    return investigation.with_lead_up(investigation.find_stored_alerts(spark, path, **selection), rows, lead)

@@ -67,14 +67,15 @@ def read_compacted(spark: SparkSession, path: str, start=None, end=None,
     return df
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
+def write_alerts(alerts: DataFrame, path: str, page_rows: int = 2000) -> None:
     """Lay out alerts for lookup by type, severity, vehicle and time: a folder
     per severity and type, and in it files that each hold a range of vehicles,
-    oldest alerts first. A Bloom filter of the vehicles lets readers skip the
-    blocks without theirs. ``path`` must not exist yet."""
+    oldest alerts first. Readers skip files and blocks without their vehicle,
+    by range and Bloom filter, and within a block all but a few pages of
+    ``page_rows`` alerts. ``path`` must not exist yet."""
     order = ["severity", "alert_type", "vehicle_id", "timestamp"]
     (alerts.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("severity", "alert_type")
-     .option("parquet.bloom.filter.enabled#vehicle_id", "true").option("parquet.block.size", 16 << 20).parquet(path))
+     .option("parquet.bloom.filter.enabled#vehicle_id", "true").option("parquet.page.row.count.limit", page_rows).parquet(path))
 
 
 def iso_micros_utc(col: Column) -> Column:

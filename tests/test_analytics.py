@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from fleetpulse.operators import alerts, areas, charts, device_reports, motion, quality, registry, rollups, upkeep
+from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, quality, registry, rollups,
+                                  upkeep)
 from fleetpulse.plans import analytics as jobs
 from tests.oracle import assert_same_rows
 
@@ -41,6 +42,7 @@ CASES = [
     (jobs.geofence_dwell, areas.GEOFENCE_DWELL_SQL, False),
     (jobs.device_alert_context, device_reports.DEVICE_ALERT_CONTEXT_SQL, False),
     (jobs.fault_code_history, device_reports.FAULT_CODE_HISTORY_SQL, False),
+    (jobs.investigate_alerts, investigation.INVESTIGATE_ALERTS_SQL, False),
     (jobs.excess_fuel_report, upkeep.EXCESS_FUEL_SQL, False),
     (jobs.service_forecast, upkeep.SERVICE_FORECAST_SQL, False),
     (jobs.chart_series, charts.CHART_SERIES_SQL, False),
