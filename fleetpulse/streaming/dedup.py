@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.functions.time import as_timedelta
 from fleetpulse.operators.dedup import READING_KEY, distinct_landed, first_landed
+from fleetpulse.sources.streams import read_file_stream
+from fleetpulse.sources.tables import READINGS_SCHEMA
 from fleetpulse.streaming.common import batch_folder, with_trigger
 
 COLUMNS = ("ingest_seq", "vehicle_id", "event_time", "speed", "engine_temp", "fuel_level", "log_time")
@@ -47,6 +50,13 @@ def read_deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     return distinct_landed(spark.read.parquet(table_path)).select(*COLUMNS)
 
 
+def stream_deduplicated(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The readings passed on, as a stream for further queries. After a stop, a
+    batch may arrive twice: count readings by key, not rows."""
+    schema = T.StructType([field for name in COLUMNS for field in READINGS_SCHEMA if field.name == name])
+    return read_file_stream(spark, table_path, schema, max_files_per_trigger)
+
+
 # A single run over the whole landed log keeps the first-landed copy of every
 # reading; in DuckDB SQL, for result checks.
 FIRST_LANDED_READINGS_SQL = """

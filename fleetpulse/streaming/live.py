@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetpulse.functions import rules
 from fleetpulse.functions.time import interval_text
 from fleetpulse.operators.dedup import keep_last
-from fleetpulse.streaming.common import batch_writer, with_trigger
+from fleetpulse.streaming.common import batch_folder, batch_writer, with_trigger
 
 #: A window's vehicles are counted in so many parts, each a state row of its own.
 FLEET_PARTS = 64
@@ -72,6 +74,29 @@ def read_alerts(spark: SparkSession, table_path: str) -> DataFrame:
             .select("vehicle_id", "timestamp", "alert_type", "severity"))
 
 
+def start_top_speed_alerts(readings: DataFrame, read_registry: Callable[[SparkSession], DataFrame], table_path: str,
+                           checkpoint_dir: str, trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Append an alert for every landed reading above its vehicle's registered
+    top speed. ``read_registry`` is called for each micro-batch, so a changed
+    limit counts from the next one on; alerts already raised stay."""
+    def check(batch: DataFrame, batch_id: int) -> None:
+        limits = read_registry(batch.sparkSession).select("vehicle_id", "max_speed")
+        over = batch.join(limits, "vehicle_id").where(F.col("speed") > F.col("max_speed"))
+        over.write.parquet(batch_folder(table_path, batch_id))
+
+    writer = (readings.select("vehicle_id", F.col("event_time").alias("timestamp"), "speed").where("speed is not null")
+              .writeStream.foreachBatch(check).option("checkpointLocation", checkpoint_dir))
+    return with_trigger(writer, trigger).start()
+
+
+def read_top_speed_alerts(spark: SparkSession, table_path: str) -> DataFrame:
+    """One alert per vehicle and reading time: the highest speed of the versions
+    that raised it, with the limit it broke."""
+    highest = F.struct("speed", (-F.col("batch_id")).alias("_earliest"))
+    return (spark.read.parquet(table_path).groupBy("vehicle_id", "timestamp")
+            .agg(F.max("speed").alias("speed"), F.max_by("max_speed", highest).alias("max_speed")))
+
+
 def start_active_vehicles(readings: DataFrame, table_path: str, checkpoint_dir: str,
                           size="10 minutes", slide="5 minutes", trigger: str | None = "10 seconds",
                           late_limit=None) -> StreamingQuery:
@@ -129,3 +154,7 @@ ACTIVE_VEHICLES_WINDOWS_SQL = """WITH w AS (
 SELECT make_timestamp(k * 300000000) AS window_start, make_timestamp(k * 300000000 + 600000000) AS window_end,
        count(DISTINCT vehicle_id) AS active_vehicles
 FROM w GROUP BY k"""
+
+
+TOP_SPEED_ALERTS_SQL = """SELECT vehicle_id, timezone('UTC', event_time) AS timestamp, max(speed) AS speed, any_value(max_speed) AS max_speed
+FROM vehicle_readings JOIN vehicle_registry USING (vehicle_id) WHERE speed > max_speed GROUP BY vehicle_id, event_time"""

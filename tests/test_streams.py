@@ -9,12 +9,15 @@ from fleetpulse.operators.dedup import current_readings
 from fleetpulse.plans import streams as jobs
 from fleetpulse.sources.streams import await_all, read_file_stream
 from fleetpulse.sources.tables import READINGS_SCHEMA, read_readings
-from fleetpulse.streaming import live
+from fleetpulse.streaming import final_hours, live, monitoring
 from tests.oracle import assert_same_rows
 
 VIEWS = [
     (jobs.stream_latest_status, live.LATEST_STATUS_SQL),
     (jobs.stream_alerts, live.LIVE_ALERTS_SQL),
+    (jobs.stream_top_speed_alerts, live.TOP_SPEED_ALERTS_SQL),
+    (jobs.publish_final_hours, final_hours.FINAL_HOURS_SQL),
+    (lambda spark, source: jobs.consumer_lag(spark, source).drop("slowest_batch_ms"), monitoring.CONSUMER_LAG_SQL),
     (jobs.stream_active_vehicles, live.ACTIVE_VEHICLES_WINDOWS_SQL),
 ]
 
