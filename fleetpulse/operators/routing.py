@@ -47,6 +47,9 @@ TOPIC_ROOT = "fleet"
 REQUIRED_FIELDS = ("timestamp", "latitude", "longitude", "speed", "engine_temp", "fuel_level")
 MEASURES = ("latitude", "longitude", "speed", "engine_temp", "fuel_level")
 TELEMETRY_STREAM = "vehicle-telemetry"
+# Faults that may leave a message's vehicle and time readable.
+REPAIRABLE = ("missing_key", "missing_field", "bad_type")
+JSON_NUMBER = r"^\s*(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*\z"
 
 
 def decode(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -204,6 +207,27 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     return J.select_where(decode(messages), accepted, columns)
 
 
+def repaired_readings(quarantined: DataFrame) -> DataFrame:
+    """Readings of rejected telemetry messages that still name a vehicle and a
+    valid time, one row per message.
+
+    The vehicle may come from the topic, and numbers from strings that hold
+    nothing else; other measures are NULL."""
+    doc, from_topic = F.col("_doc"), F.element_at(topic_levels(F.col("mqtt_topic")), 2)
+    vehicle = (F.when(~blank_vehicle(doc), J.as_string(doc, "vehicle_id"))
+               .when(~from_topic.rlike(r"^\s*$"), from_topic))
+    time = parse_iso_instant(J.as_string(doc, "timestamp"))
+
+    def number(name: str) -> Column:
+        written = F.regexp_extract(J.as_string(doc, name), JSON_NUMBER, 1)
+        return F.coalesce(J.as_double(doc, name), written.try_cast("double")).alias(name)
+
+    return J.select_where(
+        decode(quarantined), F.col("reject_reason").isin(*REPAIRABLE) & vehicle.isNotNull() & time.isNotNull(),
+        [vehicle.alias("vehicle_id"), time.alias("timestamp"), *[number(m) for m in MEASURES],
+         F.col("recv_seq").alias("recv_seq"), F.col("received_at").alias("received_at")])
+
+
 def ingest_device_messages(messages: DataFrame) -> DataFrame:
     """The keyed readings table from raw messages: accepted telemetry, one row
     per (vehicle_id, timestamp), the latest received message winning."""
@@ -304,6 +328,27 @@ FROM typed
 QUALIFY row_number() OVER (PARTITION BY vehicle_id, timestamp
                            ORDER BY received_at DESC, recv_seq DESC) = 1"""
 
+_TIME_SQL = f"""CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR' AND regexp_full_match(ts_text, {_ISO_SQL})
+             THEN timezone('UTC', date_trunc('millisecond', TRY_CAST(ts_text AS TIMESTAMPTZ))) END"""
+
+
+def _repaired_number_sql(name: str) -> str:
+    return f"""CASE WHEN json_type(doc, '$.{name}') IN {_NUMBER_SQL} THEN CAST(json_extract(doc, '$.{name}') AS DOUBLE)
+            WHEN json_type(doc, '$.{name}') = 'VARCHAR' THEN TRY_CAST(regexp_extract(json_extract_string(doc, '$.{name}'),
+              '^[ \\t\\n\\r\\f\\v]*(-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)[ \\t\\n\\r\\f\\v]*$', 1) AS DOUBLE) END AS {name}"""
+
+
+RECOVERED_TELEMETRY_SQL = _CLASSIFIED_SQL + f""", named AS (
+  SELECT *, {_TIME_SQL} AS timestamp,
+         CASE WHEN json_type(doc, '$.vehicle_id') = 'VARCHAR'
+               AND NOT regexp_full_match(json_extract_string(doc, '$.vehicle_id'), '[ \\t\\n\\r\\f\\v]*') THEN json_extract_string(doc, '$.vehicle_id')
+              WHEN NOT regexp_full_match(lv[2], '[ \\t\\n\\r\\f\\v]*') THEN lv[2] END AS vehicle_id
+  FROM classified WHERE stream = 'vehicle-telemetry')
+SELECT vehicle_id, timestamp, {", ".join(_repaired_number_sql(m) for m in MEASURES)}, recv_seq
+FROM named WHERE reason IN ('missing_key', 'missing_field', 'bad_type') AND vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+  AND (vehicle_id, timestamp) NOT IN (SELECT (vehicle_id, timestamp) FROM named WHERE reason IS NULL)
+QUALIFY row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY received_at DESC, recv_seq DESC) = 1"""
+
 INGEST_THROUGHPUT_SQL = _CLASSIFIED_SQL + """, b AS (
   SELECT CAST(floor(epoch_us(received_at) / 10000000) AS BIGINT) AS k, count(*) AS received,
          count(*) FILTER (WHERE reason IS NULL) AS accepted

@@ -68,6 +68,17 @@ def ingest_device_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return live_ingest.read_message_table(spark, f"{base}/log")
 
 
+def recover_rejected_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the device messages, repair what can be repaired of those in
+    quarantine, and return the readings that the telemetry table gains."""
+    use_utc(spark)
+    base = work_dir(spark, "recovery")
+    await_all(spark, [live_ingest.start_message_ingest(
+        stream_table(spark, source_dir, "device_messages"), f"{base}/log", f"{base}/quarantine", f"{base}/checkpoint", trigger=None)])
+    live_ingest.repair_quarantined(spark, f"{base}/quarantine", f"{base}/repaired")
+    return live_ingest.read_recovered(spark, f"{base}/repaired", f"{base}/log")
+
+
 def load_telemetry_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the whole record backlog once into a keyed telemetry table."""
     use_utc(spark)

@@ -86,6 +86,31 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return keep_last(stored, ["recv_seq"], [F.asc("batch_id")]).drop("batch_id", "attempt")
 
 
+def repair_quarantined(spark: SparkSession, quarantine_path: str, repaired_path: str) -> None:
+    """Store what can be read of quarantined telemetry messages."""
+    routing.repaired_readings(read_quarantine(spark, quarantine_path)).write.parquet(repaired_path)
+
+
+def read_beyond_repair(spark: SparkSession, quarantine_path: str, repaired_path: str) -> DataFrame:
+    """The messages that stay in quarantine, with their reason."""
+    return read_quarantine(spark, quarantine_path).join(spark.read.parquet(repaired_path), "recv_seq", "left_anti")
+
+
+def read_recovered(spark: SparkSession, repaired_path: str, log_path: str) -> DataFrame:
+    """Repaired readings, the latest received of each vehicle and time, where
+    no accepted message gives one, whenever that came."""
+    key = ["vehicle_id", "timestamp"]
+    newest = keep_last(spark.read.parquet(repaired_path), key, [F.desc("received_at"), F.desc("recv_seq")])
+    return (newest.join(spark.read.parquet(log_path).select(*key), key, "left_anti")
+            .select(*key, *routing.MEASURES, "recv_seq"))
+
+
+def read_repaired_table(spark: SparkSession, log_path: str, repaired_path: str) -> DataFrame:
+    """The keyed readings table with the recovered readings added."""
+    recovered = read_recovered(spark, repaired_path, log_path).drop("recv_seq")
+    return read_message_table(spark, log_path).unionByName(recovered, allowMissingColumns=True)
+
+
 def read_message_table(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed readings table over the log: one row per (vehicle_id,
     timestamp), the latest received message winning."""

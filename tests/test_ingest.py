@@ -14,12 +14,15 @@ from fleetpulse.operators.motion import VEHICLE_METRICS_HOURLY_SQL
 from fleetpulse.operators.rollups import MESSAGES_DAILY_SUMMARY_SQL
 from fleetpulse.plans import ingest as jobs
 from fleetpulse.sources import store
-from fleetpulse.sources.tables import read_device_messages, read_readings, read_stream_records
+from fleetpulse.sources.streams import await_all, read_file_stream
+from fleetpulse.sources.tables import DEVICE_MESSAGES_SCHEMA, read_device_messages, read_readings, read_stream_records
+from fleetpulse.streaming import ingest as live_ingest
 from tests.oracle import assert_same_rows
 
 CASES = [
     (jobs.validate_messages, routing.VALIDATE_MESSAGES_SQL),
     (jobs.ingest_device_messages, routing.INGEST_DEVICE_MESSAGES_SQL),
+    (jobs.recover_rejected_telemetry, routing.RECOVERED_TELEMETRY_SQL),
     (jobs.ingest_throughput, routing.INGEST_THROUGHPUT_SQL),
     (jobs.load_telemetry_upsert, records.LOAD_TELEMETRY_SQL),
     (jobs.ingest_telemetry_stream, records.PARSED_RECORDS_SQL),
@@ -221,3 +224,21 @@ def test_counts_are_logged(spark, data_dir, caplog):
     assert [r.args for r in caplog.records if r.name.startswith("fleetpulse")] == [
         {"received": received, "routed": routed, "dropped": received - routed},
         {"loaded": loaded, "skipped": skipped}]
+
+
+def test_repairs_leave_the_rest_in_quarantine(spark, scratch):
+    """Made-up payloads: readable ones move to the table, the others keep their reason."""
+    time, rest = '"timestamp":"2026-03-02T00:00:03.1239Z"', '"latitude":1,"longitude":2,"engine_temp":3,"fuel_level":4'
+    payloads = [("A", f'{{"vehicle_id":"A",{time},"speed":50,{rest}}}'),                    # accepted
+                ("A", f'{{"vehicle_id":"A",{time},"speed":"51",{rest}}}'),                  # its reading is there already
+                ("B", f'{{{time},"speed":" -5.5e1 ",{rest}}}'), ("C", f'{{"vehicle_id":" ",{time},"speed":"+5"}}'),
+                (" ", f'{{"vehicle_id":7,{time}}}'), ("D", f'{{"vehicle_id":"D","timestamp":"noon","speed":1}}'), ("E", "{")]
+    rows = [(i, f"fleet/{v}/telemetry", p.encode(), 1, False, datetime(2026, 3, 2, tzinfo=timezone.utc)) for i, (v, p) in enumerate(payloads)]
+    spark.createDataFrame(rows, DEVICE_MESSAGES_SCHEMA).write.parquet(f"{scratch}/in")
+    paths = f"{scratch}/log", f"{scratch}/quarantine", f"{scratch}/repaired"
+    await_all(spark, [live_ingest.start_message_ingest(read_file_stream(spark, f"{scratch}/in", DEVICE_MESSAGES_SCHEMA), *paths[:2], f"{scratch}/c", trigger=None)])
+    live_ingest.repair_quarantined(spark, *paths[1:])
+    table = live_ingest.read_repaired_table(spark, paths[0], paths[2]).orderBy("vehicle_id").collect()
+    assert [(r["vehicle_id"], r["speed"], r["latitude"]) for r in table] == [("A", 50.0, 1.0), ("B", -55.0, 1.0), ("C", None, None)]
+    left = live_ingest.read_beyond_repair(spark, *paths[1:]).orderBy("recv_seq").collect()
+    assert [(r["recv_seq"], r["reject_reason"]) for r in left] == [(4, "missing_key"), (5, "missing_field"), (6, "malformed_json")]
