@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, quality, registry, rollups,
-                                  temperature, upkeep)
+                                  temperature, tracks, upkeep)
 from fleetpulse.plans.common import readings, readings_in_sequence
-from fleetpulse.session import materialize, use_utc, work_dir
+from fleetpulse.session import materialize, ship_package, use_utc, work_dir
 from fleetpulse.sources.store import write_alerts
 from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
                                        read_resolutions)
@@ -186,6 +186,7 @@ def engine_temperature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def service_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    ship_package(spark)
     return upkeep.service_forecast(readings_in_sequence(spark, source_dir))
 
 
@@ -207,3 +208,8 @@ def investigate_alerts(spark: SparkSession, source_dir: str, lead="10 minutes",
     path, rows = work_dir(spark, "alerts-by-type"), readings(spark, source_dir)
     write_alerts(alerts.generate_alerts(rows), path)
     return investigation.with_lead_up(investigation.find_stored_alerts(spark, path, **selection), rows, lead)
+
+
+def simplify_tracks(spark: SparkSession, source_dir: str, tolerance: float = 0.001) -> DataFrame:
+    ship_package(spark)
+    return tracks.simplify_tracks(readings_in_sequence(spark, source_dir), tolerance)
