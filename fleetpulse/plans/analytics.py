@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, quality, registry, rollups,
-                                  temperature, tracks, upkeep)
+from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, places, quality, registry,
+                                  rollups, temperature, tracks, upkeep)
 from fleetpulse.plans.common import readings, readings_in_sequence
 from fleetpulse.session import materialize, ship_package, use_utc, work_dir
 from fleetpulse.sources.store import write_alerts
@@ -213,3 +213,7 @@ def investigate_alerts(spark: SparkSession, source_dir: str, lead="10 minutes",
 def simplify_tracks(spark: SparkSession, source_dir: str, tolerance: float = 0.001) -> DataFrame:
     ship_package(spark)
     return tracks.simplify_tracks(readings_in_sequence(spark, source_dir), tolerance)
+
+
+def standing_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    return places.standing_places(readings(spark, source_dir))

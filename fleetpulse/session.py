@@ -85,6 +85,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def rewritten(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new table in the shared checkpoint folder, and read
+    from it. Unlike a checkpoint, the result carries nothing of the old plan,
+    whose conditions would pile up over the turns of a loop."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, wherever the job was started.
 
