@@ -22,15 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one document of each group of near-duplicates, that with the smallest id.
 
-    Rows that repeat an id and text are one document. Documents without an id
-    stay, unless their text is the same.
+    Rows are told apart by id and text, so a clean document stays if it shares
+    its id with a copy, and copies without an id go. Rows that repeat an id and
+    text are one document.
     """
     ship_package(spark)
-    copies = (simhash.near_duplicates(docs, width=3).where("doc_id <> component_id")
-              .select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    copies = simhash.near_duplicates(docs, width=3).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    is_copy = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(copies, is_copy, "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from fleetpulse.session import materialize
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
 REPEAT_WIDTH = 8
-#: Groups and languages of fewer documents have no limits of their own.
-LEAST_DOCUMENTS = 20
+#: With so many documents a group sets its limit alone; with fewer, the wider limit has its share in it.
+ALONE = 40
 #: Measures per document; how far a group's median and lower quartile are taken to be apart at least; and by how much the
 #: limit of a source may exceed its language's, and that of a language the corpus's. Word length is a language's own matter.
 MEASURES = {
@@ -84,14 +84,13 @@ def text_counts(text: str | Column) -> Column:
 
 
 def _own_limits(sketches: DataFrame, keys: list[str], reach: float, level: str) -> DataFrame:
-    """The keys, and per measure the limit that each row's sketch sets by itself; null for too few documents."""
+    """The keys, per measure the limit that each row's sketch sets by itself, and the number of its documents."""
     def limit(name: str, least: float) -> Column:
         median, quartile = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, 0.25))
         return median + reach * F.greatest(F.lit(least), median - quartile)
 
-    enough = F.lit(True) if level == "corpus" else F.kll_sketch_get_n_double("symbol_share") >= LEAST_DOCUMENTS
-    return sketches.select(*keys, *[F.when(enough, limit(name, least)).alias(f"{name}_{level}")
-                                    for name, (_, least, _, _) in MEASURES.items()])
+    return sketches.select(*keys, *[limit(name, least).alias(f"{name}_{level}") for name, (_, least, _, _) in MEASURES.items()],
+                           F.kll_sketch_get_n_double("symbol_share").alias(f"n_{level}"))
 
 
 def group_limits(rows: DataFrame, reach: float, sketch_size: int) -> DataFrame:
@@ -109,8 +108,9 @@ def group_limits(rows: DataFrame, reach: float, sketch_size: int) -> DataFrame:
     def limit(name: str, of_source: float, of_language: float) -> Column:
         wider = F.col(f"{name}_corpus")
         for level, excess in (("language", of_language), ("source", of_source)):
-            own = F.col(f"{name}_{level}")
-            wider = F.when(own.isNull(), wider).otherwise(F.least(own, wider + excess))
+            weight = F.least(F.lit(1.0), F.col(f"n_{level}") / ALONE)
+            blended = weight * F.col(f"{name}_{level}") + (1 - weight) * wider
+            wider = F.least(blended, wider + excess)
         return wider.alias(f"{name}_limit")
 
     return (_own_limits(sketches, group, reach, "source").join(languages, language).crossJoin(F.broadcast(corpus))
@@ -125,9 +125,10 @@ def apply_rules(documents: DataFrame, reach: float = 6.0, sketch_size: int = 400
     ``MEASURES`` exceeds its group's median by more than ``reach`` times the
     distance from the lower quartile to the median; junk moves neither much
     until it is half of the group. A group's limit exceeds that of its language
-    by a bounded amount only, so a source full of strong junk does not pass,
-    and groups under ``LEAST_DOCUMENTS`` take the language's limit. Documents
-    of one language and source form a group; null is a value like any other.
+    by a bounded amount only, so a source full of strong junk does not pass. The
+    fewer documents under ``ALONE`` a group has, the closer its limit is to its
+    language's, and that to the corpus's. Documents of one language and source form a group;
+    null is a value like any other.
     """
     rows = materialize(documents.select("doc_id", "lang", "source", text_counts("text").alias("counts"))
                        .select("doc_id", "lang", "source", "counts.*"))

@@ -24,8 +24,9 @@ from fleetpulse.llm.words import Words, hash_strings, pieces, split_words, windo
 
 #: Windows packed at a time.
 PACKED = 1_000_000
-#: Hashes are dealt over this many buckets, or over the session's shuffle partitions if those are more.
-LEAST_BUCKETS = 64
+#: Hashes are dealt over a bucket for so many bytes of text, so that each one's index takes some tens of megabytes; and over
+#: 64 buckets, or the session's shuffle partitions, at least.
+BUCKET_BYTES, LEAST_BUCKETS = 256 << 20, 64
 
 PACKETS = "bucket int, looked_up boolean, docs binary, counts binary, hashes binary"
 HITS = "doc_id bigint, hashes binary"
@@ -201,9 +202,9 @@ def _cut(texts: pa.Array, hits: pa.Array, length: int) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
 
-def _matches(windows: DataFrame, pack: Callable, kind: str, earlier: bool, length: int) -> DataFrame:
+def _matches(windows: DataFrame, pack: Callable, kind: str, earlier: bool, length: int, n_bytes: int) -> DataFrame:
     """Per document, the packed hashes of its windows that others share."""
-    buckets = max(LEAST_BUCKETS, int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(LEAST_BUCKETS, int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // BUCKET_BYTES))
     packets = windows.mapInArrow(lambda batches: _pack(pack(batches, length), buckets, kind), PACKETS)
     # Bucket n is partition n, and in it the index comes before what is looked up.
     dealt = packets.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "looked_up")
@@ -224,9 +225,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """
     documents = documents.drop("n_words", "n_removed", "kept", "_hits")
     named = documents.where("doc_id is not null")
-    shared = _matches(named.select("doc_id", "text"), _blocks, "u4", False, length)
+    n_bytes = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    shared = _matches(named.select("doc_id", "text"), _blocks, "u4", False, length, n_bytes)
     # Both joins deal out the same columns by id, so the texts are shuffled once.
-    repeated = _matches(named.join(shared, "doc_id"), _extended, "u8", True, length)
+    repeated = _matches(named.join(shared, "doc_id"), _extended, "u8", True, length, n_bytes)
     unnamed = documents.where("doc_id is null").withColumn("_hits", F.lit(None).cast("array<binary>"))
     cut = F.arrow_udf(lambda text, hits: _cut(text, hits, length), "struct<n_words: bigint, n_removed: bigint, kept: string>")
     return (named.join(repeated, "doc_id", "left").unionByName(unnamed)

@@ -6,15 +6,17 @@ least room that still holds them; a balanced search tree finds that shard.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetpulse.llm.numbering import number_rows
+from fleetpulse.session import materialize
 
 
 @dataclass
@@ -77,63 +79,73 @@ class RoomTree:
         self.root = self._join(low, high)
 
 
-def fair_capacity(sizes: Sequence[int], shards: int) -> int:
+def fair_capacity(sizes: Sequence[int], counts: Sequence[int], shards: int) -> int:
     """The capacity at which ``shards`` shards just hold everything; groups
-    above it take a shard each, and the others share what is left."""
-    left = sum(sizes)
-    for size in sorted(sizes, reverse=True):
-        if shards == 1 or size * shards <= left:
+    above it take a shard each, and the others share what is left. ``sizes``
+    fall, and ``counts`` tells how many groups have each."""
+    left = sum(size * count for size, count in zip(sizes, counts))
+    for size, count in zip(sizes, counts):
+        while count and shards > 1 and size * shards > left:
+            left, shards, count = left - size, shards - 1, count - 1
+        if count:
             break
-        left, shards = left - size, shards - 1
     return -(-left // shards)
 
 
-def best_fit_decreasing(sizes: Sequence[int], capacity: int, max_shards: int | None = None) -> list[int]:
-    """The shard of each size. A new shard opens when no open one has room;
-    once there are ``max_shards``, the roomiest takes what fits nowhere."""
-    tree, opened, placed = RoomTree(), 0, [0] * len(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        found = tree.take(sizes[i])
-        if found is None and (max_shards is None or opened < max_shards):
-            found, opened = (capacity, opened), opened + 1
-        room, shard = found or tree.take_roomiest()
-        tree.add(room - sizes[i], shard)
-        placed[i] = shard
-    return placed
-
-
-def shard_documents(documents: DataFrame, shards: int, grain: int = 256) -> DataFrame:
+def best_fit_decreasing(sizes: Sequence[int], counts: Sequence[int], capacity: int, max_shards: int) -> Iterator[tuple[int, int]]:
+    """Shards in the order in which they take groups, and how many each takes.
+
+    ``sizes`` fall, and ``counts`` tells how many groups have each. As groups
+    of one size are alike, and the tightest shard stays the tightest as it
+    fills, one step places as many as fit. A new shard opens when no open one
+    has room; once there are ``max_shards``, the roomiest takes what fits
+    nowhere."""
+    tree, opened = RoomTree(), 0
+    for size, count in zip(sizes, counts):
+        while count:
+            found, taken = tree.take(size), 1
+            if found is None and opened < max_shards:
+                found, opened = (capacity, opened), opened + 1
+            room, shard = found or tree.take_roomiest()
+            if room >= size:
+                taken = min(count, room // size)
+            tree.add(room - taken * size, shard)
+            yield shard, taken
+            count -= taken
+
+
+def shard_documents(documents: DataFrame, shards: int, part_rows: int = 250_000) -> DataFrame:
     """Give every document a ``shard`` from 0 and a ``slot``, gapless from 0 in its shard.
 
     Also adds ``size``, the UTF-8 bytes of its text and 8 more. These replace
     columns of the same names, as do working columns whose names start with
-    ``_``. Documents with equal texts form a
-    group and share a shard; null counts as the empty text. A group larger than
-    a fair share gets a shard of its own.
-
-    Groups below a ``grain``-th of a fair share travel together in parcels, by
-    hash. So the packing, done on the driver, never sees more than
-    ``2 * shards * grain`` sizes, and what is broadcast is as many rows at most.
+    ``_``. Documents with equal texts form a group and share a shard; null
+    counts as the empty text. A group larger than a fair share gets a shard of
+    its own.
+
+    The packing on the driver sees how many groups there are of each size.
+    Different sizes add up to no more than all bytes, so their number is at most
+    the root of twice that: 14 million for 100 TB, and far fewer for texts. Rows
+    are numbered in parts of about ``part_rows``.
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.drop("shard", "slot").withColumns({
         "size": (F.octet_length(text) + 8).cast("long"), "_group": F.md5(text), "_draw": F.xxhash64("doc_id")})
-    parcels = shards * grain
-    rows = rows.withColumn("_parcel", F.pmod(F.xxhash64("_group"), F.lit(parcels)).cast("int"))
-    groups = rows.groupBy("_group", "_parcel").agg(F.sum("size").alias("size"))
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    is_large = F.col("size") * parcels >= total
-    items = (groups.groupBy(F.when(is_large, F.col("_group")).alias("_large"), "_parcel")
-             .agg(F.sum("size").alias("size")).orderBy("_parcel", "_large").collect())
-    sizes = [item["size"] for item in items]
-    placed = best_fit_decreasing(sizes, fair_capacity(sizes, shards), shards) if items else []
-    schema = T.StructType([T.StructField("_large", T.StringType()), T.StructField("_parcel", T.IntegerType()),
-                           T.StructField("_shard", T.IntegerType())])
-    plan = documents.sparkSession.createDataFrame(
-        [(item["_large"], item["_parcel"], shard) for item, shard in zip(items, placed)], schema)
-    large = plan.where("_large is not null").select(F.col("_large").alias("_group"), F.col("_shard").alias("_own"))
-    small = plan.where("_large is null").select("_parcel", "_shard")
-    placed_rows = (rows.join(F.broadcast(large), "_group", "left").join(F.broadcast(small), "_parcel", "left")
-                   .withColumn("shard", F.coalesce("_own", "_shard")).drop("_own", "_shard", "_group", "_parcel")
-                   .withColumn("_part", F.pmod("_draw", F.lit(1024)).cast("int")))
+    groups = materialize(rows.groupBy("_group").agg(F.sum("size").alias("_total"), F.count("*").alias("_rows")))
+    sizes = groups.groupBy("_total").agg(F.count("*").alias("groups"), F.sum("_rows").alias("rows")).orderBy(F.desc("_total")).toArrow()
+    totals, counts = sizes["_total"].to_numpy(), sizes["groups"].to_numpy()
+    parts = 1 + int(sizes["rows"].to_numpy().sum()) // part_rows
+    placed = list(best_fit_decreasing(totals.tolist(), counts.tolist(), fair_capacity(totals.tolist(), counts.tolist(), shards), shards)) if len(sizes) else []
+    # The groups in order of falling size: where each size begins, and where each step of the packing ends.
+    begins, ends = np.cumsum(counts) - counts, np.cumsum([taken for _, taken in placed])
+    chosen = np.array([shard for shard, _ in placed], np.int32)
+
+    def shard_of(total: pa.Array, number: pa.Array) -> pa.Array:
+        place = begins[np.searchsorted(-totals, -total.to_numpy())] + number.to_numpy()
+        return pa.array(chosen[np.searchsorted(ends, place, side="right")])
+
+    numbered = number_rows(groups.withColumn("_part", F.pmod(F.xxhash64("_group"), F.lit(parts)).cast("int")),
+                           ["_total"], "_part", [F.col("_group")], "_number")
+    homes = numbered.select("_group", F.arrow_udf(shard_of, "int")("_total", "_number").alias("shard"))
+    placed_rows = rows.join(homes, "_group").drop("_group").withColumn("_part", F.pmod("_draw", F.lit(parts)).cast("int"))
     return number_rows(placed_rows, ["shard"], "_part", [F.col("_draw"), F.col("size")], "slot").drop("_draw", "_part")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from fleetpulse.llm import repeats, simhash
-from fleetpulse.llm.components import components
+from fleetpulse.operators.components import components
 from fleetpulse.session import ship_package
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,11 +93,14 @@ def test_near_duplicates(spark, rows):
     documents = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
     found = simhash.near_duplicates(documents).collect()
     assert sorted((r["doc_id"] or -1, r["fingerprint"] % 2 ** 64, r["component_id"]) for r in found) == expected
+    chosen = {(r["component_id"], r["doc_id"], r["text_hash"]) for r in found if r["kept"]}
+    assert len(chosen) == len({r["component_id"] for r in found}) and all(c == i for c, i, _ in chosen)
     assert simhash.near_duplicates(documents.limit(0)).collect() == []
 
 
-def test_links_join_what_is_close(spark):
-    """Fingerprints in dense groups and chains."""
+@pytest.mark.parametrize("few", [32, 2])
+def test_links_join_what_is_close(spark, few):
+    """Fingerprints in dense groups and chains, compared in pairs or through their variants. Every block choice is needed."""
     draw = np.random.default_rng(8)
     prints = {int(x) for x in draw.integers(-2 ** 63, 2 ** 63 - 1, 60)}
     for start in list(prints)[:20]:
@@ -107,9 +110,12 @@ def test_links_join_what_is_close(spark):
                 at ^= 1 << int(bit)
             prints.add(at - 2 ** 64 if at >> 63 else at)
     close = [(a, b) for a in prints for b in prints if a < b and ((a ^ b) % 2 ** 64).bit_count() <= 2]
-    links = [tuple(r) for r in simhash.close_links(spark.createDataFrame([(p,) for p in prints], "fingerprint long")).select("a", "b").collect()]
+    table, masks = spark.createDataFrame([(p,) for p in prints], "fingerprint long"), simhash.block_choices()
+    find = lambda chosen: [tuple(r) for r in simhash.close_links(table, chosen, few).select("a", "b").collect()]
+    links = find(masks)
     assert {tuple(sorted(link)) for link in links} <= set(close)
     assert joined(links, sorted(prints)) == joined(close, sorted(prints))
+    assert len(set(find(masks[:7]))) < len(set(links))
 
 
 def test_components_of_chains_and_stars(spark):
