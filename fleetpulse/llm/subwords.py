@@ -78,10 +78,33 @@ class Subwords:
                     self.merges[left, right] = (best[i], i)
         pairs = sorted((left << 32 | right, rank, i) for (left, right), (rank, i) in self.merges.items())
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in (zip(*pairs) if pairs else ([-1], [0], [0])))
+        self.slots = np.full(1 << max(4, 3 + len(self.pairs).bit_length()), -1, np.int32)
+        left, slot = np.arange(len(self.pairs), dtype=np.int32), self._slot(self.pairs)
+        while len(left):  # one of the pairs that want an empty slot gets it; the others try the next one
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            out = self.slots[slot] != left
+            left, slot = left[out], slot[out] + 1 & len(self.slots) - 1
         self.piece_lengths = np.array([len(b) for b in self.bytes])
         self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
         self.piece_bytes = np.frombuffer(b"".join(self.bytes), np.uint8)
 
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        """Where the search for each pair begins in the hash table."""
+        mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(65 - len(self.slots).bit_length())).astype(np.int64)
+
+    def places_of(self, pairs: np.ndarray) -> np.ndarray:
+        """Each pair's place in ``self.pairs``; -1 where there is none."""
+        slot = self._slot(pairs)
+        found = self.slots[slot]
+        wrong = np.flatnonzero((self.pairs[found] != pairs) & (found >= 0))
+        while len(wrong):
+            slot[wrong] = slot[wrong] + 1 & len(self.slots) - 1
+            found[wrong] = self.slots[slot[wrong]]
+            wrong = wrong[(self.pairs[found[wrong]] != pairs[wrong]) & (found[wrong] >= 0)]
+        return found
+
     def skipped(self, merged: np.ndarray, starts: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
         """Whether the merge into a piece, from this character of a segment on, is left out."""
         if not dropout:
@@ -147,8 +170,8 @@ class Subwords:
             turns = np.full(len(places), NONE)
             after = np.minimum(places + 1, len(symbols) - 1)
             pair = symbols[places].astype(np.int64) << 32 | symbols[after]
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            fit = np.flatnonzero((self.pairs[at] == pair) & (owners[after] == owners[places]) & (after > places))
+            at = self.places_of(pair)
+            fit = np.flatnonzero((at >= 0) & (owners[after] == owners[places]) & (after > places))
             begin, at = starts[places[fit]], at[fit]
             kept = ~self.skipped(self.merged[at], begin, keys[owners[places[fit]]], dropout)
             turns[fit[kept]] = self.ranks[at[kept]] << 24 | begin[kept]
