@@ -98,12 +98,12 @@ def telling_pairs(at: np.ndarray, owners: np.ndarray, labels: np.ndarray, n_term
     base = np.float32(np.log(share / (1 - share)))
     able = np.flatnonzero(toxic >= min_evidence / -np.log(share))
     odds = (np.log((toxic[able] + share) / (seen[able] - toxic[able] + 1 - share)) - base).astype(np.float32)
-    place = np.full(n_terms, -1)
+    place = np.full(n_terms, -1, np.int32)
     place[able] = np.arange(len(able))
-    texts = np.argsort(np.argsort(-labels, kind="stable"))[owners]  # toxic texts first
-    n_toxic, column = int(labels.sum()), place[at]
-    order = np.argsort(column, kind="stable")
-    column, texts = column[order], texts[order]
+    kept = np.flatnonzero(place[at] >= 0)  # most terms are too rare
+    kept = kept[np.argsort(place[at[kept]], kind="stable")]
+    column, n_toxic = place[at[kept]], int(labels.sum())
+    texts = np.argsort(np.argsort(-labels, kind="stable")).astype(np.int32)[owners[kept]]  # toxic texts first
 
     def block(start: int) -> np.ndarray:
         a, b = np.searchsorted(column, [start, min(start + width, len(able))])
@@ -139,9 +139,9 @@ def telling_terms(texts_terms: list[np.ndarray], labels: np.ndarray, min_texts:
     alone. The rest, mostly names and misspellings, would only let the machine
     learn its examples by heart.
     """
-    flat = np.concatenate([*texts_terms, np.empty(0, np.int64)]).astype(np.int64)
-    terms, at, seen = np.unique(flat, return_inverse=True, return_counts=True)
-    owners = np.repeat(np.arange(len(labels)), [len(x) for x in texts_terms])
+    terms, at, seen = np.unique(np.concatenate([*texts_terms, np.empty(0, np.int32)]).astype(np.int32), return_inverse=True, return_counts=True)
+    at, terms = at.astype(np.int32), terms.astype(np.int64)
+    owners = np.repeat(np.arange(len(labels), dtype=np.int32), [len(x) for x in texts_terms])
     toxic = np.bincount(at, labels[owners], len(terms))
     share = labels.mean() if len(labels) else 0.5
     deviation = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
