@@ -71,19 +71,6 @@ def kafka_sink_options(servers: str, **extra: str) -> dict[str, str]:
     return opts
 
 
-def publish_routed(routed: DataFrame, path: str | None = None,
-                   kafka_servers: str | None = None) -> None:
-    """Publish routed messages (``topic``, ``key``, ``value``) in one batch:
-    to Kafka, each value to its topic keyed by vehicle (an empty key is
-    NULL), or, offline, to ``path`` with one folder per topic."""
-    out = routed.select("topic", F.col("key").cast("binary").alias("key"),
-                        F.col("value").cast("binary").alias("value"))
-    if kafka_servers:
-        out.write.format("kafka").options(**kafka_sink_options(kafka_servers)).save()
-    else:
-        out.write.mode("append").partitionBy("topic").parquet(path)
-
-
 def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Wait until every query ends; as soon as one fails, stop the others and
     raise its error."""
