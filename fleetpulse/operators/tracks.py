@@ -39,7 +39,7 @@ def needed(line: np.ndarray, kept: np.ndarray, tolerance: float) -> list[int]:
     The first and the last stay. All other points end up within ``tolerance``
     of the segment around them, and no place that stays could go alone."""
     def passes(a: int, b: int) -> bool:
-        return bool((distances(line[a + 1:b], line[a], line[b]) <= tolerance).all())
+        return b - a < 2 or bool((distances(line[a + 1:b], line[a], line[b]) <= tolerance).all())
 
     left = [int(kept[0])]
     for i in range(1, len(kept)):
@@ -57,19 +57,19 @@ def needed(line: np.ndarray, kept: np.ndarray, tolerance: float) -> list[int]:
 
 
 def hull(points: np.ndarray) -> np.ndarray:
-    """The corners of the convex hull."""
-    points = np.unique(points, axis=0)
-    if len(points) < 4:
+    """The corners of the convex hull; a few points stay as they are."""
+    if len(points) < 8:
         return points
-    corners: list[np.ndarray] = []
-    for way in (points, points[::-1]):
-        side: list[np.ndarray] = []
-        for p in way:
-            while len(side) > 1 and np.linalg.det([side[-1] - side[-2], p - side[-1]]) <= 0:
+    ordered = sorted(set(map(tuple, points.tolist())))
+    corners: list[tuple[float, float]] = []
+    for way in (ordered, ordered[::-1]):
+        side: list[tuple[float, float]] = []
+        for x, y in way:
+            while len(side) > 1 and (side[-1][0] - side[-2][0]) * (y - side[-1][1]) <= (side[-1][1] - side[-2][1]) * (x - side[-1][0]):
                 side.pop()
-            side.append(p)
+            side.append((x, y))
         corners += side[:-1]
-    return np.array(corners)
+    return np.array(corners or ordered)
 
 
 def _thin(groups: pa.Array, tolerance: float) -> pa.Array:
