@@ -77,6 +77,6 @@ def judge(urls: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFr
              .where("kind = 1 and open > 0"))
     found = (swept.groupBy(F.struct("url_host", "url_path").alias("url")).agg(F.max("top").alias("best"))
              .select(F.col("url.url_host").alias("_host"), F.col("url.url_path").alias("_path"), "best"))
-    return (urls.join(found, (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")), "left")
-            .withColumn("rule", F.col("best.rule"))
-            .withColumn("verdict", F.coalesce("best.verdict", F.lit(otherwise))).drop("_host", "_path", "best"))
+    kept = [F.col(f"urls.`{name}`") for name in urls.columns if name not in ("rule", "verdict")]
+    return (urls.alias("urls").join(found.alias("found"), F.expr("urls.host = found._host and urls.path = found._path"), "left")
+            .select(*kept, F.col("found.best.rule").alias("rule"), F.coalesce("found.best.verdict", F.lit(otherwise)).alias("verdict")))

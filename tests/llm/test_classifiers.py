@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import quality, toxicity
 from fleetpulse.llm.labelled import held_out
+from fleetpulse.llm.words import split_words
 from fleetpulse.session import ship_package
 
 
@@ -92,3 +94,26 @@ def test_rare_terms_that_are_neutral_alone_count_in_pairs():
     places = [p[p >= 0] for p in map(model.known, texts[6000:])]
     margins = model.margins(np.repeat(np.arange(3000), [len(p) for p in places]), np.concatenate(places), 3000)
     assert ((margins > 0) == labels[6000:])[paired].mean() > 0.95
+
+
+def test_machine_adds_up_all_pairs():
+    """Margins equal the bias, the weights and the product of every pair's factors."""
+    draw = np.random.default_rng(4)
+    machine = toxicity.FactorizationMachine(np.arange(30), 0.3, draw.normal(size=30), draw.normal(size=(30, 4)))
+    texts = [draw.choice(30, n, replace=False) for n in (0, 1, 2, 9, 30)]
+    found = machine.margins(np.repeat(np.arange(5), [len(t) for t in texts]), np.concatenate(texts), 5)
+    for margin, terms in zip(found, texts):
+        pairs = sum(machine.factors[a] @ machine.factors[b] for i, a in enumerate(terms) for b in terms[i + 1:])
+        assert np.isclose(margin, 0.3 + machine.weights[terms].sum() + pairs)
+
+
+def test_quality_is_a_dot_product(spark):
+    """Scores of many texts equal the plain product of each text's n-gram shares with the weights."""
+    ship_package(spark)
+    weights = np.random.default_rng(5).normal(size=1 << quality.FEATURE_BITS).astype(np.float32)
+    texts = ["one two two Three 4!", "", None, "again and again and again", "x"]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in table.select("text", quality.scorer((0.1, weights))("text").alias("score")).collect():
+        _, features = quality.ngram_features(split_words(pa.array([row["text"]], pa.string())))
+        product = sum(quality.SCALE / len(features) * float(weights[f]) for f in features)
+        assert np.isclose(row["score"], 1 / (1 + np.exp(-0.1 - product)))

@@ -48,3 +48,10 @@ def test_without_rules_or_urls(spark):
     pages = spark.createDataFrame([("x.net", "/")], "host string, path string")
     assert url_rules.judge(pages.limit(0), rules).collect() == []
     assert [tuple(r) for r in url_rules.judge(pages, rules.limit(0), otherwise="block").collect()] == [("x.net", "/", None, "block")]
+
+
+def test_columns_of_any_name_come_back(spark):
+    urls = spark.createDataFrame([("a.net", "/x", 1, 2, 3, 4, "old")], "host string, path string, best int, _host int, _path int, top int, rule string")
+    rules = spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")
+    row, = url_rules.judge(urls, rules).collect()
+    assert row.asDict() == {"host": "a.net", "path": "/x", "best": 1, "_host": 2, "_path": 3, "top": 4, "rule": "net/", "verdict": "block"}
