@@ -7,7 +7,7 @@ from fleetpulse.__main__ import jobs, main
 
 def test_every_job_is_listed():
     names = set(jobs())
-    assert len(names) == 84
+    assert len(names) == 96
     assert {"vehicle_daily_report", "ingest_device_messages", "stream_alerts", "vehicle_trips"} <= names
 
 
