@@ -31,3 +31,13 @@ def batch_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = N
         out = batch if prepare is None else prepare(batch)
         out.write.parquet(batch_folder(path, batch_id))
     return write
+
+
+def preview_writer(rows: int):
+    """A ``foreachBatch`` function printing ``rows`` untruncated rows of each
+    micro-batch. Only these reach the driver; Spark's own console sink sends it
+    the whole micro-batch."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(rows, truncate=False)
+    return show

@@ -12,7 +12,7 @@ from fleetpulse.operators import routing
 from fleetpulse.operators.dedup import keep_last
 from fleetpulse.operators.incremental import STORED_DATE
 from fleetpulse.sources.streams import kafka_sink_options
-from fleetpulse.streaming.common import batch_folder, with_trigger
+from fleetpulse.streaming.common import batch_folder, preview_writer, with_trigger
 
 
 def start_telemetry_ingest(records: DataFrame, table_path: str, checkpoint_dir: str,
@@ -38,8 +38,7 @@ def start_telemetry_ingest(records: DataFrame, table_path: str, checkpoint_dir:
                .option("checkpointLocation", f"{checkpoint_dir}/quarantine"))
         queries.append(with_trigger(bad, trigger).start())
     if preview_rows:
-        console = (parsed.writeStream.format("console").outputMode("append")
-                   .option("truncate", "false").option("numRows", str(preview_rows))
+        console = (parsed.writeStream.foreachBatch(preview_writer(preview_rows))
                    .option("checkpointLocation", f"{checkpoint_dir}/console"))
         queries.append(with_trigger(console, "5 seconds" if trigger else None).start())
     return queries

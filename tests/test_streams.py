@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,22 @@ def test_telemetry_ingest_equals_whole_table(spark, data_dir):
     assert_same_rows(ingest_telemetry_stream(spark, source), source, PARSED_RECORDS_SQL)
 
 
+def test_telemetry_preview_shows_some_rows_of_each_batch(spark, scratch, capsys):
+    """Two files are two micro-batches, of 40 and 3 records made up for this test."""
+    from fleetpulse.sources.tables import SCHEMAS
+    from fleetpulse.streaming.ingest import start_telemetry_ingest
+    schema = SCHEMAS["telemetry_records"]
+    for partition, n in enumerate((40, 3)):
+        (spark.range(n).selectExpr(f"{partition} AS partition", "id AS offset", "encode(concat('{\"vehicle_id\": \"A_VEHICLE_WITH_A_LONG_NAME_', id, '\"}'), 'UTF-8') AS value")
+         .select(*[F.col(f.name) if f.name in ("partition", "offset", "value") else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+    queries = start_telemetry_ingest(read_file_stream(spark, f"{scratch}/in", schema, 1), f"{scratch}/table", f"{scratch}/cp", trigger=None, preview_rows=5)
+    await_all(spark, queries)
+    batches = capsys.readouterr().out.split("Batch: ")[1:]
+    assert sorted(len(re.findall(r"A_VEHICLE_WITH_A_LONG_NAME_\d+ *\|", shown)) for shown in batches) == [3, 5]
+    assert spark.read.parquet(f"{scratch}/table").count() == 43
+
+
 def _split_messages(spark, data_dir, folder, parts=4):
     from fleetpulse.sources.tables import read_device_messages
     msgs = read_device_messages(spark, f"{data_dir}/sf0.01")
