@@ -1,17 +1,19 @@
 """What a vehicle did in the minutes before an alert.
 
 Alerts are looked up in a stored table, and only the readings of their vehicles
-and hours are read beside them. A reading also stands in the slice of time that
-follows its own if an alert there may look back at it; so a task holds one slice
-of one vehicle, not its whole history.
+and times are read beside them. Time is cut into slices as long as the time
+before an alert that counts. That time is then the end of one slice and the
+beginning of the next, and running totals from either end of a slice give both
+parts. So a task holds one slice of one vehicle and reads it twice, however
+densely the vehicle reports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetpulse.functions.time import as_instant, as_timedelta, bucket_index, to_micros
+from fleetpulse.functions.time import as_instant, bucket_index, to_micros
 from fleetpulse.operators.alerts import ALERTS_SQL
 from fleetpulse.operators.sequence import SLICE_COLUMN
 
@@ -36,21 +38,34 @@ def find_stored_alerts(spark: SparkSession, path: str, vehicle_id: str | None =
 def with_lead_up(alerts: DataFrame, readings: DataFrame, lead="10 minutes") -> DataFrame:
     """Each alert with its vehicle's readings of the time ``lead`` before it:
     their number, mean and highest speed, and how far the engine temperature
-    had risen since the first of them that knows one."""
-    size = max(as_timedelta("1 hour"), as_timedelta(lead))
-    wanted = alerts.select("vehicle_id", bucket_index("timestamp", size).alias(SLICE_COLUMN)).distinct()
-    own, next_one = bucket_index("event_time", size), bucket_index(F.timestamp_micros(F.unix_micros("event_time") + to_micros(lead)), size)
-    near = (readings.select("vehicle_id", "event_time", "speed", "engine_temp", own.alias("_own"),
-                            F.explode(F.array_distinct(F.array(own, next_one))).alias(SLICE_COLUMN))
+    had risen since the first of them that knows one. ``readings`` hold one
+    row per vehicle and time."""
+    key = ["vehicle_id", "timestamp"]
+    asked, own = alerts.select(key).distinct(), bucket_index("timestamp", lead)
+    wanted = asked.select("vehicle_id", F.explode(F.array(own - 1, own)).alias(SLICE_COLUMN)).distinct()
+    near = (readings.withColumn("timestamp", F.col("event_time"))
+            .select(*key, own.alias(SLICE_COLUMN), F.unix_micros("timestamp").alias("_at"), "speed", "engine_temp", F.lit(True).alias("_reading"))
             .join(wanted, ["vehicle_id", SLICE_COLUMN], "left_semi"))
-    before = (Window.partitionBy("vehicle_id", SLICE_COLUMN).orderBy(F.unix_micros("event_time")).rangeBetween(-to_micros(lead), -1))
-    known = near.select(
-        "vehicle_id", F.col("event_time").alias("timestamp"), (F.col("_own") == F.col(SLICE_COLUMN)).alias("_here"),
-        F.count(F.lit(1)).over(before).alias("lead_readings"), F.avg("speed").over(before).alias("lead_avg_speed"),
-        F.max("speed").over(before).alias("lead_max_speed"),
-        (F.col("engine_temp") - F.first("engine_temp", ignorenulls=True).over(before)).alias("temp_rise"))
-    return (alerts.join(known.where("_here").drop("_here"), ["vehicle_id", "timestamp"])
-            .select("vehicle_id", "timestamp", "alert_type", "severity", "lead_readings", "lead_avg_speed", "lead_max_speed", "temp_rise"))
+    # Where each alert's time begins, in the slice before its own.
+    begins = asked.select(*key, (own - 1).alias(SLICE_COLUMN), (F.unix_micros("timestamp") - to_micros(lead)).alias("_at"))
+    in_slice = Window.partitionBy("vehicle_id", SLICE_COLUMN)
+    before = in_slice.orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    onward = in_slice.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def part(value: Column, from_end: Column | None = None) -> Column:
+        """Of a reading, over those before it in its slice; of a beginning, over those from it on."""
+        return F.when(F.col("_reading"), value.over(before)).otherwise((value if from_end is None else from_end).over(onward))
+
+    parts = near.unionByName(begins, allowMissingColumns=True).select(
+        *key, "_reading", "engine_temp", part(F.count("_reading")).alias("_readings"), part(F.count("speed")).alias("_speeds"),
+        part(F.sum("speed")).alias("_speed_sum"), part(F.max("speed")).alias("_top_speed"),
+        part(F.first("engine_temp", ignorenulls=True), F.last("engine_temp", ignorenulls=True)).alias("_first_temp"))
+    known = parts.groupBy(key).agg(
+        F.max("_reading").alias("_here"), F.sum("_readings").alias("lead_readings"),
+        F.try_divide(F.sum("_speed_sum"), F.sum("_speeds")).alias("lead_avg_speed"), F.max("_top_speed").alias("lead_max_speed"),
+        (F.max("engine_temp") - F.coalesce(F.max(F.when(F.col("_reading").isNull(), F.col("_first_temp"))), F.max("_first_temp"))).alias("temp_rise"))
+    return (alerts.join(known.where("_here"), key)
+            .select(*key, "alert_type", "severity", "lead_readings", "lead_avg_speed", "lead_max_speed", "temp_rise"))
 
 
 INVESTIGATE_ALERTS_SQL = ALERTS_SQL + """

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from fleetpulse.operators.alerts import generate_alerts
 from fleetpulse.operators.dedup import current_readings
-from fleetpulse.operators.investigation import find_stored_alerts
+from fleetpulse.operators.investigation import find_stored_alerts, with_lead_up
 from fleetpulse.plans import analytics as jobs
 from fleetpulse.sources.store import write_alerts
 from fleetpulse.sources.tables import read_readings
@@ -43,3 +45,24 @@ def test_lookups_skip_folders_and_files(spark, data_dir, scratch):
     vehicle = find_stored_alerts(spark, f"{scratch}/alerts", alert_type="Low Fuel").groupBy("vehicle_id").count().orderBy("count").first()["vehicle_id"]
     one, read = read_by(alert_type="Low Fuel", vehicle_id=vehicle)
     assert 0 < one <= read < low_fuel / 2
+
+
+def test_the_lead_up_takes_each_reading_once_however_dense(spark):
+    """One vehicle, made up for this test, reports every 2 seconds: 300 readings stand before each alert."""
+    rows = (spark.range(1200).selectExpr("'V' AS vehicle_id", "timestamp_micros(1772409600000000 + 2000000 * id) AS event_time",
+                                         "IF(id % 3 = 0, NULL, CAST(id % 500 AS DOUBLE)) AS speed", "IF(id < 450, NULL, CAST(id AS DOUBLE)) AS engine_temp"))
+    alerts = rows.where("unix_micros(event_time) % 7000000 = 0").selectExpr("vehicle_id", "event_time AS timestamp", "'Any' AS alert_type", "'WARNING' AS severity")
+    found = with_lead_up(alerts, rows)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", found._jdf.queryExecution().executedPlan().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}  # a sliding frame reads all it holds for every row
+    speed = lambda i: None if i % 3 == 0 else i % 500
+    got = found.collect()
+    assert len(got) == alerts.count() > 100
+    for row in got:
+        i = (int(row["timestamp"].timestamp()) - 1772409600) // 2
+        lead = range(max(0, i - 300), i)
+        speeds, warm = [speed(j) for j in lead if speed(j) is not None], [j for j in lead if j >= 450]
+        assert row["lead_readings"] == len(lead)
+        assert row["lead_avg_speed"] == (pytest.approx(sum(speeds) / len(speeds)) if speeds else None)
+        assert row["lead_max_speed"] == max(speeds, default=None)
+        assert row["temp_rise"] == (i - warm[0] if warm else None)
