@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fleetpulse.llm.words import Words, hash_strings, pieces, split_words, window_hashes, window_starts
 
 #: Windows packed at a time.
-PACKED = 1_000_000
+PACKED = 500_000
 #: Hashes are dealt over a bucket for so many bytes of text, so that each one's index takes some tens of megabytes; and over
 #: 64 buckets, or the session's shuffle partitions, at least.
 BUCKET_BYTES, LEAST_BUCKETS = 256 << 20, 64

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-#: Text that one step of a vectorized function works on, in bytes.
-PIECE_BYTES = 2 << 20
+#: Text that one step of a vectorized function works on, in bytes. Its arrays
+#: take some fifty times that, in every worker.
+PIECE_BYTES = 512 << 10
 
 
 @dataclass

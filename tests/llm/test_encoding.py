@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -84,3 +88,17 @@ def test_one_merge_is_skipped_alike_alone_and_among_many(model):
     together = words.skipped(merged, starts, keys, 0.3)
     assert together.tolist() == [words.skips(int(m), int(s), int(k), 0.3) for m, s, k in zip(merged, starts, keys)]
     assert 0.2 < together.mean() < 0.4
+
+
+def test_memory_does_not_follow_the_size_of_a_batch(model):
+    """2.3 MB of words made up for this test."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(20000)]
+    texts = pa.array([" ".join(draw.choices(words, k=200)) for _ in range(1800)])
+    subwords._loaded(model)
+    tracemalloc.start()
+    try:
+        assert sum(len(counts) for _, _, counts in subwords._encoded(texts, model, 0.1, 17)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
