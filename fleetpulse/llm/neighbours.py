op10_nearest_vectors: look codes up in bitmaps, and sum only scores that can count

Symptom: The search spent most of its time in Python: for every query and block of vectors it put together long lists of places, multiplied every candidate out and sorted all of them to keep 20.
Evidence: On 51,282 vectors the workers took 839 Python CPU seconds per input GB, of 1263 for all tasks; gathering candidates took about half of each search, scoring and sorting the rest.
Fix: The index keeps a bitmap of the near codes for each value of a substring, so a lookup joins eight short bitmaps. A matrix product rules out candidates that are clearly too far; only the rest are summed exactly and sorted.
Effect: at 0.6 GB of input CPU 316 -> 248 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 6277 -> 2276 s, shuffle 6.75 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 89 -> 31 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 248 -> 197 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -70,12 +70,17 @@ def learn_codes(sample: np.ndarray, longest: float, nearest: int, found: float =
 
 
 class SubstringIndex:
-    """Codes in order of each of their substrings."""
+    """Codes by each of their substrings: for every value a substring can take, a bitmap of the codes near it."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self.codes = codes
-        self.orders = [np.argsort(column, kind="stable") for column in codes.T]
-        self.sizes = [np.bincount(column, minlength=256) for column in codes.T]
+        self.codes, self.whole = codes, codes.view(np.uint64).ravel()
+        self.tables: dict[tuple[int, int], np.ndarray] = {}
+
+    def _near(self, i: int, bits: int) -> np.ndarray:
+        """For each value, the codes whose substring ``i`` differs from it in at most ``bits`` bits."""
+        if (i, bits) not in self.tables:
+            self.tables[i, bits] = np.packbits(np.take(DIFFERING <= bits, self.codes[:, i], axis=1), axis=1)
+        return self.tables[i, bits]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all codes at most ``radius`` bits from ``code``.
@@ -84,13 +89,28 @@ class SubstringIndex:
         radius, the codes would be too. With a remainder r, this holds for the
         first r + 1 substrings, and for the others with one bit less.
         """
-        each, rest = divmod(radius, len(self.orders))
-        seen = np.zeros(len(self.codes), bool)
-        for i, (order, sizes) in enumerate(zip(self.orders, self.sizes)):
-            probed = DIFFERING[code[i]] <= (each if i <= rest else each - 1)
-            seen[order[np.repeat(probed, sizes)]] = True
-        at = np.flatnonzero(seen)
-        return at[np.bitwise_count(self.codes[at] ^ code).sum(axis=1) <= radius]
+        each, rest = divmod(radius, len(code))
+        seen = np.bitwise_or.reduce([self._near(i, each if i <= rest else each - 1)[value] for i, value in enumerate(code)])
+        at = np.flatnonzero(np.unpackbits(seen, count=len(self.codes)).view(bool))
+        return at[np.bitwise_count(self.whole[at] ^ code.view(np.uint64)) <= radius]
+
+
+def ranked(values: np.ndarray, ids: np.ndarray, vector: np.ndarray, k: int, longest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` rows of ``values``, none longer than ``longest``,
+    with the largest inner product; ties go to the smaller id.
+
+    A matrix product is fast, but may round equal rows differently. So it only
+    rules out rows that are further behind than rounding explains; the scores
+    of the others are summed alike for each row, so equal vectors tie.
+    """
+    if len(values) > k:
+        rough = values @ vector
+        rounding = 8 * len(vector) * np.finfo(float).eps * longest * np.linalg.norm(vector)
+        near = np.flatnonzero(~(rough < np.partition(rough, -k)[-k] - rounding))
+        values, ids = values[near], ids[near]
+    scores = (values * vector).sum(axis=1)
+    best = np.lexsort((ids, -scores))[:k]
+    return ids[best], scores[best]
 
 
 def usable(vector: str) -> Column:
@@ -144,11 +164,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, sample: int = 2
                     at = at[ids[at] != query]
                     if len(at) >= k:
                         break
-                scores = (values[at] * vector).sum(axis=1)  # summed alike for each row, so equal vectors tie
-                best = np.lexsort((ids[at], -scores))[:k]
+                best, scores = ranked(np.take(values, at, axis=0), ids[at], vector, k, coder.longest)
                 found["query_id"].append(np.full(len(best), query))
-                found["vec_id"].append(ids[at][best])
-                found["score"].append(scores[best])
+                found["vec_id"].append(best)
+                found["score"].append(scores)
         return pa.table({c: pa.array(np.concatenate([*v, np.empty(0, float if c == "score" else np.int64)])) for c, v in found.items()})
 
     shelves, rows = -(-most["n"] // block), -(-queries.count() // block)

@@ -18,6 +18,20 @@ def test_index_finds_every_code_within_the_radius():
             assert index.within(code, radius).tolist() == near.tolist()
 
 
+def test_ranking_equals_a_full_sort_of_scores_summed_row_by_row():
+    draw = np.random.default_rng(3)
+    values = draw.normal(size=(2000, 64))
+    values[500:900] = values[draw.integers(0, 500, 400)]  # equal vectors tie
+    values[900:1000] = values[:100] * (1 + 2e-16)  # and these differ in their last bits
+    ids, longest = draw.permutation(2000), np.linalg.norm(values, axis=1).max()
+    for vector in (*values[:50], *draw.normal(size=(20, 64)) * 1e150, np.zeros(64)):
+        for n in (0, 1, 19, 20, 21, 2000):
+            scores = (values[:n] * vector).sum(axis=1)
+            best = np.lexsort((ids[:n], -scores))[:20]
+            found, score = neighbours.ranked(values[:n], ids[:n], vector, 20, longest)
+            assert found.tolist() == ids[:n][best].tolist() and score.tolist() == scores[best].tolist()
+
+
 def test_recall_scores_and_odd_vectors(spark):
     ship_package(spark)
     draw = np.random.default_rng(2)
