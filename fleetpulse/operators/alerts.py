alert_episodes: shuffle one narrow row per reading, not one for each rule

Symptom: Finding episodes moved far more data between tasks than the readings hold.
Evidence: After deduplication every reading became three rows, one for each rule, with the texts of the rule. These went through a shuffle of 85 MB that was read twice, of 139 MB written and 224 MB read in all.
Fix: Readings are dealt out by vehicle and hour first, with a measure only where it matches its rule. Of readings that don't match, only the first in its hour or after a match goes on, as more can't end an episode.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 561 -> 409 s, shuffle 1.48 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 243 MB; at 6 GB of input CPU 1902 -> 1468 s, shuffle 9.90 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 561 -> 447 s, shuffle 1.46 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 243 MB.

@@ -24,7 +24,7 @@ from fleetpulse.functions.time import bucket_index, bucket_start, micros_between
 from fleetpulse.operators.dedup import CURRENT_READINGS_SQL
 from fleetpulse.operators.quantiles import nearest_rank
 from fleetpulse.operators.motion import within_gap
-from fleetpulse.operators.sequence import merge_runs, with_previous
+from fleetpulse.operators.sequence import SLICE_COLUMN, merge_runs, with_previous
 from fleetpulse.session import materialize
 
 _WITH = f"WITH readings AS ({CURRENT_READINGS_SQL})\n"
@@ -195,11 +195,24 @@ def alert_episodes(readings: DataFrame, max_gap="1 hour", alert_rules=rules.ALER
     """Incidents: per vehicle and rule, runs of consecutive matching readings at
     most ``max_gap`` apart, with start, end, readings and the worst value.
     Readings without the rule's measure are passed over."""
-    checks = [F.when(F.col(column).isNotNull(), F.struct(
-        F.lit(name).alias("alert_type"), F.lit(severity).alias("severity"),
-        F.col(column).alias("value"), rules.compare(column, op, threshold).alias("met")))
-        for name, severity, column, op, threshold in alert_rules]
-    checked = readings.select("vehicle_id", "event_time", F.inline(F.array_compact(F.array(*checks))))
+    states = [rules.compare(column, op, threshold) for _, _, column, op, threshold in alert_rules]
+    # One row per reading is shuffled, with the values that matter, and not one for each rule.
+    hours = (readings.select("vehicle_id", "event_time", bucket_index("event_time", split).alias(SLICE_COLUMN),
+                             *[met.alias(f"_met_{i}") for i, met in enumerate(states)],
+                             *[F.when(met, F.col(rule[2])).alias(f"_value_{i}") for i, (met, rule) in enumerate(zip(states, alert_rules))])
+             .repartition("vehicle_id", SLICE_COLUMN))
+    earlier = Window.partitionBy("vehicle_id", SLICE_COLUMN).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
+
+    def check(i: int, name: str, severity: str):
+        """A reading that matches, or the first one after a match or in its slice that doesn't: more can't end an episode."""
+        met = F.col(f"_met_{i}")
+        matters = met | F.coalesce(F.last(met, ignorenulls=True).over(earlier), F.lit(True))
+        return F.when(met.isNotNull() & matters, F.struct(
+            F.lit(name).alias("alert_type"), F.lit(severity).alias("severity"), F.col(f"_value_{i}").alias("value"), met.alias("met")))
+
+    checks = F.array(*[check(i, name, severity) for i, (name, severity, *_) in enumerate(alert_rules)])
+    checked = (hours.select("vehicle_id", "event_time", SLICE_COLUMN, checks.alias("_checks"))
+               .select("vehicle_id", "event_time", SLICE_COLUMN, F.inline(F.array_compact("_checks"))))
     seq = with_previous(checked, ["met"], key=["vehicle_id", "alert_type"], split=split)
     runs = merge_runs(
         seq.where("met"), starts=~(within_gap(max_gap) & F.col("prev_met")),

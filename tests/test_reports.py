@@ -4,6 +4,7 @@ worked out by hand. All rows are made up for the tests."""
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
@@ -113,3 +114,14 @@ def test_predictions_without_history(spark):
 def test_hourly_distance_ignores_negative_speeds(spark):
     log = readings_df(spark, [{"vehicle_id": "V", "event_time": at(m), "speed": s} for m, s in ((0, -60), (10, 60), (20, 0))])
     assert motion.vehicle_metrics_hourly(log).first().distance_traveled == 10.0
+
+
+def test_episodes_pass_over_unknown_measures_and_shuffle_one_row_per_reading(spark):
+    """One vehicle, made up for this test, reports every 20 minutes, at times without a speed."""
+    speeds = [130, None, 131, 90, 90, 132, None, None, 133, 80, None, 134]
+    log = spark.createDataFrame([(i, None if s is None else float(s)) for i, s in enumerate(speeds)], "id long, speed double").selectExpr(
+        "'V' AS vehicle_id", "timestamp_micros(1772409600000000 + 1200000000 * id) AS event_time", "speed", "50.0D AS fuel_level", "80.0D AS engine_temp")
+    found = alerts.alert_episodes(log)
+    assert [(r["readings"], r["worst_value"]) for r in found.orderBy("started_at").collect()] == [(2, 131.0), (2, 133.0), (1, 134.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(vehicle_id#\w+, alert_type#\w+, _slice", plan)
