investigate_alerts: deduplicate the readings once and store them for both steps

Symptom: Looking up alerts with what happened before them moved far more data between tasks than the readings hold.
Evidence: Writing the alerts and reading what came before them each shuffled the whole log to deduplicate it, and sorting the alerts read that shuffle twice: 206 MB written and 252 MB read in all.
Fix: The deduplicated readings, with the five columns needed, are written once to the shared checkpoint folder as a table (22 MB here), and both steps read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 618 s, shuffle 2.24 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.84 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2648 -> 1428 s, shuffle 13.64 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 5.31 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 651 -> 561 s, shuffle 2.22 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.84 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpulse.operators import (alerts, areas, charts, device_reports, investigation, motion, places, quality, registry,
                                   rollups, temperature, tracks, upkeep)
 from fleetpulse.plans.common import readings, readings_in_sequence
-from fleetpulse.session import materialize, ship_package, use_utc, work_dir
+from fleetpulse.session import materialize, rewritten, ship_package, use_utc, work_dir
 from fleetpulse.sources.store import write_alerts
 from fleetpulse.sources.tables import (read_areas, read_device_messages, read_readings, read_registry,
                                        read_resolutions)
@@ -204,8 +204,10 @@ def rolling_active_vehicles(spark: SparkSession, source_dir: str, window_hours:
 def investigate_alerts(spark: SparkSession, source_dir: str, lead="10 minutes", **selection) -> DataFrame:
     """Store the alerts laid out for lookup, then look some up by ``vehicle_id``,
     ``alert_type``, ``severity``, ``start`` and ``end`` (all, by default) with
-    what their vehicles did before."""
-    path, rows = work_dir(spark, "alerts-by-type"), readings(spark, source_dir)
+    what their vehicles did before. Both steps read the readings, so they are
+    deduplicated once and stored."""
+    cols = ["vehicle_id", "event_time", "speed", "engine_temp", "fuel_level"]
+    path, rows = work_dir(spark, "alerts-by-type"), rewritten(readings(spark, source_dir).select(*cols), "current-readings")
     write_alerts(alerts.generate_alerts(rows), path)
     return investigation.with_lead_up(investigation.find_stored_alerts(spark, path, **selection), rows, lead)
 

@@ -66,3 +66,20 @@ def test_the_lead_up_takes_each_reading_once_however_dense(spark):
         assert row["lead_avg_speed"] == (pytest.approx(sum(speeds) / len(speeds)) if speeds else None)
         assert row["lead_max_speed"] == max(speeds, default=None)
         assert row["temp_rise"] == (i - warm[0] if warm else None)
+
+
+def test_equal_alerts_and_those_without_vehicle_or_reading(spark):
+    """Made up for this test: two equal alerts, one without a vehicle and one without a reading among twenty."""
+    rows = (spark.range(20).selectExpr("IF(id = 19, NULL, 'V') AS vehicle_id", "timestamp_micros(1772409600000000 + 100000000 * id) AS event_time",
+                                       "CAST(id AS DOUBLE) AS speed", "IF(id % 5 = 0, NULL, CAST(id * id AS DOUBLE)) AS engine_temp"))
+    wanted = spark.createDataFrame([("V", 0), ("V", 8), ("V", 8), ("V", 10), (None, 19), ("V", 40)], "vehicle_id string, id long")
+    alerts = wanted.selectExpr("vehicle_id", "timestamp_micros(1772409600000000 + 100000000 * id) AS timestamp", "'Any' AS alert_type", "'WARNING' AS severity")
+    found = with_lead_up(alerts, rows)
+    assert [tuple(r)[4:] for r in found.orderBy("timestamp").collect()] == [
+        (0, None, None, None), (6, 4.5, 7.0, 60.0), (6, 4.5, 7.0, 60.0), (6, 6.5, 9.0, None)]
+
+
+def test_readings_are_deduplicated_once(spark, data_dir):
+    """The alerts and what came before them are both taken from the stored readings."""
+    plan = jobs.investigate_alerts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "current-readings" in plan and "row_number" not in plan
